@@ -145,3 +145,74 @@ def interest_report_by_booking(
     cols = ["booking_id", "schedule_id", "allocation_id", *extra]
     report = report_from_ledger(ledger, as_of=as_of, rate=rate, gst=gst, extra=cols)
     return report.orderBy(*report_order(by_booking=True)) if ordered else report
+
+
+# Reference SQL (DuckDB dialect) over the raw source tables, used to test the
+# DataFrame plans. It keeps the pairing as one literal OR join, so it checks
+# the union-based pairing above independently.
+def _report_sql(by_booking: bool, as_of: str = "current_date") -> str:
+    adv_match = "AND ar.receipt_booking_id = s.booking_id" if by_booking else ""
+    part = "s_booking_id, stage_name" if by_booking else "stage_name"
+    booking_col = "s_booking_id AS booking_id, " if by_booking else ""
+
+    def rnd(n: str, d: int) -> str:
+        return f"CAST(sign({n}) * ((2 * abs({n}) + {d}) // {2 * d}) AS BIGINT)"
+
+    x = "CAST(coalesce(amount, 0) AS HUGEINT) * days"
+    return f"""
+WITH a AS (SELECT DISTINCT id, against, amount, object_id, receipt_id FROM receipt_allocations),
+r AS (SELECT id, recieved_date AS received_date, customer_receipt_tpye AS customer_receipt_type,
+             booking_id FROM customer_receipts),
+ar AS (SELECT a.*, r.received_date, r.customer_receipt_type, r.booking_id AS receipt_booking_id
+       FROM a LEFT JOIN r ON r.id = a.receipt_id),
+l AS (
+  SELECT s.id AS schedule_id, s.Stage_name AS stage_name, s.due_date, s.total_paid_amount,
+         s.booking_id AS s_booking_id, ar.id AS allocation_id, ar.amount, ar.receipt_id,
+         ar.received_date, ar.customer_receipt_type
+  FROM payment_schedule s LEFT JOIN ar
+    ON (s.id = ar.object_id OR (ar.object_id IS NULL AND ar.against = 'Advance' {adv_match}))
+),
+b AS (
+  SELECT *,
+    first_value(total_paid_amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS opening,
+    coalesce(sum(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS spent,
+    coalesce(count(*) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      - count(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nulls_before,
+    CASE WHEN due_date > received_date THEN 0 ELSE received_date - due_date END AS days
+  FROM l
+  WINDOW w AS (PARTITION BY {part} ORDER BY due_date NULLS FIRST, received_date NULLS FIRST,
+               allocation_id NULLS FIRST, schedule_id NULLS FIRST)
+),
+c AS (
+  SELECT *, CASE WHEN opening IS NULL OR nulls_before > 0 THEN NULL ELSE opening - spent END AS balance
+  FROM b
+)
+SELECT stage_name, due_date,
+  CAST(CASE WHEN balance = 0 THEN total_paid_amount ELSE balance END AS BIGINT) AS initial_amount,
+  coalesce(received_date, CAST({as_of} AS DATE)) AS received_date,
+  CAST(coalesce(amount, 0) AS BIGINT) AS received_amount,
+  customer_receipt_type,
+  CAST(days AS BIGINT) AS date_difference,
+  CAST(10.25 AS DECIMAL(10,2)) AS interest_per,
+  {rnd(f"{x} * 1025", 3650000)} AS interest_percentage,
+  {rnd(f"{x} * 1845000", 36500000000)} AS calculated_interest_18_percent,
+  {rnd(f"{x} * 12095000", 36500000000)} AS calculated_interest_gst,
+  {booking_col}schedule_id, allocation_id, receipt_id
+FROM c
+"""
+
+
+INTEREST_REPORT_SQL_BODY = _report_sql(by_booking=False)
+INTEREST_REPORT_BY_BOOKING_SQL_BODY = _report_sql(by_booking=True)
+
+INTEREST_REPORT_SQL = f"""
+SELECT * EXCLUDE (receipt_id) FROM ({INTEREST_REPORT_SQL_BODY}) t
+ORDER BY stage_name NULLS FIRST, due_date NULLS FIRST, received_date NULLS FIRST,
+         allocation_id NULLS FIRST, schedule_id NULLS FIRST
+"""
+
+INTEREST_REPORT_BY_BOOKING_SQL = f"""
+SELECT * EXCLUDE (receipt_id) FROM ({INTEREST_REPORT_BY_BOOKING_SQL_BODY}) t
+ORDER BY booking_id NULLS FIRST, stage_name NULLS FIRST, due_date NULLS FIRST,
+         received_date NULLS FIRST, allocation_id NULLS FIRST, schedule_id NULLS FIRST
+"""
