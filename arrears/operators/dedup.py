@@ -11,3 +11,9 @@ from pyspark.sql import DataFrame
 def distinct_allocations(allocations: DataFrame) -> DataFrame:
     """One row per allocation id, all columns unchanged; applying it twice changes nothing."""
     return allocations.dropDuplicates(["id"])
+
+
+# Reference SQL (DuckDB): the set of distinct allocation rows.
+DEDUPLICATE_ALLOCATIONS_SQL = """
+SELECT DISTINCT id, against, amount, object_id, content_type_id, receipt_id FROM receipt_allocations
+"""

@@ -298,3 +298,106 @@ def advances_with_receipts(allocations: DataFrame, receipts: DataFrame) -> DataF
         .join(r, "receipt_id", "left")
         .select("id", "amount", "receipt_id", "booking_id", "received_date")
     )
+
+
+# Reference SQL (DuckDB) for the checks, over the raw source tables.
+_DISTINCT_ALLOCATIONS = "(SELECT DISTINCT id, against, amount, object_id, content_type_id, receipt_id FROM receipt_allocations)"
+
+ORPHAN_ALLOCATIONS_SQL = f"""
+WITH a AS {_DISTINCT_ALLOCATIONS},
+f AS (
+  SELECT a.*, s.id IS NOT NULL AS stage_known, r.id IS NOT NULL AS receipt_known
+  FROM a LEFT JOIN payment_schedule s ON s.id = a.object_id LEFT JOIN customer_receipts r ON r.id = a.receipt_id
+)
+SELECT id AS allocation_id, 'no_stage' AS reason, object_id, receipt_id, amount FROM f
+  WHERE object_id IS NULL AND against IS DISTINCT FROM 'Advance'
+UNION ALL SELECT id, 'unknown_stage', object_id, receipt_id, amount FROM f WHERE object_id IS NOT NULL AND NOT stage_known
+UNION ALL SELECT id, 'unknown_receipt', object_id, receipt_id, amount FROM f WHERE NOT receipt_known
+UNION ALL SELECT id, 'null_amount', object_id, receipt_id, amount FROM f WHERE amount IS NULL
+"""
+
+INTEGRITY_COUNTS_SQL = f"""
+WITH o AS ({ORPHAN_ALLOCATIONS_SQL}),
+v AS (
+  SELECT 'repeated_allocation_rows' AS "check", count(*) - count(DISTINCT id) AS n FROM receipt_allocations
+  UNION ALL SELECT 'allocations_' || reason, count(*) FROM o GROUP BY reason
+  UNION ALL SELECT 'unallocated_advances', count(DISTINCT id) FROM receipt_allocations
+    WHERE object_id IS NULL AND against = 'Advance'
+  UNION ALL SELECT 'stages_null_stage_name', count(*) FILTER (WHERE Stage_name IS NULL) FROM payment_schedule
+  UNION ALL SELECT 'stages_null_due_date', count(*) FILTER (WHERE due_date IS NULL) FROM payment_schedule
+  UNION ALL SELECT 'stages_null_total_paid', count(*) FILTER (WHERE total_paid_amount IS NULL) FROM payment_schedule
+  UNION ALL SELECT 'receipts_null_received_date', count(*) FILTER (WHERE recieved_date IS NULL) FROM customer_receipts
+),
+k AS (SELECT unnest([{", ".join(repr(c) for c in CHECKS)}]) AS "check")
+SELECT k."check", CAST(coalesce(v.n, 0) AS BIGINT) AS "count" FROM k LEFT JOIN v ON v."check" = k."check"
+"""
+
+RECEIPT_ALLOCATION_MISMATCH_SQL = f"""
+WITH a AS (SELECT receipt_id, CAST(coalesce(sum(amount), 0) AS BIGINT) AS allocated_amount
+           FROM {_DISTINCT_ALLOCATIONS} t WHERE receipt_id IS NOT NULL GROUP BY receipt_id)
+SELECT r.id AS receipt_id, r.amount AS receipt_amount, a.allocated_amount,
+       CAST(r.amount - a.allocated_amount AS BIGINT) AS difference
+FROM customer_receipts r JOIN a ON a.receipt_id = r.id
+WHERE r.amount IS NULL OR r.amount <> a.allocated_amount
+"""
+
+STAGE_PAID_MISMATCH_SQL = f"""
+WITH a AS (SELECT object_id, sum(amount) AS s FROM {_DISTINCT_ALLOCATIONS} t
+           WHERE object_id IS NOT NULL GROUP BY object_id)
+SELECT s.id AS schedule_id, s.booking_id, s.total_paid_amount,
+       CAST(coalesce(a.s, 0) AS BIGINT) AS allocated_amount,
+       CAST(s.total_paid_amount - coalesce(a.s, 0) AS BIGINT) AS difference
+FROM payment_schedule s LEFT JOIN a ON a.object_id = s.id
+WHERE s.total_paid_amount IS NULL OR s.total_paid_amount <> coalesce(a.s, 0)
+"""
+
+CROSS_BOOKING_ALLOCATIONS_SQL = f"""
+SELECT a.id AS allocation_id, a.object_id AS schedule_id, s.booking_id AS stage_booking_id,
+       a.receipt_id, r.booking_id AS receipt_booking_id, a.amount
+FROM {_DISTINCT_ALLOCATIONS} a JOIN payment_schedule s ON s.id = a.object_id
+JOIN customer_receipts r ON r.id = a.receipt_id
+WHERE s.booking_id IS NOT NULL AND r.booking_id IS NOT NULL AND s.booking_id <> r.booking_id
+"""
+
+BOUNCED_RECEIPT_ALLOCATIONS_SQL = f"""
+SELECT a.id AS allocation_id, a.object_id AS schedule_id, a.receipt_id, r.status, a.amount
+FROM {_DISTINCT_ALLOCATIONS} a JOIN customer_receipts r ON r.id = a.receipt_id
+WHERE a.object_id IN (SELECT id FROM payment_schedule)
+  AND lower(trim(r.status)) IN ('bounced', 'cancelled')
+"""
+
+RECEIPTS_WITHOUT_ALLOCATIONS_SQL = """
+SELECT id AS receipt_id, booking_id, amount, recieved_date AS received_date, status
+FROM customer_receipts r
+WHERE NOT EXISTS (SELECT 1 FROM receipt_allocations a WHERE a.receipt_id = r.id)
+"""
+
+LATE_ENTERED_RECEIPTS_SQL = """
+SELECT id AS receipt_id, recieved_date AS received_date, created_on,
+       CAST(created_on - recieved_date AS BIGINT) AS lag
+FROM customer_receipts
+WHERE created_on IS NOT NULL AND recieved_date IS NOT NULL AND created_on - recieved_date > 30
+"""
+
+STALE_STAGE_BALANCES_SQL = """
+SELECT id AS schedule_id, total_balance_amount, total_amount - total_paid_amount AS expected_balance
+FROM payment_schedule
+WHERE total_amount IS NOT NULL AND total_paid_amount IS NOT NULL AND total_balance_amount IS NOT NULL
+  AND total_balance_amount <> total_amount - total_paid_amount
+"""
+
+ALLOCATION_REVERSALS_SQL = f"""
+WITH a AS {_DISTINCT_ALLOCATIONS}
+SELECT n.id AS allocation_id, n.amount, CAST(count(p.id) AS BIGINT) AS candidates,
+       min(p.id) AS earliest_candidate
+FROM a n LEFT JOIN a p
+  ON p.id < n.id AND p.object_id = n.object_id AND p.receipt_id = n.receipt_id AND p.amount = -n.amount
+WHERE n.amount < 0
+GROUP BY n.id, n.amount
+"""
+
+UNALLOCATED_ADVANCES_SQL = f"""
+SELECT a.id, a.amount, a.receipt_id, r.booking_id, r.recieved_date AS received_date
+FROM {_DISTINCT_ALLOCATIONS} a LEFT JOIN customer_receipts r ON r.id = a.receipt_id
+WHERE a.object_id IS NULL AND a.against = 'Advance'
+"""

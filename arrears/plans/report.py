@@ -150,15 +150,10 @@ def interest_report_by_booking(
 # Reference SQL (DuckDB dialect) over the raw source tables, used to test the
 # DataFrame plans. It keeps the pairing as one literal OR join, so it checks
 # the union-based pairing above independently.
-def _report_sql(by_booking: bool, as_of: str = "current_date") -> str:
+def ledger_sql(by_booking: bool) -> str:
+    """WITH-clause whose last table ``c`` holds the balanced ledger rows."""
     adv_match = "AND ar.receipt_booking_id = s.booking_id" if by_booking else ""
     part = "s_booking_id, stage_name" if by_booking else "stage_name"
-    booking_col = "s_booking_id AS booking_id, " if by_booking else ""
-
-    def rnd(n: str, d: int) -> str:
-        return f"CAST(sign({n}) * ((2 * abs({n}) + {d}) // {2 * d}) AS BIGINT)"
-
-    x = "CAST(coalesce(amount, 0) AS HUGEINT) * days"
     return f"""
 WITH a AS (SELECT DISTINCT id, against, amount, object_id, receipt_id FROM receipt_allocations),
 r AS (SELECT id, recieved_date AS received_date, customer_receipt_tpye AS customer_receipt_type,
@@ -167,13 +162,15 @@ ar AS (SELECT a.*, r.received_date, r.customer_receipt_type, r.booking_id AS rec
        FROM a LEFT JOIN r ON r.id = a.receipt_id),
 l AS (
   SELECT s.id AS schedule_id, s.Stage_name AS stage_name, s.due_date, s.total_paid_amount,
-         s.booking_id AS s_booking_id, ar.id AS allocation_id, ar.amount, ar.receipt_id,
-         ar.received_date, ar.customer_receipt_type
+         s.booking_id AS s_booking_id, s.payment_schedule_id, ar.id AS allocation_id, ar.amount,
+         ar.receipt_id, ar.received_date, ar.customer_receipt_type
   FROM payment_schedule s LEFT JOIN ar
     ON (s.id = ar.object_id OR (ar.object_id IS NULL AND ar.against = 'Advance' {adv_match}))
 ),
 b AS (
   SELECT *,
+    CAST(row_number() OVER w AS BIGINT) AS position,
+    lag(amount) OVER w AS previous_amount,
     first_value(total_paid_amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS opening,
     coalesce(sum(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS spent,
     coalesce(count(*) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
@@ -184,9 +181,30 @@ b AS (
                allocation_id NULLS FIRST, schedule_id NULLS FIRST)
 ),
 c AS (
-  SELECT *, CASE WHEN opening IS NULL OR nulls_before > 0 THEN NULL ELSE opening - spent END AS balance
+  SELECT *, CAST(CASE WHEN opening IS NULL OR nulls_before > 0 THEN NULL ELSE opening - spent END AS BIGINT)
+            AS balance
   FROM b
-)
+)"""
+
+
+def interest_sql(amount: str, days: str, rate_bp: int = 1025, gst_bp: int = 1800) -> tuple[str, str, str]:
+    """SQL for the three rounded amounts, halves away from zero, in exact integer arithmetic."""
+
+    def rnd(n: str, d: int) -> str:
+        return f"CAST(sign({n}) * ((2 * abs({n}) + {d}) // {2 * d}) AS BIGINT)"
+
+    x = f"(CAST({amount} AS HUGEINT) * {days})"
+    return (
+        rnd(f"{x} * {rate_bp}", 3650000),
+        rnd(f"{x} * {rate_bp * gst_bp}", 36500000000),
+        rnd(f"{x} * {rate_bp * (10000 + gst_bp)}", 36500000000),
+    )
+
+
+def _report_sql(by_booking: bool, as_of: str = "current_date") -> str:
+    booking_col = "s_booking_id AS booking_id, payment_schedule_id, " if by_booking else ""
+    interest, tax, total = interest_sql("coalesce(amount, 0)", "days")
+    return f"""{ledger_sql(by_booking)}
 SELECT stage_name, due_date,
   CAST(CASE WHEN balance = 0 THEN total_paid_amount ELSE balance END AS BIGINT) AS initial_amount,
   coalesce(received_date, CAST({as_of} AS DATE)) AS received_date,
@@ -194,14 +212,16 @@ SELECT stage_name, due_date,
   customer_receipt_type,
   CAST(days AS BIGINT) AS date_difference,
   CAST(10.25 AS DECIMAL(10,2)) AS interest_per,
-  {rnd(f"{x} * 1025", 3650000)} AS interest_percentage,
-  {rnd(f"{x} * 1845000", 36500000000)} AS calculated_interest_18_percent,
-  {rnd(f"{x} * 12095000", 36500000000)} AS calculated_interest_gst,
+  {interest} AS interest_percentage,
+  {tax} AS calculated_interest_18_percent,
+  {total} AS calculated_interest_gst,
   {booking_col}schedule_id, allocation_id, receipt_id
 FROM c
 """
 
 
+# Report rows with schedule_id, allocation_id and receipt_id (and, per booking,
+# booking_id and payment_schedule_id), for use as a derived table.
 INTEREST_REPORT_SQL_BODY = _report_sql(by_booking=False)
 INTEREST_REPORT_BY_BOOKING_SQL_BODY = _report_sql(by_booking=True)
 
@@ -212,7 +232,7 @@ ORDER BY stage_name NULLS FIRST, due_date NULLS FIRST, received_date NULLS FIRST
 """
 
 INTEREST_REPORT_BY_BOOKING_SQL = f"""
-SELECT * EXCLUDE (receipt_id) FROM ({INTEREST_REPORT_BY_BOOKING_SQL_BODY}) t
+SELECT * EXCLUDE (receipt_id, payment_schedule_id) FROM ({INTEREST_REPORT_BY_BOOKING_SQL_BODY}) t
 ORDER BY booking_id NULLS FIRST, stage_name NULLS FIRST, due_date NULLS FIRST,
          received_date NULLS FIRST, allocation_id NULLS FIRST, schedule_id NULLS FIRST
 """

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from arrears.functions.interest import DEFAULT_GST, basis_points, days_late, interest_amounts
 from arrears.operators.dedup import distinct_allocations
 from arrears.operators.ledger import unapplied_advances
-from arrears.plans.report import as_of_column, balanced_ledger, interest_report_by_booking
+from arrears.plans.report import (
+    INTEREST_REPORT_BY_BOOKING_SQL_BODY,
+    as_of_column,
+    balanced_ledger,
+    interest_report_by_booking,
+    interest_sql,
+    ledger_sql,
+)
 
 # Candidate annual rates (percent) for the sensitivity table.
 SENSITIVITY_RATES = [Decimal("10.25"), Decimal("12.00"), Decimal("18.00")]
@@ -217,3 +224,79 @@ def booking_report_with_plan(schedule: DataFrame, allocations: DataFrame, receip
     return interest_report_by_booking(
         schedule, allocations, receipts, extra=["payment_schedule_id"], ordered=False, **kw
     )
+
+
+# Reference SQL (DuckDB) over the raw source tables.
+
+_REP = f"rep AS ({INTEREST_REPORT_BY_BOOKING_SQL_BODY})"
+_SUMS = """CAST(coalesce(sum(interest_percentage), 0) AS BIGINT) AS interest,
+  CAST(coalesce(sum(calculated_interest_18_percent), 0) AS BIGINT) AS gst,
+  CAST(coalesce(sum(calculated_interest_gst), 0) AS BIGINT) AS total"""
+_LATE = "CAST(count(*) FILTER (WHERE date_difference > 0) AS BIGINT) AS late_payments"
+
+BOOKING_INTEREST_TOTALS_SQL = f"""WITH {_REP}
+SELECT booking_id, CAST(count(allocation_id) AS BIGINT) AS payments, {_LATE},
+  CAST(max(date_difference) AS BIGINT) AS max_days_late, {_SUMS}
+FROM rep GROUP BY booking_id
+"""
+
+STAGE_INTEREST_TOTALS_SQL = f"""WITH {_REP}
+SELECT schedule_id, any_value(booking_id) AS booking_id, any_value(stage_name) AS stage_name,
+  CAST(count(allocation_id) AS BIGINT) AS payments, {_LATE},
+  CAST(coalesce(sum(received_amount), 0) AS BIGINT) AS paid_amount, {_SUMS}
+FROM rep GROUP BY schedule_id
+"""
+
+MONTHLY_INTEREST_ACCRUAL_SQL = f"""WITH {_REP}
+SELECT CAST(date_trunc('month', received_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS payments,
+  {_LATE}, {_SUMS}
+FROM rep WHERE date_difference IS NOT NULL GROUP BY 1
+"""
+
+PROJECT_INTEREST_SUMMARY_SQL = f"""WITH {_REP}
+SELECT payment_schedule_id, CAST(count(DISTINCT booking_id) AS BIGINT) AS bookings,
+  CAST(count(DISTINCT schedule_id) AS BIGINT) AS stages, {_LATE}, {_SUMS}
+FROM rep GROUP BY payment_schedule_id
+"""
+
+TOP_INTEREST_BOOKINGS_SQL = f"""WITH t AS ({BOOKING_INTEREST_TOTALS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total DESC, booking_id ASC) AS BIGINT) AS rank, booking_id, total,
+  interest, gst
+FROM t WHERE booking_id IS NOT NULL ORDER BY rank LIMIT 100
+"""
+
+INTEREST_BY_RECEIPT_TYPE_SQL = f"""WITH {_REP}
+SELECT customer_receipt_type, CAST(count(*) AS BIGINT) AS payments, {_LATE},
+  CAST(coalesce(sum(received_amount), 0) AS BIGINT) AS paid_amount, {_SUMS}
+FROM rep GROUP BY customer_receipt_type
+"""
+
+
+def _sensitivity_sql() -> str:
+    parts = []
+    for r in SENSITIVITY_RATES:
+        i, g, t = interest_sql("coalesce(amount, 0)", "days", basis_points(r), basis_points(DEFAULT_GST))
+        parts.append(
+            f"SELECT CAST({r} AS DECIMAL(10,2)) AS rate, CAST(coalesce(sum({i}), 0) AS BIGINT) AS interest, "
+            f"CAST(coalesce(sum({g}), 0) AS BIGINT) AS gst, CAST(coalesce(sum({t}), 0) AS BIGINT) AS total FROM c"
+        )
+    return ledger_sql(True) + "\n" + "\nUNION ALL ".join(parts)
+
+
+INTEREST_RATE_SENSITIVITY_SQL = _sensitivity_sql()
+
+OVERDUE_UNPAID_STAGES_SQL = """
+SELECT s.id AS schedule_id, s.booking_id, s.Stage_name AS stage_name, s.due_date,
+       CAST(current_date - s.due_date AS BIGINT) AS days_overdue
+FROM payment_schedule s
+WHERE s.due_date IS NOT NULL AND s.due_date < current_date
+  AND NOT EXISTS (SELECT 1 FROM receipt_allocations a WHERE a.object_id = s.id)
+  AND NOT EXISTS (SELECT 1 FROM receipt_allocations a JOIN customer_receipts r ON r.id = a.receipt_id
+                  WHERE a.object_id IS NULL AND a.against = 'Advance' AND r.booking_id = s.booking_id)
+"""
+
+OVERPAID_STAGES_SQL = f"""WITH {_REP}
+SELECT booking_id, stage_name, CAST(min(initial_amount) AS BIGINT) AS min_initial_amount,
+  CAST(count(*) FILTER (WHERE initial_amount < 0) AS BIGINT) AS negative_rows
+FROM rep GROUP BY booking_id, stage_name HAVING min(initial_amount) < 0
+"""

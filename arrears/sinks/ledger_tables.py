@@ -109,3 +109,11 @@ def refresh_booking_report(
     kept = _within(stored_report, "booking_id", touched, "left_anti")
     publish(kept.unionByName(fresh.select(*stored_report.columns)), f"{root}/{REPORT_TABLE}")
     return read_current(spark, f"{root}/{REPORT_TABLE}")
+
+
+# Reference SQL (DuckDB): row counts of the three published tables.
+PUBLISH_LEDGER_TABLES_SQL = """
+SELECT 'stages' AS "table", CAST(count(*) AS BIGINT) AS "rows" FROM payment_schedule
+UNION ALL SELECT 'allocations', CAST(count(DISTINCT id) AS BIGINT) FROM receipt_allocations
+UNION ALL SELECT 'receipts', CAST(count(*) AS BIGINT) FROM customer_receipts
+"""

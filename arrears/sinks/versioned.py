@@ -47,8 +47,9 @@ def publish(df: DataFrame, table_dir: str, tag: str = "") -> str:
     dst = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
     # rename over an existing file is not atomic everywhere; FileContext.rename with OVERWRITE is.
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(src, dst, [overwrite])
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(src, dst, options)
     return version
 
 

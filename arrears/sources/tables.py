@@ -110,3 +110,23 @@ def read_ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
         load_receipt_allocations(spark, folder),
         load_customer_receipts(spark, folder),
     )
+
+
+# Reference SQL (DuckDB) for the loaders over the raw source tables.
+LOAD_PAYMENT_SCHEDULE_SQL = """
+SELECT id, percent, GSTper AS gstper, invoice_no, invoice_on, due_date, amount, gst, total_amount,
+       total_paid_amount, total_balance_amount, Stage AS stage, Stage_name AS stage_name, booking_id,
+       payment_schedule_id
+FROM payment_schedule
+"""
+
+LOAD_RECEIPT_ALLOCATIONS_SQL = """
+SELECT id, against, amount, object_id, content_type_id, receipt_id FROM receipt_allocations
+"""
+
+LOAD_CUSTOMER_RECEIPTS_SQL = """
+SELECT id, receipt_no, mode_of_pay, transaction_details, bank_name, amount, recieved_date AS received_date,
+       advance_amount, milestone_amount, status, created_on, bank_details_id, booking_id, created_by_id,
+       customer_receipt_tpye AS customer_receipt_type, updated_on
+FROM customer_receipts
+"""
