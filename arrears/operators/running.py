@@ -81,7 +81,9 @@ def running_balance(
         F.col("_lfirst").alias("first"),
         F.col(amount).alias("last"),
     )
-    edges = local.groupBy("_blk").agg(
+    # Only the first and last row of each (block, group) piece can be a block's edge.
+    boundary = local.where((F.col("_lrn") == 1) | (F.col("_lrn") == F.col("_gcnt")))
+    edges = boundary.groupBy("_blk").agg(
         F.min_by(F.struct(*[F.col(k) for k in gk]), sort_key).alias("head"),
         F.max_by(last_stats, sort_key).alias("tail"),
     )
