@@ -32,7 +32,7 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(p).isFile():
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
         reader = reader.option("pathGlobFilter", p.getName())
         path = p.getParent().toString()
     return reader.parquet(path)
