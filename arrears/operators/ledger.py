@@ -39,10 +39,17 @@ LEDGER_COLUMNS = [
 
 
 def is_unapplied_advance(against: Column, object_id: Column, collation: str | None = None) -> Column:
+    """True for an unapplied advance, false otherwise (never NULL)."""
     kind = against if collation is None else F.collate(against, collation)
     return object_id.isNull() & (kind == F.lit(ADVANCE)).eqNullSafe(F.lit(True))
 
 
+def advance_filter(against: Column, object_id: Column, collation: str | None = None) -> Column:
+    """The same test written so that a Parquet scan can apply it."""
+    kind = against if collation is None else F.collate(against, collation)
+    return object_id.isNull() & (kind == F.lit(ADVANCE))
+
+
 def _stages(schedule: DataFrame) -> DataFrame:
     return schedule.select(
         F.col("id").alias("schedule_id"),
@@ -67,7 +74,7 @@ def _dated(allocations: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def unapplied_advances(allocations: DataFrame, collation: str | None = None) -> DataFrame:
     """Distinct advances not applied to any stage."""
-    pred = is_unapplied_advance(F.col("against"), F.col("object_id"), collation)
+    pred = advance_filter(F.col("against"), F.col("object_id"), collation)
     return distinct_allocations(allocations.where(pred))
 
 
