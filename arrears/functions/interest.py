@@ -68,3 +68,33 @@ def rate_literal(rate: Decimal | str = DEFAULT_RATE) -> Column:
     """The constant rate column of the report, as decimal(10,2)."""
     basis_points(rate, "rate")
     return F.lit(Decimal(str(rate))).cast(RATE_TYPE)
+
+
+def late_interest(amount: Column, days: Column, rate: Decimal | str = DEFAULT_RATE) -> Column:
+    """Simple interest on ``amount`` for ``days`` at ``rate`` percent a year, rounded."""
+    return interest_amounts(amount, days, rate)[0]
+
+
+def gst_on_interest(amount: Column, days: Column, rate=DEFAULT_RATE, gst=DEFAULT_GST) -> Column:
+    """Tax at ``gst`` percent on the unrounded interest, rounded on its own."""
+    return interest_amounts(amount, days, rate, gst)[1]
+
+
+def total_interest(amount: Column, days: Column, rate=DEFAULT_RATE, gst=DEFAULT_GST) -> Column:
+    """Interest plus tax, rounded once; it need not equal the sum of the two rounded parts."""
+    return interest_amounts(amount, days, rate, gst)[2]
+
+
+def due_amount_fallback(balance: Column, total_paid: Column) -> Column:
+    """The balance shown before a payment: a zero balance shows the stage's paid-to-date amount."""
+    return F.when(balance == 0, total_paid).otherwise(balance)
+
+
+def default_received_date(received: Column, as_of: Column) -> Column:
+    """Unpaid rows show the report date."""
+    return F.coalesce(received, as_of)
+
+
+def default_received_amount(amount: Column) -> Column:
+    """Unpaid rows show an amount of 0."""
+    return F.coalesce(amount, F.lit(0)).cast("long")

@@ -23,19 +23,20 @@ from arrears.operators.runtime import bounded
 # The allocation kind that marks an amount held unapplied.
 ADVANCE = "Advance"
 
-LEDGER_COLUMNS = [
-    "schedule_id",
-    "stage_name",
-    "due_date",
-    "total_paid_amount",
-    "booking_id",
-    "payment_schedule_id",
-    "allocation_id",
-    "amount",
-    "receipt_id",
-    "received_date",
-    "customer_receipt_type",
+LEDGER_TYPES = [
+    ("schedule_id", "bigint"),
+    ("stage_name", "string"),
+    ("due_date", "date"),
+    ("total_paid_amount", "bigint"),
+    ("booking_id", "bigint"),
+    ("payment_schedule_id", "bigint"),
+    ("allocation_id", "bigint"),
+    ("amount", "bigint"),
+    ("receipt_id", "bigint"),
+    ("received_date", "date"),
+    ("customer_receipt_type", "string"),
 ]
+LEDGER_COLUMNS = [c for c, _ in LEDGER_TYPES]
 
 
 def is_unapplied_advance(against: Column, object_id: Column, collation: str | None = None) -> Column:
@@ -50,7 +51,8 @@ def advance_filter(against: Column, object_id: Column, collation: str | None = N
     return object_id.isNull() & (kind == F.lit(ADVANCE))
 
 
-def _stages(schedule: DataFrame) -> DataFrame:
+def stage_keys(schedule: DataFrame) -> DataFrame:
+    """The stage columns the report reads, with the stage id as ``schedule_id``."""
     return schedule.select(
         F.col("id").alias("schedule_id"),
         "stage_name",
@@ -61,7 +63,12 @@ def _stages(schedule: DataFrame) -> DataFrame:
     )
 
 
-def _dated(allocations: DataFrame, receipts: DataFrame) -> DataFrame:
+def attach_receipts(allocations: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Allocations with their receipt's date, type and booking (NULL when the receipt is missing).
+
+    A left join keyed on the receipt id; a receipt shared by many allocations
+    is a skewed key on the large side, which adaptive execution splits.
+    """
     r = receipts.select(
         F.col("id").alias("receipt_id"),
         "received_date",
@@ -78,28 +85,16 @@ def unapplied_advances(allocations: DataFrame, collation: str | None = None) ->
     return distinct_allocations(allocations.where(pred))
 
 
-def ledger_rows(
-    schedule: DataFrame,
-    allocations: DataFrame,
-    receipts: DataFrame,
-    *,
-    by_booking: bool = False,
-    collation: str | None = None,
-) -> DataFrame:
-    """One row per (stage, allocation) pair, plus a NULL-allocation row per unpaired stage.
+def match_allocations(stages: DataFrame, dated: DataFrame) -> DataFrame:
+    """Equi arm: each stage with the allocations whose ``object_id`` is its id, whatever their kind."""
+    return dated.join(stages, F.col("object_id") == F.col("schedule_id"), "inner").select(*LEDGER_COLUMNS)
 
-    ``received_date`` is the receipt's raw date (NULL when the receipt is
-    missing); nothing is filled yet.
-    """
-    stages = _stages(schedule)
-    applied = distinct_allocations(allocations.where(F.col("object_id").isNotNull()))
-    matched = (
-        _dated(applied, receipts)
-        .join(stages, F.col("object_id") == F.col("schedule_id"), "inner")
-        .select(*LEDGER_COLUMNS)
-    )
 
-    advances = _dated(unapplied_advances(allocations, collation), receipts).drop("object_id")
+def fan_out_advances(stages: DataFrame, advances: DataFrame, by_booking: bool = False) -> DataFrame:
+    """Keyless arm: every unapplied advance against every stage, or only its own booking's stages.
+
+    ``advances`` is broadcast only when a count proves it small.
+    """
     if by_booking:
         advances = advances.where(F.col("receipt_booking_id").isNotNull())
         advances, _ = bounded(advances)
@@ -107,24 +102,49 @@ def ledger_rows(
     else:
         advances, _ = bounded(advances)
         fan = stages.crossJoin(advances)
-    fan = fan.select(*LEDGER_COLUMNS)
+    return fan.select(*LEDGER_COLUMNS)
 
-    # Stages with no pair at all keep one NULL-padded row.
+
+def unpaired_stages(stages: DataFrame, applied: DataFrame, advances: DataFrame, by_booking: bool = False) -> DataFrame:
+    """Stages with no pair at all, each padded to one ledger row with a NULL allocation."""
     paid_ids = applied.select(F.col("object_id").alias("schedule_id")).distinct()
     unpaired = stages.join(paid_ids, "schedule_id", "left_anti")
     if by_booking:
-        adv_bookings = advances.select(F.col("receipt_booking_id").alias("booking_id")).distinct()
+        adv_bookings = (
+            advances.where(F.col("receipt_booking_id").isNotNull())
+            .select(F.col("receipt_booking_id").alias("booking_id"))
+            .distinct()
+        )
         unpaired = unpaired.join(adv_bookings, "booking_id", "left_anti")
     else:
         unpaired = unpaired.join(advances.select("allocation_id").limit(1), how="left_anti")
-    unpaired = unpaired.select(
-        *[
-            F.col(c) if c in unpaired.columns else F.lit(None).cast(t).alias(c)
-            for c, t in zip(LEDGER_COLUMNS, _ledger_types(matched))
-        ]
+    typed = dict(LEDGER_TYPES)
+    return unpaired.select(
+        *[F.col(c) if c in unpaired.columns else F.lit(None).cast(typed[c]).alias(c) for c in LEDGER_COLUMNS]
     )
-    return matched.unionByName(fan).unionByName(unpaired)
 
 
-def _ledger_types(df: DataFrame) -> list:
-    return [df.schema[c].dataType for c in LEDGER_COLUMNS]
+def ledger_rows(
+    schedule: DataFrame,
+    allocations: DataFrame,
+    receipts: DataFrame,
+    *,
+    by_booking: bool = False,
+    collation: str | None = None,
+) -> DataFrame:
+    """One row per (stage, allocation) pair, plus a NULL-allocation row per unpaired stage.
+
+    This is the left outer join of stages with allocations on "``object_id`` is
+    the stage id, or the allocation is an unapplied advance", rewritten as the
+    union of its two arms (which can never both hold) plus the unpaired
+    stages, so neither arm needs a nested-loop join over all allocations.
+    ``received_date`` is the receipt's raw date (NULL when the receipt is
+    missing); nothing is filled yet.
+    """
+    stages = stage_keys(schedule)
+    applied = distinct_allocations(allocations.where(F.col("object_id").isNotNull()))
+    matched = match_allocations(stages, attach_receipts(applied, receipts))
+    advances = attach_receipts(unapplied_advances(allocations, collation), receipts).drop("object_id")
+    fan = fan_out_advances(stages, advances, by_booking)
+    unpaired = unpaired_stages(stages, applied, advances, by_booking)
+    return matched.unionByName(fan).unionByName(unpaired)

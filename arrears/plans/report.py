@@ -17,7 +17,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions.interest import DEFAULT_GST, DEFAULT_RATE, days_late, interest_amounts, rate_literal
+from arrears.functions.interest import (
+    DEFAULT_GST,
+    DEFAULT_RATE,
+    days_late,
+    default_received_amount,
+    default_received_date,
+    due_amount_fallback,
+    interest_amounts,
+    rate_literal,
+)
 from arrears.operators.ledger import ledger_rows
 from arrears.operators.running import running_balance
 
@@ -77,13 +86,13 @@ def report_from_ledger(
 ) -> DataFrame:
     """Fill defaults and charge interest on balanced ledger rows; unordered."""
     days = days_late(F.col("due_date"), F.col("received_date"))
-    paid = F.coalesce(F.col("amount"), F.lit(0)).cast("long")
+    paid = default_received_amount(F.col("amount"))
     interest, tax, total = interest_amounts(paid, days, rate, gst)
     return ledger.select(
         F.col("stage_name"),
         F.col("due_date"),
-        F.when(F.col("balance") == 0, F.col("total_paid_amount")).otherwise(F.col("balance")).cast("long").alias("initial_amount"),
-        F.coalesce(F.col("received_date"), as_of_column(as_of)).alias("received_date"),
+        due_amount_fallback(F.col("balance"), F.col("total_paid_amount")).cast("long").alias("initial_amount"),
+        default_received_date(F.col("received_date"), as_of_column(as_of)).alias("received_date"),
         paid.alias("received_amount"),
         F.col("customer_receipt_type"),
         days.alias("date_difference"),
