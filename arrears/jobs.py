@@ -289,3 +289,18 @@ def streaming_interest_by_booking(spark: SparkSession, folder: str) -> DataFrame
     )
     report = feeds.stored_booking_report(spark, f"{out}/state").drop("receipt_id")
     return report.orderBy(*reports.report_order(by_booking=True))
+
+
+# Learned fills and scores
+
+
+def late_payment_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    from arrears.plans import models
+
+    return models.late_payment_risk(*read_ledger(spark, folder), as_of=_as_of(spark))
+
+
+def receipt_type_inference(spark: SparkSession, folder: str) -> DataFrame:
+    from arrears.plans import models
+
+    return models.receipt_types(_load_receipts(spark, folder))
