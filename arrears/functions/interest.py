@@ -45,23 +45,73 @@ def round_ratio(n: Column, d: int) -> Column:
     return F.when(n < 0, -q).otherwise(q)
 
 
+LONG_MAX = 2**63 - 1
+# Largest day count between two Spark dates (years 1 to 9999).
+MAX_DAYS = 3_660_000
+
+
+def _quotient(multiple: Column, divisor: int) -> Column:
+    """Exact ``multiple / divisor`` for a non-negative exact multiple below 2^63
+    whose quotient is below 2^41: the double division lands within far less
+    than 0.5 of it, so truncating after adding 0.5 recovers it."""
+    return (multiple / F.lit(divisor) + F.lit(0.5)).cast("long")
+
+
+def _split(value: Column, two_d: int) -> tuple[Column, Column]:
+    """(q, r) with value = q·two_d + r and 0 <= r < two_d, for value >= 0."""
+    r = value % F.lit(two_d)
+    return _quotient(value - r, two_d), r
+
+
+def _decomposed(amount: Column, days: Column, two_d: int) -> tuple[Column, Column]:
+    """(Q, R) with |amount × days| = Q·two_d + R and 0 <= R < two_d, in 64-bit integers.
+
+    With |amount| = qa·two_d + ra and ra·|days| = qb·two_d + rb: Q = qa·|days| + qb,
+    R = rb. Every term fits in 64 bits for any 64-bit amount and any day count
+    between Spark dates, unless Q itself does not.
+    """
+    n_days = F.abs(days)
+    qa, ra = _split(F.abs(amount), two_d)
+    qb, rb = _split(ra * n_days, two_d)
+    return qa * n_days + qb, rb
+
+
+def _rounded(q: Column, r: Column, sign: Column, k: int, d: int) -> Column:
+    """round(±(q·2d + r)·k / d) halves away from zero: 2k·q + floor((2k·r + d) / 2d)."""
+    m = r * F.lit(2 * k) + F.lit(d)
+    return (q * F.lit(2 * k) + _quotient(m - m % F.lit(2 * d), 2 * d)) * sign
+
+
+def _fits(k: int, d: int) -> bool:
+    return d * (4 * k + 1) < LONG_MAX and 2 * d * MAX_DAYS < 2**62
+
+
 def interest_amounts(
     amount: Column,
     days: Column,
     rate: Decimal | str = DEFAULT_RATE,
     gst: Decimal | str = DEFAULT_GST,
 ) -> tuple[Column, Column, Column]:
-    """(interest, tax on it, interest plus tax), each rounded on its own; NULL when days is NULL."""
+    """(interest, tax on it, interest plus tax), each rounded on its own; NULL when days is NULL.
+
+    With x = amount × days and rates in basis points (r, g): interest is
+    x·r / (100·36500), tax x·r·g / (100·36500·10^4) and the total
+    x·r·(10^4 + g) / (100·36500·10^4), each rounded half away from zero. The
+    three share one decomposition of x per denominator, computed once per row
+    in 64-bit integers; day counts are those between Spark dates.
+    """
     r = basis_points(rate, "rate")
     g = basis_points(gst, "gst")
-    x = amount.cast(WHOLE) * days.cast(WHOLE)
-    # interest = x·r / (100·36500); tax = x·r·g / (100·36500·10^4); total = x·r·(10^4 + g) / (same).
+    amount, days = amount.cast("long"), days.cast("long")
     d_interest = 100 * 36500
     d_tax = d_interest * 10_000
-    interest = round_ratio(x * F.lit(r), d_interest)
-    tax = round_ratio(x * F.lit(r * g).cast(WHOLE), d_tax)
-    total = round_ratio(x * F.lit(r * (10_000 + g)).cast(WHOLE), d_tax)
-    return interest, tax, total
+    ks = [(r, d_interest), (r * g, d_tax), (r * (10_000 + g), d_tax)]
+    if not all(_fits(k, d) for k, d in ks):
+        x = amount.cast(WHOLE) * days.cast(WHOLE)
+        return tuple(round_ratio(x * F.lit(k).cast(WHOLE), d) for k, d in ks)
+    sign = F.when((amount < 0) != (days < 0), F.lit(-1)).otherwise(F.lit(1)).cast("long")
+    parts = {d: _decomposed(amount, days, 2 * d) for d in {d_interest, d_tax}}
+    return tuple(_rounded(*parts[d], sign, k, d) for k, d in ks)
 
 
 def rate_literal(rate: Decimal | str = DEFAULT_RATE) -> Column:

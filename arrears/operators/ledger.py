@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.dedup import distinct_allocations
-from arrears.operators.runtime import bounded
+from arrears.operators.runtime import BROADCAST_MAX_ROWS, bounded, counted
 
 # The allocation kind that marks an amount held unapplied.
 ADVANCE = "Advance"
@@ -85,6 +85,20 @@ def unapplied_advances(allocations: DataFrame, collation: str | None = None) ->
     return distinct_allocations(allocations.where(pred))
 
 
+def dated_advances(allocations: DataFrame, receipts: DataFrame, collation: str | None = None) -> tuple[DataFrame, int]:
+    """Unapplied advances with their receipts attached, and how many there are.
+
+    Advances are rare, so when a count proves them few only the receipts they
+    name are looked up (a broadcast semi-join over the receipts scan) instead
+    of shuffling every receipt to date them.
+    """
+    advances, n = counted(unapplied_advances(allocations, collation))
+    if n <= BROADCAST_MAX_ROWS:
+        wanted = advances.where(F.col("receipt_id").isNotNull()).select(F.col("receipt_id").alias("id")).distinct()
+        receipts = F.broadcast(receipts.join(F.broadcast(wanted), "id", "left_semi"))
+    return attach_receipts(advances, receipts).drop("object_id"), n
+
+
 def match_allocations(stages: DataFrame, dated: DataFrame) -> DataFrame:
     """Equi arm: each stage with the allocations whose ``object_id`` is its id, whatever their kind."""
     return dated.join(stages, F.col("object_id") == F.col("schedule_id"), "inner").select(*LEDGER_COLUMNS)
@@ -144,7 +158,10 @@ def ledger_rows(
     stages = stage_keys(schedule)
     applied = distinct_allocations(allocations.where(F.col("object_id").isNotNull()))
     matched = match_allocations(stages, attach_receipts(applied, receipts))
-    advances = attach_receipts(unapplied_advances(allocations, collation), receipts).drop("object_id")
+    advances, n_advances = dated_advances(allocations, receipts, collation)
     fan = fan_out_advances(stages, advances, by_booking)
-    unpaired = unpaired_stages(stages, applied, advances, by_booking)
-    return matched.unionByName(fan).unionByName(unpaired)
+    rows = matched.unionByName(fan)
+    if by_booking or n_advances == 0:
+        # In the whole ledger any advance pairs with every stage, so no stage is unpaired.
+        rows = rows.unionByName(unpaired_stages(stages, applied, advances, by_booking))
+    return rows

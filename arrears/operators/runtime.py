@@ -49,10 +49,14 @@ def new_output_folder(spark: SparkSession, name: str) -> str:
 
 def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """``(df, True)`` with a broadcast hint when a count proves ``df`` small, else ``(df, False)``."""
+    df, n = counted(df, max_rows)
+    return df, n <= max_rows
+
+
+def counted(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
+    """``df`` (with a broadcast hint when small) and its row count, counted up to ``max_rows + 1``."""
     n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
+    return (F.broadcast(df) if n <= max_rows else df), n
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

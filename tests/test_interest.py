@@ -24,12 +24,13 @@ def test_rounding_examples(spark, amount, days, expected):
 
 
 def test_exact_rounding_sweep_matches_integer_model(spark):
-    df = spark.range(0, 200000).select((F.col("id") * 7 + 1).alias("a"), (F.col("id") % 700).alias("d"))
+    df = spark.range(0, 200000).select(((F.col("id") * 7919 + 1) * F.when(F.col("id") % 3 == 0, -1).otherwise(1)).alias("a"), (F.col("id") % 700).alias("d"))
     i, g, t = interest_amounts(F.col("a"), F.col("d"))
     rows = df.select("a", "d", i.alias("i"), g.alias("g"), t.alias("t")).collect()
 
     def rnd(n, d):
-        return (2 * n + d) // (2 * d)
+        q = (2 * abs(n) + d) // (2 * d)
+        return -q if n < 0 else q
 
     for r in rows:
         x = r.a * r.d
@@ -65,3 +66,32 @@ def test_days_late(spark):
         "due date, rec date",
     )
     assert [r[0] for r in df.select(days_late(F.col("due"), F.col("rec"))).collect()] == [0, 51, None, None]
+
+
+def test_large_values_take_the_exact_path(spark):
+    # made-up extreme amounts around and beyond the 64-bit fast path
+    cases = [(10**12, 583), (10**12 + 1, 583), (-(10**13), 3000), (9 * 10**14, 900), (2**40, 10**6 + 1), (10**15, -3_000_000)]
+    df = spark.createDataFrame(cases, "a long, d long")
+    i, g, t = interest_amounts(F.col("a"), F.col("d"))
+
+    def rnd(n, d):
+        q = (2 * abs(n) + d) // (2 * d)
+        return -q if n < 0 else q
+
+    for r in df.select("a", "d", i.alias("i"), g.alias("g"), t.alias("t")).collect():
+        x = r.a * r.d
+        assert (r.i, r.g, r.t) == (rnd(x * 1025, 3650000), rnd(x * 1845000, 36500000000), rnd(x * 12095000, 36500000000))
+
+
+def test_products_beyond_64_bits_stay_exact(spark):
+    # made-up amounts whose product with the days does not fit 64-bit integers
+    df = spark.createDataFrame([(9 * 10**18, 1000), (-(9 * 10**18), 3), (1234567890123, 3_000_000)], "a long, d long")
+    i, g, t = interest_amounts(F.col("a"), F.col("d"))
+    got = [tuple(r) for r in df.select(i, g).collect()]
+
+    def rnd(n, d):
+        q = (2 * abs(n) + d) // (2 * d)
+        return -q if n < 0 else q
+
+    for (a, d), (gi, gg) in zip([(9 * 10**18, 1000), (-(9 * 10**18), 3), (1234567890123, 3_000_000)], got):
+        assert gi == rnd(a * d * 1025, 3650000) and gg == rnd(a * d * 1845000, 36500000000)
