@@ -244,6 +244,18 @@ def approx_late_bookings_per_project(spark: SparkSession, folder: str) -> DataFr
     return summaries.approx_late_bookings_per_project(_booking_report(spark, folder))
 
 
+def collections_vs_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.collections_vs_demand(_load_schedule(spark, folder), _load_receipts(spark, folder))
+
+
+def receipt_status_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    schedule, allocations, receipts = read_ledger(spark, folder)
+    report = reports.interest_report_by_booking(
+        schedule, allocations, receipts, as_of=_as_of(spark), extra=["receipt_id"], ordered=False
+    )
+    return summaries.receipt_status_exposure(report, receipts)
+
+
 # Streaming
 
 

@@ -226,6 +226,53 @@ def booking_report_with_plan(schedule: DataFrame, allocations: DataFrame, receip
     )
 
 
+def collections_vs_demand(schedule: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per calendar month: what fell due (stage totals by due date) against what came in
+    (receipt amounts by received date). Both sides aggregate to one row per month
+    before the outer join, so the join is tiny whatever the ledger size."""
+    demand = (
+        schedule.where(F.col("due_date").isNotNull())
+        .groupBy(F.trunc("due_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("stages_due"),
+            F.coalesce(F.sum("total_amount"), F.lit(0)).cast("long").alias("demand"),
+        )
+    )
+    collected = (
+        receipts.where(F.col("received_date").isNotNull())
+        .groupBy(F.trunc("received_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("receipts"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("collected"),
+        )
+    )
+    return demand.join(collected, "month", "full").select(
+        "month",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["stages_due", "demand", "receipts", "collected"]],
+    )
+
+
+def receipt_status_exposure(report: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Interest carried by payments whose receipt is not cleared, per booking and status.
+
+    ``report`` is the per-booking report with ``receipt_id``. Status is compared
+    trimmed and in lower case; a missing receipt or a NULL status shows as
+    ``unknown``. Rows without an allocation are left out.
+    """
+    status = receipts.select(F.col("id").alias("receipt_id"), F.lower(F.trim(F.col("status"))).alias("status"))
+    paid = report.where(F.col("allocation_id").isNotNull()).join(status, "receipt_id", "left")
+    label = F.coalesce(F.col("status"), F.lit("unknown"))
+    return (
+        paid.where(label != "cleared")
+        .groupBy("booking_id", label.alias("status"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("payments"),
+            F.coalesce(F.sum("received_amount"), F.lit(0)).cast("long").alias("paid_amount"),
+            *_money_sums(),
+        )
+    )
+
+
 # Reference SQL (DuckDB) over the raw source tables.
 
 _REP = f"rep AS ({INTEREST_REPORT_BY_BOOKING_SQL_BODY})"
@@ -300,3 +347,24 @@ SELECT booking_id, stage_name, CAST(min(initial_amount) AS BIGINT) AS min_initia
   CAST(count(*) FILTER (WHERE initial_amount < 0) AS BIGINT) AS negative_rows
 FROM rep GROUP BY booking_id, stage_name HAVING min(initial_amount) < 0
 """
+
+COLLECTIONS_VS_DEMAND_SQL = """
+WITH d AS (SELECT CAST(date_trunc('month', due_date) AS DATE) AS month, count(*) AS stages_due,
+                  coalesce(sum(total_amount), 0) AS demand
+           FROM payment_schedule WHERE due_date IS NOT NULL GROUP BY 1),
+c AS (SELECT CAST(date_trunc('month', recieved_date) AS DATE) AS month, count(*) AS receipts,
+             coalesce(sum(amount), 0) AS collected
+      FROM customer_receipts WHERE recieved_date IS NOT NULL GROUP BY 1)
+SELECT coalesce(d.month, c.month) AS month, CAST(coalesce(stages_due, 0) AS BIGINT) AS stages_due,
+       CAST(coalesce(demand, 0) AS BIGINT) AS demand, CAST(coalesce(receipts, 0) AS BIGINT) AS receipts,
+       CAST(coalesce(collected, 0) AS BIGINT) AS collected
+FROM d FULL OUTER JOIN c ON d.month = c.month
+"""
+
+RECEIPT_STATUS_EXPOSURE_SQL = f"""WITH {_REP}
+SELECT rep.booking_id, coalesce(lower(trim(r.status)), 'unknown') AS status, CAST(count(*) AS BIGINT) AS payments,
+  CAST(coalesce(sum(received_amount), 0) AS BIGINT) AS paid_amount, {_SUMS}
+FROM rep LEFT JOIN customer_receipts r ON r.id = rep.receipt_id
+WHERE rep.allocation_id IS NOT NULL AND coalesce(lower(trim(r.status)), 'unknown') <> 'cleared'
+GROUP BY 1, 2
+"""

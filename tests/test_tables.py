@@ -24,6 +24,8 @@ CASES = [
     (jobs.booking_statements_html, statements.BOOKING_STATEMENTS_HTML_SQL, False),
     (jobs.interest_rate_sensitivity, summaries.INTEREST_RATE_SENSITIVITY_SQL, False),
     (jobs.overdue_unpaid_stages, summaries.OVERDUE_UNPAID_STAGES_SQL, False),
+    (jobs.collections_vs_demand, summaries.COLLECTIONS_VS_DEMAND_SQL, False),
+    (jobs.receipt_status_exposure, summaries.RECEIPT_STATUS_EXPOSURE_SQL, False),
 ]
 
 
