@@ -120,7 +120,11 @@ def fan_out_advances(stages: DataFrame, advances: DataFrame, by_booking: bool =
 
 
 def unpaired_stages(stages: DataFrame, applied: DataFrame, advances: DataFrame, by_booking: bool = False) -> DataFrame:
-    """Stages with no pair at all, each padded to one ledger row with a NULL allocation."""
+    """Stages with no pair at all, each padded to one ledger row with a NULL allocation.
+
+    In the whole ledger this applies only when there is no unapplied advance
+    (any advance pairs with every stage); the caller checks that.
+    """
     paid_ids = applied.select(F.col("object_id").alias("schedule_id")).distinct()
     unpaired = stages.join(paid_ids, "schedule_id", "left_anti")
     if by_booking:
@@ -130,8 +134,6 @@ def unpaired_stages(stages: DataFrame, applied: DataFrame, advances: DataFrame,
             .distinct()
         )
         unpaired = unpaired.join(adv_bookings, "booking_id", "left_anti")
-    else:
-        unpaired = unpaired.join(advances.select("allocation_id").limit(1), how="left_anti")
     typed = dict(LEDGER_TYPES)
     return unpaired.select(
         *[F.col(c) if c in unpaired.columns else F.lit(None).cast(typed[c]).alias(c) for c in LEDGER_COLUMNS]
