@@ -55,9 +55,9 @@ def booking_interest_totals(report: DataFrame) -> DataFrame:
 
 def stage_interest_totals(report: DataFrame) -> DataFrame:
     """Per billed stage: payments, lateness, amount paid and interest earned."""
-    return report.groupBy("schedule_id").agg(
-        F.first("booking_id").alias("booking_id"),
-        F.first("stage_name").alias("stage_name"),
+    # booking and name depend on the stage id, so grouping by them adds no groups
+    # and keeps the aggregation hash-based.
+    return report.groupBy("schedule_id", "booking_id", "stage_name").agg(
         F.count("allocation_id").cast("long").alias("payments"),
         _late(),
         F.coalesce(F.sum("received_amount"), F.lit(0)).cast("long").alias("paid_amount"),
