@@ -10,13 +10,13 @@ under ``arrears.output.dir``, or under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arrears.operators.dedup import distinct_allocations
 from arrears.operators.runtime import new_output_folder
-from arrears.plans import checks, ledger_views, links, statements, summaries
+from arrears.plans import checks, ledger_views, links, models, statements, summaries
 from arrears.plans import report as reports
 from arrears.sinks import ledger_tables, report_files
+from arrears.sinks.versioned import read_current
 from arrears.sources import (
     load_customer_receipts as _load_receipts,
     load_payment_schedule as _load_schedule,
@@ -267,8 +267,6 @@ def streaming_allocation_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_daily_collections(spark: SparkSession, folder: str) -> DataFrame:
-    from arrears.sinks.versioned import read_current
-
     out = new_output_folder(spark, "stream-daily")
     path = f"{folder.rstrip('/')}/{RECEIPTS_TABLE}.parquet"
     feeds.daily_collections_stream(feeds.receipt_stream(spark, path), f"{out}/table", f"{out}/checkpoint")
@@ -307,12 +305,8 @@ def streaming_interest_by_booking(spark: SparkSession, folder: str) -> DataFrame
 
 
 def late_payment_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    from arrears.plans import models
-
     return models.late_payment_risk(*read_ledger(spark, folder), as_of=_as_of(spark))
 
 
 def receipt_type_inference(spark: SparkSession, folder: str) -> DataFrame:
-    from arrears.plans import models
-
     return models.receipt_types(_load_receipts(spark, folder))

@@ -274,7 +274,6 @@ def receipt_status_exposure(report: DataFrame, receipts: DataFrame) -> DataFrame
 
 
 # Reference SQL (DuckDB) over the raw source tables.
-
 _REP = f"rep AS ({INTEREST_REPORT_BY_BOOKING_SQL_BODY})"
 _SUMS = """CAST(coalesce(sum(interest_percentage), 0) AS BIGINT) AS interest,
   CAST(coalesce(sum(calculated_interest_18_percent), 0) AS BIGINT) AS gst,

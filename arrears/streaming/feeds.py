@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrears.functions.interest import interest_amounts
-from arrears.operators.dedup import distinct_allocations
+from arrears.operators.dedup import DEDUPLICATE_ALLOCATIONS_SQL, distinct_allocations
+from arrears.plans.report import INTEREST_REPORT_BY_BOOKING_SQL, interest_sql
 from arrears.schemas import ALLOCATIONS
-from arrears.sinks.ledger_tables import ALLOCATION_TABLE, REPORT_TABLE, refresh_booking_report
+from arrears.sinks.ledger_tables import ALLOCATION_TABLE, REPORT_TABLE, refresh_booking_report, store_booking_report
 from arrears.sinks.versioned import current_version, publish, read_current
 from arrears.sources.tables import scan_allocations, scan_receipts
 
@@ -155,8 +156,6 @@ def booking_report_stream(
     spark = schedule.sparkSession
     if current_version(spark, f"{root}/{ALLOCATION_TABLE}") is None:
         empty = spark.createDataFrame([], ALLOCATIONS)
-        from arrears.sinks.ledger_tables import store_booking_report
-
         store_booking_report(schedule, empty, receipts.limit(0), root, **report_kw)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -176,9 +175,11 @@ def stored_booking_report(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, f"{root}/{REPORT_TABLE}")
 
 
-# Reference SQL (DuckDB) for the final state of the streaming jobs.
-from arrears.operators.dedup import DEDUPLICATE_ALLOCATIONS_SQL as DEDUP_STREAM_SQL
-from arrears.plans.report import INTEREST_REPORT_BY_BOOKING_SQL as BOOKING_REPORT_STREAM_SQL, interest_sql
+# Reference SQL (DuckDB) for the final state of the streaming jobs: the
+# deduplicated table equals the distinct allocation rows, the kept-current
+# report equals the per-booking report over the whole tables.
+DEDUP_STREAM_SQL = DEDUPLICATE_ALLOCATIONS_SQL
+BOOKING_REPORT_STREAM_SQL = INTEREST_REPORT_BY_BOOKING_SQL
 
 DAILY_COLLECTIONS_SQL = """
 SELECT recieved_date AS day, CAST(count(*) AS BIGINT) AS receipts, CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount
