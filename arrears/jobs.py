@@ -64,7 +64,15 @@ def quarantine_orphan_allocations(spark: SparkSession, folder: str) -> DataFrame
 
 
 def ledger_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.integrity_counts(*read_ledger(spark, folder))
+    """Defect counts; with ``arrears.integrity.max.<check>`` settings, fails (or warns when
+    ``arrears.integrity.mode`` is ``warn``) if a count exceeds its limit."""
+    counts = checks.integrity_counts(*read_ledger(spark, folder))
+    limits = {
+        c: int(v) for c in checks.CHECKS if (v := spark.conf.get(f"arrears.integrity.max.{c}", None)) is not None
+    }
+    if limits:
+        checks.enforce_thresholds(counts, limits, spark.conf.get("arrears.integrity.mode", "fail"))
+    return counts
 
 
 def receipt_allocation_mismatch(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,20 @@ def test_mismatch_and_cross_booking_on_golden(spark):
     assert stage == {2: -10000, 3: 200000}
     cross = checks.cross_booking_allocations(s, a, r).collect()
     assert cross == []
+
+
+def test_integrity_job_enforces_limits_from_the_session(spark, data_dir):
+    import os
+
+    import pytest
+
+    from arrears import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("arrears.integrity.max.repeated_allocation_rows", "0")
+    try:
+        with pytest.raises(ValueError, match="repeated_allocation_rows"):
+            jobs.ledger_integrity_checks(spark, folder)
+    finally:
+        spark.conf.unset("arrears.integrity.max.repeated_allocation_rows")
+    assert jobs.ledger_integrity_checks(spark, folder).count() == 10

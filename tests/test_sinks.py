@@ -86,3 +86,16 @@ def test_incremental_refresh_equals_full_report(spark, tmp_path):
     assert _rows(refreshed, cols) == _rows(full, cols)
     again = ledger_tables.refresh_booking_report(root, batch, sch, rc, as_of=AS_OF)
     assert _rows(again, cols) == _rows(full, cols)
+
+
+def test_failed_publish_keeps_the_previous_version(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    root = str(tmp_path / "t")
+    publish(spark.range(3), root)
+    before = current_version(spark, root)
+    failing = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        publish(failing, root)
+    assert current_version(spark, root) == before
+    assert read_current(spark, root).count() == 3

@@ -65,3 +65,26 @@ def test_widths_count_characters(spark):
     report = interest_report(*ledger(spark, s, [], []), as_of=AS_OF)
     got = {r.column: r.width for r in statements.column_widths(report).collect()}
     assert got["stage_name"] == 18 + 2
+
+
+def test_pdf_headers_repeat_on_every_page(spark):
+    s = [(i, f"S{i:03d}", dt.date(2024, 1, 1), 10, 7) for i in range(1, 60)]
+    pages = statements.pdf_rows(interest_report(*ledger(spark, s, [], []), as_of=AS_OF))
+    headers = statements.pdf_page_headers(pages).collect()
+    assert sorted(h.page for h in headers) == [1, 2, 3]
+    assert all(h.line == 0 and h.labels == statements.PDF_LABELS for h in headers)
+
+
+def test_html_page_has_title_and_one_header_row(spark):
+    rows = statements.html_rows(interest_report(*golden(spark), as_of=AS_OF))
+    page = [r.html for r in statements.html_page(rows).orderBy("row_number").collect()]
+    assert page[0] == "<h1>Interest Report</h1>"
+    assert page[1].startswith("<table><tr><th>Description</th>") and page[1].count("<th>") == 11
+    assert page[-1] == "</table>" and sum("<th>" in p for p in page) == 1
+    assert "<th>Received Amount</th>" in page[1] and "<th>Interest Percentage</th>" in page[1]
+
+
+def test_label_sets(spark):
+    report = interest_report(*golden(spark), as_of=AS_OF)
+    assert statements.label_report(report, "pdf").columns == statements.PDF_LABELS
+    assert statements.label_report(report, "html").columns[4] == "Received Amount"

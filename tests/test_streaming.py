@@ -68,3 +68,22 @@ def test_daily_collections_count_late_rows_in_their_day(spark, tmp_path):
         if d is not None:
             expected[d] = expected.get(d, 0) + 1
     assert got == expected
+
+
+def test_alerts_are_emitted_once_per_allocation(spark, tmp_path):
+    import datetime as dt
+
+    d = dt.date
+    schedule = [(1, "A", d(2024, 1, 1), 100, 7), (2, "B", d(2024, 6, 1), 100, 7)]
+    receipts = [(10, d(2024, 3, 1), "Online", 7), (11, d(2024, 6, 10), "Online", 7)]
+    allocs = [(100, "Invoice", 73000, 1, 10), (101, "Invoice", 5, 2, 11), (102, "Invoice", None, 1, 10)]
+    sch, _, rc = ledger(spark, schedule, allocs, receipts)
+    src = str(tmp_path / "src")
+    spark.createDataFrame(allocs[:2], ALLOC_DDL).write.parquet(os.path.join(src, "b1"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    feeds.late_payment_alerts_stream(feeds.allocation_stream(spark, os.path.join(src, "*")), sch, rc, out, ckpt)
+    # the next delivery repeats allocation 100 and adds one with no amount
+    spark.createDataFrame([allocs[0], allocs[2]], ALLOC_DDL).write.parquet(os.path.join(src, "b2"))
+    feeds.late_payment_alerts_stream(feeds.allocation_stream(spark, os.path.join(src, "*")), sch, rc, out, ckpt)
+    got = sorted((r.allocation_id, r.days_late, r.interest) for r in spark.read.parquet(out).collect())
+    assert got == [(100, 60, 1230), (102, 60, None)]
