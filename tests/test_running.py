@@ -43,3 +43,20 @@ def test_blocks_do_not_change_results(spark, blocks):
     got = running_balance(df, [F.col("g")], ["k", "rid"], opening="opening", amount="amount", blocks=blocks)
     result = {r.rid: (r.position, r.previous_amount, r.balance) for r in got.collect()}
     assert result == _walk(rows)
+
+
+@pytest.mark.parametrize("blocks", [3, 11])
+def test_collated_groups_across_blocks(spark, blocks):
+    rng = random.Random(40 + blocks)
+    spellings = ["Hot Name", "HOT NAME", "hot name", "Other", "OTHER", None]
+    rows = []
+    for rid in range(300):
+        g = rng.choice(spellings)
+        rows.append((rid, g, rng.randrange(40), rng.randrange(500), rng.randrange(1, 9)))
+    df = spark.createDataFrame(rows, "rid long, g string, k long, opening long, amount long")
+    got = running_balance(
+        df, [F.collate(F.col("g"), "UNICODE_CI_AI")], ["k", "rid"], opening="opening", amount="amount", blocks=blocks
+    )
+    result = {r.rid: (r.position, r.previous_amount, r.balance) for r in got.collect()}
+    folded = [(rid, g.lower() if g is not None else None, k, o, a) for rid, g, k, o, a in rows]
+    assert result == _walk(folded)
