@@ -95,3 +95,37 @@ def test_products_beyond_64_bits_stay_exact(spark):
 
     for (a, d), (gi, gg) in zip([(9 * 10**18, 1000), (-(9 * 10**18), 3), (1234567890123, 3_000_000)], got):
         assert gi == rnd(a * d * 1025, 3650000) and gg == rnd(a * d * 1845000, 36500000000)
+
+
+def _model(a, d, rate_bp, gst_bp):
+    def rnd(n, den):
+        q = (2 * abs(n) + den) // (2 * den)
+        return -q if n < 0 else q
+
+    x = a * d
+    return (
+        rnd(x * rate_bp, 3650000),
+        rnd(x * rate_bp * gst_bp, 36500000000),
+        rnd(x * rate_bp * (10000 + gst_bp), 36500000000),
+    )
+
+
+def test_rounding_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(
+        st.tuples(st.integers(-(10**14), 10**14), st.integers(-3_600_000, 3_600_000)), min_size=1, max_size=200
+    )
+    rates = st.sampled_from([("10.25", "18"), ("12.00", "18"), ("18.00", "5"), ("0.01", "0")])
+
+    @settings(max_examples=15, deadline=None)
+    @given(pairs, rates)
+    def check(rows, rate):
+        df = spark.createDataFrame(rows, "a long, d long")
+        i, g, t = interest_amounts(F.col("a"), F.col("d"), rate[0], rate[1])
+        got = [tuple(r) for r in df.select(i, g, t).collect()]
+        r_bp, g_bp = basis_points(rate[0]), basis_points(rate[1])
+        assert got == [_model(a, d, r_bp, g_bp) for a, d in rows]
+
+    check()
