@@ -35,22 +35,27 @@ def _as_of(spark: SparkSession):
 
 
 def load_payment_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment stages in their declared schema with lower-case names; stage names stay text."""
     return _load_schedule(spark, folder)
 
 
 def load_receipt_allocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Allocation rows in their declared schema, repeated deliveries kept as they are."""
     return _load_allocations(spark, folder)
 
 
 def load_customer_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer receipts in their declared schema, misspelled date and type columns renamed."""
     return _load_receipts(spark, folder)
 
 
 def publish_ledger_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot the three ledgers into clean, atomically replaced tables; returns their row counts."""
     return ledger_tables.publish_ledger(*read_ledger(spark, folder), new_output_folder(spark, "ledger"))
 
 
 def deduplicate_allocations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per allocation id, dropping repeated deliveries."""
     return distinct_allocations(_load_allocations(spark, folder))
 
 
@@ -58,6 +63,7 @@ def deduplicate_allocations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_orphan_allocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Allocations the report drops or cannot date, with the reason, written to their own table."""
     out = new_output_folder(spark, "quarantine")
     checks.orphan_allocations(*read_ledger(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
@@ -76,42 +82,52 @@ def ledger_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def receipt_allocation_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts whose amount differs from the sum of the allocations made from them."""
     return checks.receipt_allocation_mismatch(_load_allocations(spark, folder), _load_receipts(spark, folder))
 
 
 def stage_paid_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages whose recorded paid-to-date amount disagrees with their allocations."""
     return checks.stage_paid_mismatch(_load_schedule(spark, folder), _load_allocations(spark, folder))
 
 
 def cross_booking_allocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Allocations applying one booking's receipt to another booking's stage."""
     return checks.cross_booking_allocations(*read_ledger(spark, folder))
 
 
 def bounced_receipt_allocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Allocations counted as payments although their receipt bounced or was cancelled."""
     return checks.bounced_receipt_allocations(*read_ledger(spark, folder))
 
 
 def receipts_without_allocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts that no allocation refers to: money received but applied to nothing."""
     return checks.receipts_without_allocations(_load_allocations(spark, folder), _load_receipts(spark, folder))
 
 
 def late_entered_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts entered into the books more than 30 days after they were received."""
     return checks.late_entered_receipts(_load_receipts(spark, folder))
 
 
 def stale_stage_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages whose stored balance is not total amount minus amount paid."""
     return checks.stale_stage_balances(_load_schedule(spark, folder))
 
 
 def allocation_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each negative allocation with how many earlier allocations it may cancel, and the first."""
     return checks.allocation_reversals(_load_allocations(spark, folder))
 
 
 def unallocated_advances(spark: SparkSession, folder: str) -> DataFrame:
+    """Advances held unapplied, which the whole-ledger report charges against every stage."""
     return checks.advances_with_receipts(_load_allocations(spark, folder), _load_receipts(spark, folder))
 
 
 def payment_link_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings tied together through receipts applied across bookings, as connected groups."""
     return links.payment_link_components(*read_ledger(spark, folder))
 
 
@@ -119,32 +135,39 @@ def payment_link_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger row's position within its stage name, in running-balance order."""
     return ledger_views.ledger_order(*read_ledger(spark, folder))
 
 
 def previous_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw amount of the ledger row before each row under the same stage name."""
     return ledger_views.previous_payment(*read_ledger(spark, folder))
 
 
 def stage_running_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw balance before each payment under a stage name, before the zero fallback."""
     return ledger_views.stage_running_balance(*read_ledger(spark, folder))
 
 
 def advance_fan_out_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and interest each unapplied advance adds to the whole-ledger report."""
     schedule, allocations, receipts = read_ledger(spark, folder)
     report = reports.interest_report(schedule, allocations, receipts, as_of=_as_of(spark))
     return ledger_views.advance_fan_out(report, allocations)
 
 
 def shared_stage_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage names that share one running balance, with their stages and bookings."""
     return ledger_views.shared_stage_name_groups(_load_schedule(spark, folder))
 
 
 def busiest_stage_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty stage names with the most report rows: the largest balance groups."""
     return ledger_views.busiest_stage_names(*read_ledger(spark, folder))
 
 
 def interest_on_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Interest, GST and total for every allocation amount at fixed day counts, to check rounding."""
     return ledger_views.interest_on_amounts(_load_allocations(spark, folder))
 
 
@@ -152,14 +175,17 @@ def interest_on_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole-ledger late-payment interest report, ordered."""
     return reports.interest_report(*read_ledger(spark, folder), as_of=_as_of(spark))
 
 
 def interest_report_by_booking(spark: SparkSession, folder: str) -> DataFrame:
+    """The interest report computed separately for each booking, ordered."""
     return reports.interest_report_by_booking(*read_ledger(spark, folder), as_of=_as_of(spark))
 
 
 def interest_report_collated(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole-ledger report with stage names and kinds compared ignoring case and accents."""
     return reports.interest_report(
         *read_ledger(spark, folder), as_of=_as_of(spark), collation=reports.DEFAULT_COLLATION
     )
@@ -173,26 +199,32 @@ def _booking_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interest_report_pdf(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report row with its page, line and printed values, as the PDF lays it out."""
     return statements.pdf_rows(interest_report(spark, folder))
 
 
 def interest_report_html(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report row as one escaped HTML table row, numbered in report order."""
     return statements.html_rows(interest_report(spark, folder))
 
 
 def booking_statements_html(spark: SparkSession, folder: str) -> DataFrame:
+    """One titled HTML statement per booking holding its report rows in order."""
     return statements.booking_statements_html(_booking_report(spark, folder))
 
 
 def booking_statement_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Page and line of every row in each booking's printed statement."""
     return statements.booking_statement_pages(_booking_report(spark, folder))
 
 
 def report_column_widths(spark: SparkSession, folder: str) -> DataFrame:
+    """Spreadsheet column widths for the exported report."""
     return statements.column_widths(interest_report(spark, folder))
 
 
 def store_interest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the report in the twelve-column decimal(10,2) model; fails, leaving nothing, on overflow."""
     report = reports.interest_report(*read_ledger(spark, folder), as_of=_as_of(spark), keep_receipt=True)
     out = new_output_folder(spark, "stored-report")
     report_files.store_report(report, out)
@@ -200,6 +232,7 @@ def store_interest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_interest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the ordered report as one CSV file with a header; returns the file read back."""
     out = new_output_folder(spark, "export")
     report_files.export_report(interest_report(spark, folder), out, fmt="csv")
     return report_files.read_export(spark, out, fmt="csv")
@@ -209,54 +242,67 @@ def export_interest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def booking_interest_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per booking: payments, late payments, longest delay and interest owed."""
     return summaries.booking_interest_totals(_booking_report(spark, folder))
 
 
 def stage_interest_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per billed stage: payments, lateness, amount paid and interest earned."""
     return summaries.stage_interest_totals(_booking_report(spark, folder))
 
 
 def monthly_interest_accrual(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-payment interest by calendar month of payment, for accruals."""
     return summaries.monthly_interest_accrual(_booking_report(spark, folder))
 
 
 def project_interest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-payment interest per project payment plan with bookings and stages involved."""
     return summaries.project_interest_summary(_booking_report(spark, folder))
 
 
 def top_interest_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred bookings owing the most interest including GST."""
     return summaries.top_interest_bookings(booking_interest_totals(spark, folder))
 
 
 def interest_by_receipt_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-payment interest split by how customers paid."""
     return summaries.interest_by_receipt_type(_booking_report(spark, folder))
 
 
 def interest_rate_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Total interest over all bookings under several candidate annual rates."""
     return summaries.interest_rate_sensitivity(*read_ledger(spark, folder))
 
 
 def overdue_unpaid_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages past due with no payment at all, and how long they have been overdue."""
     return summaries.overdue_unpaid_stages(*read_ledger(spark, folder), as_of=_as_of(spark))
 
 
 def overpaid_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage-name balances within a booking that go negative."""
     return summaries.overpaid_stages(_booking_report(spark, folder))
 
 
 def days_late_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of days late per project plan."""
     return summaries.days_late_quantiles(_booking_report(spark, folder))
 
 
 def approx_late_bookings_per_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of bookings per project plan that paid late at least once."""
     return summaries.approx_late_bookings_per_project(_booking_report(spark, folder))
 
 
 def collections_vs_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, stage amounts falling due against receipt amounts received."""
     return summaries.collections_vs_demand(_load_schedule(spark, folder), _load_receipts(spark, folder))
 
 
 def receipt_status_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per booking and status, payments and interest resting on receipts not cleared."""
     schedule, allocations, receipts = read_ledger(spark, folder)
     report = reports.interest_report_by_booking(
         schedule, allocations, receipts, as_of=_as_of(spark), extra=["receipt_id"], ordered=False
@@ -268,6 +314,7 @@ def receipt_status_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_allocation_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver each allocation once from a file stream into an append-only table."""
     out = new_output_folder(spark, "stream-dedup")
     path = f"{folder.rstrip('/')}/{ALLOCATIONS_TABLE}.parquet"
     feeds.dedup_allocations_stream(feeds.allocation_stream(spark, path), f"{out}/table", f"{out}/checkpoint")
@@ -275,6 +322,7 @@ def streaming_allocation_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_daily_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily receipt counts and amounts kept current from a file stream, late rows included."""
     out = new_output_folder(spark, "stream-daily")
     path = f"{folder.rstrip('/')}/{RECEIPTS_TABLE}.parquet"
     feeds.daily_collections_stream(feeds.receipt_stream(spark, path), f"{out}/table", f"{out}/checkpoint")
@@ -282,6 +330,7 @@ def streaming_daily_collections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_late_payment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert once per allocation paid 30 or more days late, as allocations stream in."""
     out = new_output_folder(spark, "stream-alerts")
     path = f"{folder.rstrip('/')}/{ALLOCATIONS_TABLE}.parquet"
     feeds.late_payment_alerts_stream(
@@ -295,6 +344,7 @@ def streaming_late_payment_alerts(spark: SparkSession, folder: str) -> DataFrame
 
 
 def streaming_interest_by_booking(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the per-booking report current while allocations stream in; returns the final report."""
     out = new_output_folder(spark, "stream-report")
     path = f"{folder.rstrip('/')}/{ALLOCATIONS_TABLE}.parquet"
     feeds.booking_report_stream(
@@ -313,8 +363,10 @@ def streaming_interest_by_booking(spark: SparkSession, folder: str) -> DataFrame
 
 
 def late_payment_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every stage without a dated payment by its learned chance of being paid late."""
     return models.late_payment_risk(*read_ledger(spark, folder), as_of=_as_of(spark))
 
 
 def receipt_type_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill missing receipt types from mode of payment, bank, transaction text and amounts."""
     return models.receipt_types(_load_receipts(spark, folder))
