@@ -115,7 +115,10 @@ def stage_features(schedule: DataFrame, allocations: DataFrame, receipts: DataFr
     rows = booking_report_with_plan(schedule, allocations, receipts, as_of=as_of)
     per_stage = rows.where(F.col("allocation_id").isNotNull() & F.col("date_difference").isNotNull()).groupBy(
         "schedule_id"
-    ).agg(F.max((F.col("date_difference") >= LATE_DAYS).cast("double")).alias("label"))
+    ).agg(
+        F.max((F.col("date_difference") >= LATE_DAYS).cast("double")).alias("label"),
+        F.log1p(F.max("date_difference").cast("double")).alias("_delay"),
+    )
     stages = schedule.select(
         F.col("id").alias("schedule_id"),
         "booking_id",
@@ -127,18 +130,30 @@ def stage_features(schedule: DataFrame, allocations: DataFrame, receipts: DataFr
         F.coalesce(F.month("due_date"), F.lit(0)).cast("double").alias("due_month"),
         F.coalesce(F.year("due_date"), F.lit(0)).cast("double").alias("due_year"),
     ).join(per_stage, "schedule_id", "left")
-    history = stages.groupBy("booking_id").agg(
-        F.sum(F.coalesce(F.col("label"), F.lit(0.0))).alias("_late"),
-        F.count("label").alias("_paid"),
-    )
+    # Each stage sees the history of the other stages of its booking and plan
+    # (leave-one-out), so its own label never feeds its features.
     own_late = F.coalesce(F.col("label"), F.lit(0.0))
+    own_delay = F.coalesce(F.col("_delay"), F.lit(0.0))
     own_paid = F.col("label").isNotNull().cast("double")
-    others = F.coalesce(F.col("_paid"), F.lit(0)) - own_paid
-    return stages.join(history, "booking_id", "left").select(
-        "*",
-        F.when(others > 0, (F.coalesce(F.col("_late"), F.lit(0.0)) - own_late) / others).otherwise(F.lit(0.5)).alias("booking_late_share"),
-        others.alias("booking_paid_stages"),
-    ).drop("_late", "_paid")
+    out = stages
+    for key, prefix in [("booking_id", "booking"), ("plan", "plan")]:
+        history = stages.groupBy(key).agg(
+            F.sum(F.coalesce(F.col("label"), F.lit(0.0))).alias("_late"),
+            F.sum(F.coalesce(F.col("_delay"), F.lit(0.0))).alias("_delay_sum"),
+            F.count("label").alias("_paid"),
+        )
+        others = F.coalesce(F.col("_paid"), F.lit(0)) - own_paid
+        out = out.join(history, key, "left").select(
+            "*",
+            F.when(others > 0, (F.coalesce(F.col("_late"), F.lit(0.0)) - own_late) / others)
+            .otherwise(F.lit(0.5))
+            .alias(f"{prefix}_late_share"),
+            F.when(others > 0, (F.coalesce(F.col("_delay_sum"), F.lit(0.0)) - own_delay) / others)
+            .otherwise(F.lit(0.0))
+            .alias(f"{prefix}_mean_log_delay"),
+            others.alias(f"{prefix}_paid_stages"),
+        ).drop("_late", "_delay_sum", "_paid")
+    return out.drop("_delay")
 
 
 def risk_pipeline() -> Pipeline:
@@ -147,7 +162,19 @@ def risk_pipeline() -> Pipeline:
             StringIndexer(inputCols=["stage_code", "plan"], outputCols=["stage_i", "plan_i"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["stage_i", "plan_i"], outputCols=["stage_v", "plan_v"], handleInvalid="keep"),
             VectorAssembler(
-                inputCols=["stage_v", "plan_v", "percent", "log_amount", "due_month", "due_year", "booking_late_share", "booking_paid_stages"],
+                inputCols=[
+                    "stage_v",
+                    "plan_v",
+                    "percent",
+                    "log_amount",
+                    "due_month",
+                    "due_year",
+                    "booking_late_share",
+                    "booking_mean_log_delay",
+                    "booking_paid_stages",
+                    "plan_late_share",
+                    "plan_mean_log_delay",
+                ],
                 outputCol="features",
             ),
             LogisticRegression(maxIter=50, regParam=0.01),

@@ -20,7 +20,7 @@ def test_receipt_types_fill_every_missing_type(spark, data_dir):
 
 def test_risk_model_ranks_held_out_stages_better_than_chance(spark, data_dir):
     ledger = read_ledger(spark, os.path.join(data_dir, "sf0.01"))
-    assert models.risk_auc(*ledger) > 0.55
+    assert models.risk_auc(*ledger) > 0.62
 
 
 def test_risk_scores_cover_open_stages(spark, data_dir):
