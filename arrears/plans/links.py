@@ -38,3 +38,27 @@ def payment_link_components(schedule: DataFrame, allocations: DataFrame, receipt
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
     return labelled.join(sizes, "component").select("booking_id", "component", "size")
+
+
+# Reference SQL (DuckDB): reachability by a recursive query (fine for the
+# small link graphs of test ledgers; the DataFrame plan above is what scales).
+PAYMENT_LINK_COMPONENTS_SQL = """
+WITH RECURSIVE
+a AS (SELECT DISTINCT object_id, receipt_id FROM receipt_allocations
+      WHERE object_id IS NOT NULL AND receipt_id IS NOT NULL),
+links AS (
+  SELECT DISTINCT s.booking_id AS u, r.booking_id AS v
+  FROM a JOIN payment_schedule s ON s.id = a.object_id JOIN customer_receipts r ON r.id = a.receipt_id
+  WHERE s.booking_id IS NOT NULL AND r.booking_id IS NOT NULL AND s.booking_id <> r.booking_id
+),
+edges AS (SELECT u, v FROM links UNION SELECT v, u FROM links),
+nodes AS (SELECT booking_id AS n FROM payment_schedule WHERE booking_id IS NOT NULL
+          UNION SELECT booking_id FROM customer_receipts WHERE booking_id IS NOT NULL),
+reach(n, r) AS (
+  SELECT n, n FROM nodes
+  UNION
+  SELECT reach.n, edges.v FROM reach JOIN edges ON edges.u = reach.r
+),
+comp AS (SELECT n AS booking_id, min(r) AS component FROM reach GROUP BY n)
+SELECT booking_id, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS size FROM comp
+"""

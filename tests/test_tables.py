@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from arrears import jobs
-from arrears.plans import checks, ledger_views, statements, summaries
+from arrears.plans import checks, ledger_views, links, statements, summaries
 from arrears.plans.report import INTEREST_REPORT_BY_BOOKING_SQL, INTEREST_REPORT_SQL
 
 TABLES = ["payment_schedule", "receipt_allocations", "customer_receipts"]
@@ -25,6 +25,7 @@ CASES = [
     (jobs.interest_rate_sensitivity, summaries.INTEREST_RATE_SENSITIVITY_SQL, False),
     (jobs.overdue_unpaid_stages, summaries.OVERDUE_UNPAID_STAGES_SQL, False),
     (jobs.collections_vs_demand, summaries.COLLECTIONS_VS_DEMAND_SQL, False),
+    (jobs.payment_link_components, links.PAYMENT_LINK_COMPONENTS_SQL, False),
     (jobs.receipt_status_exposure, summaries.RECEIPT_STATUS_EXPOSURE_SQL, False),
 ]
 
