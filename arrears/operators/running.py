@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.operators.runtime import materialize, shuffle_partitions
+from arrears.operators.runtime import materialize
 
 
 def running_balance(
@@ -40,18 +40,22 @@ def running_balance(
 
     ``group`` are the grouping expressions (NULL forms its own group), ``order``
     the ascending, NULL-first ordering columns, which together with the group
-    must identify a row. ``position`` numbers a row within its group from 1,
+    must identify a row. ``blocks`` fixes the number of range blocks; by
+    default adaptive execution sizes them. ``position`` numbers a row within its group from 1,
     ``previous_amount`` is ``amount`` of the row before, and ``balance`` is the
     first row's ``opening`` minus all earlier amounts, NULL once the opening
     or any earlier amount is NULL.
     """
-    spark = rows.sparkSession
-    n_blocks = blocks or shuffle_partitions(spark)
     gk = [f"_g{i}" for i in range(len(group))]
     df = rows.select("*", *[g.alias(k) for g, k in zip(group, gk)])
 
     key = [F.col(k).asc_nulls_first() for k in gk] + [F.col(c).asc_nulls_first() for c in order]
-    ranged = df.repartitionByRange(n_blocks, *key).withColumn("_blk", F.spark_partition_id())
+    # Without an explicit count the range shuffle is sized like any other
+    # (adaptive execution's initial partition number and advisory size), so
+    # blocks follow the data volume; coalesced ranges stay contiguous.
+    ranged = (df.repartitionByRange(blocks, *key) if blocks else df.repartitionByRange(*key)).withColumn(
+        "_blk", F.spark_partition_id()
+    )
 
     piece = Window.partitionBy("_blk", *gk).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     before = piece.rowsBetween(Window.unboundedPreceding, -1)
