@@ -58,6 +58,3 @@ def counted(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFram
     n = df.limit(max_rows + 1).count()
     return (F.broadcast(df) if n <= max_rows else df), n
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
