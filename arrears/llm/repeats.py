@@ -67,9 +67,11 @@ def window_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def seen_before(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Windows whose key already stands earlier in the same document."""
-    return pd.DataFrame({"a": first, "b": second}).duplicated().to_numpy()
+def seen_before(keys: np.ndarray) -> np.ndarray:
+    """Which keys already stand earlier in the same document."""
+    seen = np.ones(len(keys), bool)
+    seen[np.unique(keys, return_index=True)[1]] = False
+    return seen
 
 
 def kept_words(words: list[bytes], windows: np.ndarray) -> list[bytes]:
@@ -95,8 +97,8 @@ def _blocks(texts: pd.Series) -> pd.DataFrame:
         places = np.unique(chosen)
         found = blocks[places].view(np.int64)
         joined = b" ".join(words)
-        again = pd.Series(found).duplicated(keep=False).to_numpy()
-        rows.append((xxh3_128_digest(joined), len(words), hashlib.sha256(joined).hexdigest(), found, places.astype(np.int32), again))
+        twice = np.isin(found, found[seen_before(found)])
+        rows.append((xxh3_128_digest(joined), len(words), hashlib.sha256(joined).hexdigest(), found, places.astype(np.int32), twice))
     return pd.DataFrame(rows, columns=["content", "n_words", "sha256", "blocks", "places", "again"])
 
 
@@ -110,7 +112,10 @@ def _unpacked(text: bytes) -> list[bytes]:
 
 
 def _candidate_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Windows of each document whose block occurs twice, each once; only for the text the blocks came from."""
+    """Windows whose block occurs twice: where each first stands in its document, and where it is repeated there.
+
+    Only for the text that the blocks came from, should several share an id.
+    """
     for batch in batches:
         rows = []
         for content, first, packed, places in zip(batch["content"], batch["first"], batch["packed"], batch["places"]):
@@ -120,23 +125,19 @@ def _candidate_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             hashes = word_hashes(words)
             keys, more = window_keys(hashes)
             at = np.flatnonzero(np.isin(window_blocks(hashes)[1], places))
-            at = at[~seen_before(keys[at], more[at])]
-            rows.append((content, first, packed, keys[at], more[at], at.astype(np.int32)))
-        yield pd.DataFrame(rows, columns=["content", "first", "packed", "keys", "more", "at"])
+            seen = seen_before(keys[at])
+            new = at[~seen]
+            rows.append((content, first, packed, keys[new], more[new], new.astype(np.int32), at[seen].astype(np.int32)))
+        yield pd.DataFrame(rows, columns=["content", "first", "packed", "keys", "more", "at", "repeated"])
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Remove the factors of each document: windows found in earlier ones or earlier in itself."""
     for batch in batches:
         rows = []
-        for content, packed, earlier in zip(batch["content"], batch["packed"], batch["earlier"]):
+        for content, packed, repeated, earlier in zip(batch["content"], batch["packed"], batch["repeated"], batch["earlier"]):
             words = _unpacked(packed)
-            keys, more = window_keys(word_hashes(words))
-            elsewhere = np.isin(np.arange(len(keys)), _NO_POSITIONS if earlier is None else earlier)
-            if len(keys):  # a window seen in an earlier document is so at every place it has here
-                group = pd.DataFrame({"a": keys, "b": more}).groupby(["a", "b"], sort=False).ngroup().to_numpy()
-                elsewhere = np.isin(group, group[elsewhere])
-            kept = kept_words(words, np.flatnonzero(elsewhere | seen_before(keys, more)))
+            kept = kept_words(words, repeated if earlier is None else np.concatenate([repeated, earlier]))
             rows.append((content, len(words) - len(kept), _sha(kept)))
         yield pd.DataFrame(rows, columns=["content", "n_removed", "kept_sha256"])
 
@@ -167,13 +168,14 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         .where((F.col("a") != F.col("b")) | F.col("again"))
         .select("blocks")
     )
+    twice = saved(twice, "repeats-twice")  # joined from a table, a very common block can be split over tasks
     marked = block.select("content", "blocks", "places").join(twice, "blocks").groupBy("content").agg(F.collect_set("places").alias("places"))
 
     # Each marked text is fetched once, from the first document that has it.
     texts = docs.select(order.alias("first"), F.pandas_udf(_packed, "binary")(text).alias("packed"))
     fetched = marked.join(firsts, "content").join(texts, "first").select("content", "first", "packed", "places")
     windows = fetched.mapInPandas(
-        _candidate_windows, "content binary, first long, packed binary, keys array<long>, more array<int>, at array<int>"
+        _candidate_windows, "content binary, first long, packed binary, keys array<long>, more array<int>, at array<int>, repeated array<int>"
     )
     windows = saved(windows, "repeats-windows")
 
@@ -182,7 +184,9 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     earliest = earliest.where(F.col("earliest") < F.col("latest")).select("keys", "more", "earliest")
     factors = window.join(earliest, ["keys", "more"]).where(F.col("earliest") < F.col("first"))
     factors = factors.groupBy("content").agg(F.collect_list("at").alias("earlier"))
-    cut = windows.select("content", "packed").join(factors, "content", "left").mapInPandas(
+    found = windows.select("content", "packed", "repeated").join(factors, "content", "left")
+    found = found.where(F.col("earlier").isNotNull() | (F.size("repeated") > 0))
+    cut = found.mapInPandas(
         _parse, "content binary, n_removed long, kept_sha256 string"
     )
 
