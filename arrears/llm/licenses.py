@@ -96,7 +96,8 @@ def license_matches(
         lambda p: p["shingle"].isin(vocabulary),
     )
     held = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), found.alias("found"))
-    rows = saved(held.select("row", "id", F.inline("found")), "license-shingles")
+    # The outer form keeps Spark from hashing every text once more to filter empty arrays.
+    rows = saved(held.select("row", "id", F.inline_outer("found")).where(F.col("shingle").isNotNull()), "license-shingles")
 
     window = F.floor(F.col("at") / step)
     windowed = rows.select("row", "id", "at", "shingle", F.explode(F.array(window, window - 1)).alias("window"))

@@ -181,7 +181,8 @@ def pack_sequences(
     Repeated rows and NULL ids are packed like any other.
     """
     cut = docs.select(F.col(id_col), tokenised_pieces(F.col(text_col), ranks_file, length).alias("cut"))
-    rows = cut.select(id_col, F.inline("cut")).withColumn("row", F.monotonically_increasing_id())
+    # No array is empty; the outer form keeps Spark from tokenising once more to filter empty ones.
+    rows = cut.select(id_col, F.inline_outer("cut")).withColumn("row", F.monotonically_increasing_id())
     pieces = saved(rows, "packing-pieces")
     whole = pieces.where(F.col("length") == length).select("*", F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
