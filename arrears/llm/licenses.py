@@ -53,11 +53,11 @@ def shingles(tokens: Column) -> Column:
 
     def hashed(ws: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(ws) - SHINGLE, F.lit(0)))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(ws, i + j) for j in range(SHINGLE)]))
+        runs = F.transform(starts, lambda i: F.xxhash64(*[F.get(ws, i + j) for j in range(SHINGLE)]))
+        return F.when(F.size(ws) > 0, runs).otherwise(F.array().cast("array<bigint>"))
 
     # Wrapped in an array so that the words are split once, not once for each shingle.
-    runs = F.flatten(F.transform(F.array(tokens), hashed))
-    return F.when(F.size(tokens) > 0, runs).otherwise(F.array().cast("array<bigint>"))
+    return F.flatten(F.transform(F.array(tokens), hashed))
 
 
 def _bands(shingle: Column) -> list[Column]:
