@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 PER_LANGUAGE = 500
 MAX_BYTES = 20_000
-MAX_ROWS = 20_000
+MAX_ROWS, MAX_LANGUAGES = 20_000, 1_000
 BUCKETS, DIMENSIONS = 1 << 13, 16
 EPOCHS, BATCH, RATE = 12, 32, 2.0
 MISSED = 0.005
@@ -66,9 +66,12 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
-    """Train on labelled texts, of which every fifth is held back for calibration."""
+    """Train on labelled texts, of which every fifth is held back for calibration.
+
+    Without any, the model knows no language and answers ``UNKNOWN``.
+    """
     if not texts:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel((UNKNOWN,), np.zeros((BUCKETS + 1, 1)), 1.0, 1.0)
     languages = tuple(sorted(set(labels)))
     x = np.stack([subwords(t) for t in texts]).astype(np.float32)
     y = np.array([languages.index(label) for label in labels])
@@ -105,9 +108,12 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
 def train(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> LanguageModel:
     """Fit on a hashed draw of rows whose label and text are not NULL, even over languages."""
     usable = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull() & (F.octet_length(text_col) <= MAX_BYTES))
-    sizes = usable.groupBy(F.col(label_col).alias("_label")).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = usable.groupBy(label_col).count().limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    share = F.create_map(*[F.lit(v) for name, n in sizes for v in (name, PER_LANGUAGE / n)]) if sizes else F.create_map()
     place = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) / 1_000_000
-    drawn = usable.join(sizes, F.col(label_col) == F.col("_label")).where(place < PER_LANGUAGE / F.col("_n")).limit(MAX_ROWS)
+    drawn = usable.where(place < F.element_at(share, F.col(label_col))).limit(MAX_ROWS) if sizes else usable.limit(0)
     rows = drawn.select(text_col, label_col).collect()
     return fit([r[0] for r in rows], [r[1] for r in rows])
 
