@@ -3,8 +3,9 @@ ledger tables as Parquet (payment_schedule, receipt_allocations,
 customer_receipts) and returns its result as a DataFrame.
 
 Report jobs use the report date in the session setting ``arrears.as_of``
-(yyyy-mm-dd), or today. Jobs that write tables put them in a new folder
-under ``arrears.output.dir``, or under the session's checkpoint folder.
+(yyyy-mm-dd), or today. Jobs that write tables keep them in
+``arrears.operators.runtime.job_folder(spark, <job name>, folder)``, the same
+folder on every run, so a rerun replaces them and a stream continues.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.operators.dedup import distinct_allocations
-from arrears.operators.runtime import new_output_folder
-from arrears.plans import checks, ledger_views, links, models, statements, summaries
+from arrears.operators.runtime import job_folder
+from arrears.plans import accounts, checks, ledger_views, links, models, statements, summaries
 from arrears.plans import report as reports
 from arrears.sinks import ledger_tables, report_files
-from arrears.sinks.versioned import read_current
+from arrears.sinks.versioned import publish, read_current
 from arrears.sources import (
     load_customer_receipts as _load_receipts,
     load_payment_schedule as _load_schedule,
@@ -27,6 +28,9 @@ from arrears.streaming import feeds
 from arrears.schemas import ALLOCATIONS_TABLE, RECEIPTS_TABLE
 
 
+DEFAULT_AGEING_DATE = "2024-12-31"
+
+
 def _as_of(spark: SparkSession):
     return spark.conf.get("arrears.as_of", None)
 
@@ -51,7 +55,7 @@ def load_customer_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_ledger_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot the three ledgers into clean, atomically replaced tables; returns their row counts."""
-    return ledger_tables.publish_ledger(*read_ledger(spark, folder), new_output_folder(spark, "ledger"))
+    return ledger_tables.publish_ledger(*read_ledger(spark, folder), job_folder(spark, "publish_ledger_tables", folder))
 
 
 def deduplicate_allocations(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,9 +68,9 @@ def deduplicate_allocations(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_orphan_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """Allocations the report drops or cannot date, with the reason, written to their own table."""
-    out = new_output_folder(spark, "quarantine")
-    checks.orphan_allocations(*read_ledger(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out)
+    out = job_folder(spark, "quarantine_orphan_allocations", folder)
+    publish(checks.orphan_allocations(*read_ledger(spark, folder)), out)
+    return read_current(spark, out)
 
 
 def ledger_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,9 +155,7 @@ def stage_running_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def advance_fan_out_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and interest each unapplied advance adds to the whole-ledger report."""
-    schedule, allocations, receipts = read_ledger(spark, folder)
-    report = reports.interest_report(schedule, allocations, receipts, as_of=_as_of(spark))
-    return ledger_views.advance_fan_out(report, allocations)
+    return ledger_views.advance_fan_out(*read_ledger(spark, folder))
 
 
 def shared_stage_name_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,6 +215,18 @@ def booking_statements_html(spark: SparkSession, folder: str) -> DataFrame:
     return statements.booking_statements_html(_booking_report(spark, folder))
 
 
+def booking_statement_html_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booking's HTML statement in printed pages, so that no value grows with the booking."""
+    return statements.booking_statement_html_pages(_booking_report(spark, folder))
+
+
+def export_interest_report_by_booking(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the per-booking report as ordered CSV part files; returns them read back."""
+    out = job_folder(spark, "export_interest_report_by_booking", folder)
+    report_files.export_rows(interest_report_by_booking(spark, folder), out)
+    return report_files.read_rows(spark, out, report_files.BOOKING_EXPORT)
+
+
 def booking_statement_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Page and line of every row in each booking's printed statement."""
     return statements.booking_statement_pages(_booking_report(spark, folder))
@@ -225,15 +239,15 @@ def report_column_widths(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_interest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the report in the twelve-column decimal(10,2) model; fails, leaving nothing, on overflow."""
-    report = reports.interest_report(*read_ledger(spark, folder), as_of=_as_of(spark), keep_receipt=True)
-    out = new_output_folder(spark, "stored-report")
+    report = reports.interest_report(*read_ledger(spark, folder), as_of=_as_of(spark), keep_receipt=True, ordered=False)
+    out = job_folder(spark, "store_interest_report", folder)
     report_files.store_report(report, out)
-    return spark.read.parquet(out)
+    return read_current(spark, out)
 
 
 def export_interest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Export the ordered report as one CSV file with a header; returns the file read back."""
-    out = new_output_folder(spark, "export")
+    out = job_folder(spark, "export_interest_report", folder)
     report_files.export_report(interest_report(spark, folder), out, fmt="csv")
     return report_files.read_export(spark, out, fmt="csv")
 
@@ -310,12 +324,28 @@ def receipt_status_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.receipt_status_exposure(report, receipts)
 
 
+def receivables_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per booking, the money still open on its stages by how long it has been due."""
+    as_of = _as_of(spark) or DEFAULT_AGEING_DATE
+    return accounts.receivables_ageing(_load_schedule(spark, folder), _load_allocations(spark, folder), as_of)
+
+
+def booking_account_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booking's billed stages and receipts in date order with the balance owed after each."""
+    return accounts.booking_account_statement(_load_schedule(spark, folder), _load_receipts(spark, folder))
+
+
+def report_as_of_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per booking and month end, the late-payment interest on payments received up to then."""
+    return accounts.report_as_of_history(_booking_report(spark, folder))
+
+
 # Streaming
 
 
 def streaming_allocation_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver each allocation once from a file stream into an append-only table."""
-    out = new_output_folder(spark, "stream-dedup")
+    out = job_folder(spark, "streaming_allocation_dedup", folder)
     path = f"{folder.rstrip('/')}/{ALLOCATIONS_TABLE}.parquet"
     feeds.dedup_allocations_stream(feeds.allocation_stream(spark, path), f"{out}/table", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table")
@@ -323,7 +353,7 @@ def streaming_allocation_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_daily_collections(spark: SparkSession, folder: str) -> DataFrame:
     """Daily receipt counts and amounts kept current from a file stream, late rows included."""
-    out = new_output_folder(spark, "stream-daily")
+    out = job_folder(spark, "streaming_daily_collections", folder)
     path = f"{folder.rstrip('/')}/{RECEIPTS_TABLE}.parquet"
     feeds.daily_collections_stream(feeds.receipt_stream(spark, path), f"{out}/table", f"{out}/checkpoint")
     return read_current(spark, f"{out}/table")
@@ -331,7 +361,7 @@ def streaming_daily_collections(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_late_payment_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert once per allocation paid 30 or more days late, as allocations stream in."""
-    out = new_output_folder(spark, "stream-alerts")
+    out = job_folder(spark, "streaming_late_payment_alerts", folder)
     path = f"{folder.rstrip('/')}/{ALLOCATIONS_TABLE}.parquet"
     feeds.late_payment_alerts_stream(
         feeds.allocation_stream(spark, path),
@@ -340,12 +370,12 @@ def streaming_late_payment_alerts(spark: SparkSession, folder: str) -> DataFrame
         f"{out}/table",
         f"{out}/checkpoint",
     )
-    return spark.read.parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table").drop("batch")
 
 
 def streaming_interest_by_booking(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the per-booking report current while allocations stream in; returns the final report."""
-    out = new_output_folder(spark, "stream-report")
+    out = job_folder(spark, "streaming_interest_by_booking", folder)
     path = f"{folder.rstrip('/')}/{ALLOCATIONS_TABLE}.parquet"
     feeds.booking_report_stream(
         feeds.allocation_stream(spark, path),
@@ -353,9 +383,8 @@ def streaming_interest_by_booking(spark: SparkSession, folder: str) -> DataFrame
         _load_receipts(spark, folder),
         f"{out}/state",
         f"{out}/checkpoint",
-        as_of=_as_of(spark),
     )
-    report = feeds.stored_booking_report(spark, f"{out}/state").drop("receipt_id")
+    report = ledger_tables.stored_booking_report(spark, f"{out}/state", _as_of(spark)).drop("receipt_id")
     return report.orderBy(*reports.report_order(by_booking=True))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where ``job`` keeps what it writes for the tables in ``source``: the same folder on every run."""
+    return f"{output_root(spark)}/{job}-{sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def new_output_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for one run of a job."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"

@@ -125,8 +125,9 @@ def interest_report(
     gst: Decimal | str = DEFAULT_GST,
     collation: str | None = None,
     keep_receipt: bool = False,
+    ordered: bool = True,
 ) -> DataFrame:
-    """Whole-ledger report, ordered; every unapplied advance counts against every stage.
+    """Whole-ledger report, ordered unless told otherwise; every unapplied advance counts against every stage.
 
     ``collation`` (for example ``UNICODE_CI_AI``) makes stage names and the
     allocation kind compare under that collation; rows still show their own
@@ -135,7 +136,7 @@ def interest_report(
     ledger = balanced_ledger(schedule, allocations, receipts, collation=collation)
     extra = ["schedule_id", "allocation_id"] + (["receipt_id"] if keep_receipt else [])
     report = report_from_ledger(ledger, as_of=as_of, rate=rate, gst=gst, extra=extra)
-    return report.orderBy(*report_order(collation=collation))
+    return report.orderBy(*report_order(collation=collation)) if ordered else report
 
 
 def interest_report_by_booking(

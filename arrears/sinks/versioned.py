@@ -40,9 +40,19 @@ def publish(df: DataFrame, table_dir: str, tag: str = "") -> str:
     """Write ``df`` as a new version of the table at ``table_dir`` and make it current."""
     spark = df.sparkSession
     version = f"v-{tag}{'-' if tag else ''}{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
+    try:
+        df.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
+    except Exception:
+        remove_own(spark, f"{table_dir}/{version}")
+        raise
+    point_to(spark, table_dir, version)
+    return version
+
+
+def point_to(spark: SparkSession, table_dir: str, text: str) -> None:
+    """Make ``text`` what the table's pointer says, in one step."""
     staged = f"{table_dir}/{POINTER}.{uuid.uuid4().hex}"
-    _write_text(spark, staged, version)
+    _write_text(spark, staged, text)
     fs, src, jvm = _fs(spark, staged)
     dst = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
     # rename over an existing file is not atomic everywhere; FileContext.rename with OVERWRITE is.
@@ -50,7 +60,6 @@ def publish(df: DataFrame, table_dir: str, tag: str = "") -> str:
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     fc.rename(src, dst, options)
-    return version
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ in the first and last ranges.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrears.schemas import ALLOCATIONS, ALLOCATIONS_TABLE, RECEIPTS_TABLE, SCHEDULE_TABLE
 from arrears.sources.tables import scan_allocations, scan_receipts, scan_schedule
@@ -27,11 +28,14 @@ def read_allocations_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("nullValue", "NULL")
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("quote", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return scan_allocations(raw)
+    # Needs every column, so that counts and narrow selections parse whole lines too.
+    whole = raw.where(F.length(F.concat_ws(",", *raw.columns)) >= 0)
+    return scan_allocations(whole)
 
 
 def read_ledger_jdbc(

@@ -44,8 +44,11 @@ def _typed(df: DataFrame, src: str, field: T.StructField, table: str) -> Column:
         value = raw
     else:
         cast = raw.try_cast(field.dataType)
+        lost = cast.isNull()
+        if not isinstance(source_type, T.StringType) and not isinstance(field.dataType, T.StringType):
+            lost = lost | (cast.try_cast(source_type) != raw)  # a fraction or a time of day, for example
         value = F.when(
-            raw.isNotNull() & cast.isNull(),
+            raw.isNotNull() & lost,
             F.raise_error(
                 F.concat(
                     F.lit(f"{table}.{field.name}: cannot read as {field.dataType.simpleString()}: "),

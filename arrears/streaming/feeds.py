@@ -3,26 +3,29 @@
 Every job keeps its progress in a checkpoint folder, so a restart after a
 stop neither loses nor repeats rows. Deduplication by allocation id keeps
 every id seen in the state store, because a repeated delivery may arrive at
-any time; for large feeds run these with the RocksDB state store provider.
+any time; the queries keep that state in RocksDB, on disk, not in memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from arrears.functions.interest import interest_amounts
 from arrears.operators.dedup import DEDUPLICATE_ALLOCATIONS_SQL, distinct_allocations
 from arrears.plans.report import INTEREST_REPORT_BY_BOOKING_SQL, interest_sql
 from arrears.schemas import ALLOCATIONS
-from arrears.sinks.ledger_tables import ALLOCATION_TABLE, REPORT_TABLE, refresh_booking_report, store_booking_report
-from arrears.sinks.versioned import current_version, publish, read_current
+from arrears.sinks.ledger_tables import StoredReport, refresh_booking_report, store_booking_report
+from arrears.sinks.versioned import publish
 from arrears.sources.tables import scan_allocations, scan_receipts
 
 # Days after the due date from which a payment raises an alert.
 ALERT_DAYS = 30
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files under the folder ``path`` (or of one file), with
@@ -47,7 +50,14 @@ def receipt_stream(spark: SparkSession, path: str, **kw) -> DataFrame:
     return scan_receipts(file_stream(spark, path, **kw))
 
 
-def _run(query: StreamingQuery, available_now: bool) -> StreamingQuery:
+def _run(writer: DataStreamWriter, spark: SparkSession, available_now: bool) -> StreamingQuery:
+    """Start a query with its state in RocksDB; with ``available_now``, wait until it has read what there is."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
     if available_now:
         query.awaitTermination()
     return query
@@ -64,8 +74,7 @@ def dedup_allocations_stream(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    q = q.trigger(availableNow=True) if available_now else q
-    return _run(q.start(), available_now)
+    return _run(q, allocations.sparkSession, available_now)
 
 
 def daily_collections_stream(
@@ -89,8 +98,7 @@ def daily_collections_stream(
         publish(batch, table_dir, tag=f"{batch_id:012d}")
 
     q = daily.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    q = q.trigger(availableNow=True) if available_now else q
-    return _run(q.start(), available_now)
+    return _run(q, receipts.sparkSession, available_now)
 
 
 def late_payment_alerts(
@@ -126,16 +134,18 @@ def late_payment_alerts_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Emit each late allocation once, as the allocations stream in."""
-    alerts = late_payment_alerts(allocations.dropDuplicates(["id"]), schedule, receipts)
-    q = (
-        alerts.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    q = q.trigger(availableNow=True) if available_now else q
-    return _run(q.start(), available_now)
+    """Emit each late allocation once, as the allocations stream in.
+
+    Stages and receipts are looked up batch by batch, where Spark splits the
+    rows of a very busy stage over tasks. Each batch has its own folder
+    (``batch=<number>``), which a replay after a stop writes again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        late_payment_alerts(batch, schedule, receipts).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    q = allocations.dropDuplicates(["id"]).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _run(q, schedule.sparkSession, available_now)
 
 
 def booking_report_stream(
@@ -154,7 +164,7 @@ def booking_report_stream(
     gives the same tables, so a restart neither loses nor double counts rows.
     """
     spark = schedule.sparkSession
-    if current_version(spark, f"{root}/{ALLOCATION_TABLE}") is None:
+    if StoredReport.current(spark, root) is None:
         empty = spark.createDataFrame([], ALLOCATIONS)
         store_booking_report(schedule, empty, receipts.limit(0), root, **report_kw)
 
@@ -167,12 +177,7 @@ def booking_report_stream(
             batch.unpersist()
 
     q = allocations.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    q = q.trigger(availableNow=True) if available_now else q
-    return _run(q.start(), available_now)
-
-
-def stored_booking_report(spark: SparkSession, root: str) -> DataFrame:
-    return read_current(spark, f"{root}/{REPORT_TABLE}")
+    return _run(q, spark, available_now)
 
 
 # Reference SQL (DuckDB) for the final state of the streaming jobs: the

@@ -39,7 +39,7 @@ def test_store_writes_decimal_model(spark, tmp_path):
     report = interest_report(*golden(spark), as_of=AS_OF, keep_receipt=True)
     out = str(tmp_path / "stored")
     report_files.store_report(report, out)
-    back = spark.read.parquet(out)
+    back = read_current(spark, out)
     assert dict(back.dtypes)["initial_amount"] == "decimal(10,2)"
     assert back.count() == 10 and back.columns[6] == "receipt_id"
 
@@ -50,7 +50,8 @@ def test_store_overflow_fails_and_leaves_nothing(spark, tmp_path):
     out = str(tmp_path / "stored")
     with pytest.raises(Exception, match="initial_amount"):
         report_files.store_report(report, out)
-    assert os.listdir(tmp_path) == []
+    assert current_version(spark, out) is None
+    assert not os.path.exists(out) or os.listdir(out) == []
 
 
 def test_publish_is_atomic_and_rerun_gives_same_tables(spark, tmp_path):
@@ -78,7 +79,7 @@ def test_incremental_refresh_equals_full_report(spark, tmp_path):
     ids = sorted({x[0] for x in a})
     cut = ids[len(ids) // 2]
     root = str(tmp_path / "state")
-    ledger_tables.store_booking_report(sch, al.where(f"id <= {cut}"), rc, root, as_of=AS_OF)
+    ledger_tables.store_booking_report(sch, al.where(f"id <= {cut}"), rc, root)
     batch = al.where(f"id > {cut}")
     refreshed = ledger_tables.refresh_booking_report(root, batch, sch, rc, as_of=AS_OF)
     cols = ["booking_id", "schedule_id", "allocation_id"] + REPORT_COLUMNS
@@ -99,3 +100,71 @@ def test_failed_publish_keeps_the_previous_version(spark, tmp_path):
         publish(failing, root)
     assert current_version(spark, root) == before
     assert read_current(spark, root).count() == 3
+
+
+# Made-up texts that are awkward in CSV.
+AWKWARD = ["", None, "\\E", "\\", "\\N", "a\nb", "a\r\nb", "\r", ' "x", y ', '"', "é – ²", " ", ",", "#1", "NULL", "\t", "a\\"]
+
+
+def test_awkward_text_survives_an_export_in_parts(spark, tmp_path):
+    schema = "name string, n bigint, day date"
+    rows = [(t, i if i % 3 else None, dt.date(2024, 1, 1) if i % 2 else None) for i, t in enumerate(AWKWARD * 3)]
+    for files in (1, 4):
+        df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], f"i int, {schema}")
+        ordered = df.repartitionByRange(files, "i").sortWithinPartitions("i").drop("i")
+        out = str(tmp_path / "export")
+        report_files.export_rows(ordered, out)
+        back = report_files.read_rows(spark, out, schema).orderBy("row_number").collect()
+        assert [tuple(r) for r in back] == [(i + 1, *r) for i, r in enumerate(rows)]
+
+
+def moved_ledger(spark):
+    """Two bookings with one stage each; allocation 10 pays booking 7's stage and later booking 8's."""
+    day = dt.date(2024, 1, 1)
+    s = [(1, "On Booking", day, 1000, 7), (2, "On Booking", day, 1000, 8), (3, "On Booking", day, 500, 9)]
+    r = [(5, dt.date(2024, 3, 1), "Loan", 7)]
+    before = ledger(spark, s, [(10, "Invoice", 400, 1, 5), (11, "Invoice", 5, 3, 5)], r)
+    return before, ledger(spark, s, [(10, "Invoice", 400, 2, 5)], r)[1]
+
+
+class StopAtFirst(set):
+    """Stands in for the list of written folders; fails when the first table has been written."""
+
+    def add(self, folder):
+        raise ZeroDivisionError
+
+
+@pytest.mark.parametrize("stop", [None, ("_written", StopAtFirst()), ("point_to", lambda *_: 1 / 0)], ids=["whole", "between tables", "before the switch"])
+def test_a_stopped_refresh_never_counts_a_moved_payment_twice(spark, tmp_path, monkeypatch, stop):
+    (s, a, r), batch = moved_ledger(spark)
+    root = str(tmp_path / "state")
+    ledger_tables.store_booking_report(s, a, r, root)
+
+    def paid():
+        rows = ledger_tables.stored_booking_report(spark, root, AS_OF).where("allocation_id = 10").collect()
+        return [(x.booking_id, x.received_amount) for x in rows]
+
+    if stop:
+        with monkeypatch.context() as stopped:
+            stopped.setattr(ledger_tables, *stop)
+            with pytest.raises(ZeroDivisionError):
+                ledger_tables.refresh_booking_report(root, batch, s, r)
+        assert paid() == [(7, 400)]
+    for _ in range(2):
+        ledger_tables.refresh_booking_report(root, batch, s, r)
+        assert paid() == [(8, 400)]
+
+
+def test_refresh_keeps_untouched_files_and_stored_rows_do_not_age(spark, tmp_path):
+    (s, a, r), batch = moved_ledger(spark)
+    root = str(tmp_path / "state")
+    ledger_tables.store_booking_report(s, a, r, root)
+    before = ledger_tables.StoredReport.current(spark, root)
+    fresh = ledger_tables.refresh_booking_report(root, batch, s, r, as_of="2024-12-31")
+    after = ledger_tables.StoredReport.current(spark, root)
+    changed = [b for b in before.folders["allocations"] if before.folders["allocations"][b] != after.folders["allocations"][b]]
+    assert 1 <= len(changed) <= 2
+    unpaid = fresh.where("allocation_id IS NULL").collect()
+    assert [(x.booking_id, str(x.received_date)) for x in unpaid] == [(7, "2024-12-31")]
+    later = ledger_tables.stored_booking_report(spark, root, "2025-01-01").where("allocation_id IS NULL").collect()
+    assert [str(x.received_date) for x in later] == ["2025-01-01"]

@@ -77,3 +77,29 @@ def test_csv_malformed_line_fails(spark, tmp_path, bad):
     path = _dump(tmp_path, ["id,against,amount,object_id,content_type_id,receipt_id", "3,Invoice,1,20,93,7", bad])
     with pytest.raises(Exception):
         read_allocations_csv(spark, path).collect()
+
+
+@pytest.mark.parametrize("value", ["12.5D", "12.75BD", "TIMESTAMP '2024-01-01 10:00:00'"])
+def test_a_value_that_would_lose_a_part_fails(spark, value):
+    column = "due_date" if "TIME" in value else "total_amount"
+    with pytest.raises(Exception, match="cannot read as"):
+        scan_schedule(spark.sql(f"SELECT 1L AS id, {value} AS {column}")).collect()
+
+
+def test_a_whole_number_in_another_type_loads(spark):
+    assert scan_schedule(spark.sql("SELECT 1 AS id, 12.0D AS total_amount, '7' AS amount")).first()["total_amount"] == 12
+
+
+@pytest.mark.parametrize("line", ["1,Invoice,x,2,93,3", "1,Invoice,5,2,93"])
+def test_a_malformed_dump_fails_whatever_is_read(spark, tmp_path, line):
+    path = tmp_path / "dump.csv"
+    path.write_text("id,against,amount,object_id,content_type_id,receipt_id\r\n" + line + "\r\n")
+    for read in (lambda d: d.count(), lambda d: d.select("id").collect()):
+        with pytest.raises(Exception):
+            read(read_allocations_csv(spark, str(path)))
+
+
+def test_a_dump_value_may_start_with_a_quote(spark, tmp_path):
+    path = tmp_path / "dump.csv"
+    path.write_text('id,against,amount,object_id,content_type_id,receipt_id\r\n1,"Inv,5,2,93,3\r\n')
+    assert read_allocations_csv(spark, str(path)).first()["against"] == '"Inv'

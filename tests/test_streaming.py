@@ -1,6 +1,7 @@
 import os
 
 from arrears.plans.report import REPORT_COLUMNS, interest_report_by_booking
+from arrears.sinks.ledger_tables import stored_booking_report
 from arrears.streaming import feeds
 from tests.ledgers import AS_OF, ledger
 from tests.random_ledgers import random_ledger
@@ -43,11 +44,11 @@ def test_booking_report_stream_equals_batch_report(spark, tmp_path):
     _write_in_batches(spark, a, ALLOC_DDL, src, 3)
     root, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     stream = feeds.allocation_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
-    feeds.booking_report_stream(stream, sch, rc, root, ckpt, as_of=AS_OF)
+    feeds.booking_report_stream(stream, sch, rc, root, ckpt)
     # restarting from the checkpoint with nothing new changes nothing
-    feeds.booking_report_stream(feeds.allocation_stream(spark, os.path.join(src, "*")), sch, rc, root, ckpt, as_of=AS_OF)
+    feeds.booking_report_stream(feeds.allocation_stream(spark, os.path.join(src, "*")), sch, rc, root, ckpt)
     cols = ["booking_id", "schedule_id", "allocation_id"] + REPORT_COLUMNS
-    got = feeds.stored_booking_report(spark, root)
+    got = stored_booking_report(spark, root, AS_OF)
     assert _rows(got, cols) == _rows(interest_report_by_booking(sch, al, rc, as_of=AS_OF), cols)
 
 
