@@ -335,6 +335,11 @@ def booking_account_statement(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.booking_account_statement(_load_schedule(spark, folder), _load_receipts(spark, folder))
 
 
+def allocate_unapplied_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """How money received but not applied would pay each booking's open stages, oldest first."""
+    return accounts.allocate_unapplied_receipts(*read_ledger(spark, folder))
+
+
 def report_as_of_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per booking and month end, the late-payment interest on payments received up to then."""
     return accounts.report_as_of_history(_booking_report(spark, folder))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arrears.operators.dedup import distinct_allocations
 from arrears.operators.running import running_balance
+from arrears.plans.report import INTEREST_REPORT_BY_BOOKING_SQL_BODY
 
 AGES = ["not_due", "days_1_30", "days_31_60", "days_61_90", "days_over_90", "undated"]
 VOID = ["bounced", "cancelled"]
@@ -96,3 +97,112 @@ def report_as_of_history(report: DataFrame) -> DataFrame:
     return calendar.join(monthly, same, "left").select(
         F.col("_end").alias("month_end"), F.col("_booking").alias("booking_id"), *[totals[c].alias(c) for c in order]
     )
+
+
+def _spans(rows: DataFrame, name: str, money: str) -> DataFrame:
+    """Where each row's money lies when a booking's rows are laid end to end by date and id."""
+    laid = running_balance(
+        rows.withColumn("_opening", F.lit(0).cast("long")), [F.col("booking_id")], ["day", "id"], opening="_opening", amount=money
+    )
+    start = -F.col("balance")
+    return laid.select("booking_id", F.col("id").alias(name), start.alias("start"), (start + F.col(money)).alias("end"))
+
+
+def allocate_unapplied_receipts(schedule: DataFrame, allocations: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Payments that would settle each booking's open stages, oldest first, from money not yet applied.
+
+    Receipts and open stages of a booking are each laid end to end; a payment
+    is where one of each overlap. To find overlaps without pairing all rows of
+    a booking, its line is cut into about as many cells as it has open stages,
+    and only rows in the same cell meet.
+    """
+    known = schedule.where(F.col("booking_id").isNotNull())
+    applied = distinct_allocations(allocations).join(schedule.select(F.col("id").alias("object_id")), "object_id", "left_semi")
+    used = applied.groupBy(F.col("receipt_id").alias("id")).agg(F.sum(_zero(F.col("amount"))).alias("used"))
+    free = (
+        receipts.where(F.col("booking_id").isNotNull() & ~is_void(F.col("status")))
+        .join(used, "id", "left")
+        .select("booking_id", "id", F.col("received_date").alias("day"), (F.col("amount") - F.coalesce("used", F.lit(0))).alias("free"))
+        .where(F.col("free") > 0)
+    )
+    owed = open_amounts(known, allocations).select("booking_id", "id", F.col("due_date").alias("day"), "open")
+    money, stages = _spans(free, "receipt_id", "free"), _spans(owed, "schedule_id", "open")
+
+    width = F.greatest(F.ceil(F.max("end") / F.count(F.lit(1))), F.lit(1)).alias("width")
+    lines = stages.groupBy("booking_id").agg(F.max("end").alias("owed"), width)
+
+    def in_cells(spans: DataFrame) -> DataFrame:
+        met = spans.join(lines, "booking_id").where(F.col("start") < F.col("owed")).withColumn("end", F.least("end", "owed"))
+        cells = F.sequence(F.floor(F.col("start") / F.col("width")), F.floor((F.col("end") - 1) / F.col("width")))
+        return met.withColumn("cell", F.explode(cells)).drop("owed")
+
+    left = in_cells(money)
+    right = in_cells(stages).select("booking_id", "cell", "schedule_id", F.col("start").alias("from"), F.col("end").alias("to"))
+    start, end = F.greatest("start", "from"), F.least("end", "to")
+    paid = left.join(right, ["booking_id", "cell"]).where((end > start) & (F.floor(start / F.col("width")) == F.col("cell")))
+    return paid.select("booking_id", "receipt_id", "schedule_id", (end - start).cast("long").alias("amount"))
+
+
+# Reference SQL (DuckDB) over the raw source tables.
+_ALLOCATIONS_SQL = "(SELECT DISTINCT id, object_id, receipt_id, coalesce(amount, 0) AS amount FROM receipt_allocations)"
+
+_OPEN_SQL = f"""
+SELECT s.*, s.total_amount - coalesce(p.paid, 0) AS open FROM payment_schedule s
+LEFT JOIN (SELECT object_id, sum(amount) AS paid FROM {_ALLOCATIONS_SQL} GROUP BY object_id) p ON p.object_id = s.id
+WHERE s.total_amount - coalesce(p.paid, 0) > 0
+"""
+
+RECEIVABLES_AGEING_SQL = f"""
+WITH o AS (SELECT booking_id, open, DATE '2024-12-31' - due_date AS days FROM ({_OPEN_SQL}) t)
+SELECT booking_id,
+  CAST(coalesce(sum(open) FILTER (days <= 0), 0) AS BIGINT) AS not_due,
+  CAST(coalesce(sum(open) FILTER (days BETWEEN 1 AND 30), 0) AS BIGINT) AS days_1_30,
+  CAST(coalesce(sum(open) FILTER (days BETWEEN 31 AND 60), 0) AS BIGINT) AS days_31_60,
+  CAST(coalesce(sum(open) FILTER (days BETWEEN 61 AND 90), 0) AS BIGINT) AS days_61_90,
+  CAST(coalesce(sum(open) FILTER (days > 90), 0) AS BIGINT) AS days_over_90,
+  CAST(coalesce(sum(open) FILTER (days IS NULL), 0) AS BIGINT) AS undated,
+  CAST(sum(open) AS BIGINT) AS total_open
+FROM o GROUP BY booking_id
+"""
+
+BOOKING_ACCOUNT_STATEMENT_SQL = """
+WITH e AS (
+  SELECT booking_id, due_date AS entry_date, 'stage' AS entry, 0 AS kind, id AS entry_id, coalesce(total_amount, 0) AS debit, 0 AS credit
+  FROM payment_schedule
+  UNION ALL
+  SELECT booking_id, recieved_date, 'receipt', 1, id, 0, coalesce(amount, 0) FROM customer_receipts
+  WHERE coalesce(lower(trim(status)), '') NOT IN ('bounced', 'cancelled'))
+SELECT booking_id, CAST(row_number() OVER w AS BIGINT) AS position, entry_date, entry, entry_id, CAST(debit AS BIGINT) AS debit,
+  CAST(credit AS BIGINT) AS credit, CAST(sum(debit - credit) OVER w AS BIGINT) AS balance
+FROM e WINDOW w AS (PARTITION BY booking_id ORDER BY entry_date NULLS FIRST, kind, entry_id ROWS UNBOUNDED PRECEDING)
+"""
+
+REPORT_AS_OF_HISTORY_SQL = f"""
+WITH r AS (SELECT *, last_day(received_date) AS m FROM ({INTEREST_REPORT_BY_BOOKING_SQL_BODY}) t WHERE date_difference IS NOT NULL),
+b AS (SELECT booking_id, min(m) AS first FROM r GROUP BY booking_id),
+c AS (SELECT DISTINCT last_day(CAST(d AS DATE)) AS month_end
+      FROM (SELECT unnest(generate_series(date_trunc('month', min(m)), max(m), INTERVAL 1 MONTH)) AS d FROM r) t)
+SELECT c.month_end, b.booking_id, CAST(count(*) AS BIGINT) AS payments,
+  CAST(count(*) FILTER (r.date_difference > 0) AS BIGINT) AS late_payments, CAST(max(r.date_difference) AS BIGINT) AS max_days_late,
+  CAST(coalesce(sum(r.interest_percentage), 0) AS BIGINT) AS interest,
+  CAST(coalesce(sum(r.calculated_interest_18_percent), 0) AS BIGINT) AS gst,
+  CAST(coalesce(sum(r.calculated_interest_gst), 0) AS BIGINT) AS total
+FROM b JOIN c ON c.month_end >= b.first
+JOIN r ON r.booking_id IS NOT DISTINCT FROM b.booking_id AND r.m <= c.month_end
+GROUP BY c.month_end, b.booking_id
+"""
+
+ALLOCATE_UNAPPLIED_RECEIPTS_SQL = f"""
+WITH u AS (SELECT receipt_id, sum(amount) AS used FROM {_ALLOCATIONS_SQL} a
+           WHERE object_id IN (SELECT id FROM payment_schedule) GROUP BY receipt_id),
+f AS (SELECT c.booking_id, c.id, c.recieved_date AS day, c.amount - coalesce(u.used, 0) AS money
+      FROM customer_receipts c LEFT JOIN u ON u.receipt_id = c.id
+      WHERE c.booking_id IS NOT NULL AND coalesce(lower(trim(c.status)), '') NOT IN ('bounced', 'cancelled')
+        AND c.amount - coalesce(u.used, 0) > 0),
+fr AS (SELECT *, sum(money) OVER (PARTITION BY booking_id ORDER BY day NULLS FIRST, id) AS upto FROM f),
+op AS (SELECT booking_id, id, open, sum(open) OVER (PARTITION BY booking_id ORDER BY due_date NULLS FIRST, id) AS upto
+       FROM ({_OPEN_SQL}) t WHERE booking_id IS NOT NULL)
+SELECT fr.booking_id, fr.id AS receipt_id, op.id AS schedule_id,
+  CAST(least(fr.upto, op.upto) - greatest(fr.upto - fr.money, op.upto - op.open) AS BIGINT) AS amount
+FROM fr JOIN op ON op.booking_id = fr.booking_id AND fr.upto - fr.money < op.upto AND op.upto - op.open < fr.upto
+"""
