@@ -201,13 +201,25 @@ def _booking_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interest_report_pdf(spark: SparkSession, folder: str) -> DataFrame:
-    """Every report row with its page, line and printed values, as the PDF lays it out."""
-    return statements.pdf_rows(interest_report(spark, folder))
+    """Every report row with its page, line and printed values, as the PDF lays it out.
+
+    The job's folder holds them as ``rows``, and as ``headers`` the label row of every page.
+    """
+    out = job_folder(spark, "interest_report_pdf", folder)
+    publish(statements.pdf_rows(interest_report(spark, folder)), f"{out}/rows")
+    rows = read_current(spark, f"{out}/rows")
+    publish(statements.pdf_page_headers(rows), f"{out}/headers")
+    return rows
 
 
 def interest_report_html(spark: SparkSession, folder: str) -> DataFrame:
-    """Every report row as one escaped HTML table row, numbered in report order."""
-    return statements.html_rows(interest_report(spark, folder))
+    """Every report row as one escaped HTML table row, numbered in report order.
+
+    The job's folder holds the whole titled page: these rows between its heading and its end.
+    """
+    out = job_folder(spark, "interest_report_html", folder)
+    publish(statements.html_page(statements.html_rows(interest_report(spark, folder))), out)
+    return statements.data_rows(read_current(spark, out))
 
 
 def booking_statements_html(spark: SparkSession, folder: str) -> DataFrame:

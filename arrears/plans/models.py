@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.plans.summaries import booking_report_with_plan
@@ -106,11 +107,45 @@ def receipt_type_accuracy(receipts: DataFrame, seed: int = 7) -> tuple[float, fl
     return float(acc), float(top)
 
 
-def stage_features(schedule: DataFrame, allocations: DataFrame, receipts: DataFrame, as_of=None) -> DataFrame:
-    """One row per stage: plan features, its booking's late share on other paid stages, and its label.
+def _known_before_due(stages: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Add how stages sharing ``key`` had been paid by the day before each stage fell due.
+
+    Payments are first added up by day, so the running totals of even the
+    busiest plan span a few thousand rows.
+    """
+    paid = stages.where(F.col("label").isNotNull() & ~F.col("_hidden"))
+    nothing = F.lit(0.0)
+    days = (
+        paid.select(key, F.col("_known").alias("_day"), F.col("label").alias("_late"), "_delay", F.lit(1.0).alias("_paid"))
+        .unionByName(stages.select(key, F.col("due_date").alias("_day"), nothing.alias("_late"), nothing.alias("_delay"), nothing.alias("_paid")))
+        .groupBy(F.col(key).alias("_key"), "_day")
+        .agg(*[F.sum(c).alias(c) for c in ["_late", "_delay", "_paid"]])
+    )
+    before = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.select("_key", "_day", *[F.coalesce(F.sum(c).over(before), nothing).alias(f"{c}_sum") for c in ["_late", "_delay", "_paid"]])
+    # A stage's own payment, if it came early, is taken out again.
+    own = (F.col("label").isNotNull() & ~F.col("_hidden") & (F.col("_known") < F.col("due_date"))).cast("double")
+    own = F.coalesce(own, nothing)
+    others = F.coalesce(F.col("_paid_sum"), nothing) - own
+    late = F.coalesce(F.col("_late_sum"), nothing) - own * F.coalesce("label", nothing)
+    delay = F.coalesce(F.col("_delay_sum"), nothing) - own * F.coalesce("_delay", nothing)
+    return stages.join(known, (F.col(key) == F.col("_key")) & (F.col("due_date") == F.col("_day")), "left").select(
+        *stages.columns,
+        F.when(others > 0, late / others).otherwise(F.lit(0.5)).alias(f"{prefix}_late_share"),
+        F.when(others > 0, delay / others).otherwise(nothing).alias(f"{prefix}_mean_log_delay"),
+        others.alias(f"{prefix}_paid_stages"),
+    )
+
+
+def stage_features(
+    schedule: DataFrame, allocations: DataFrame, receipts: DataFrame, as_of=None, hidden: Column | None = None
+) -> DataFrame:
+    """One row per stage: plan features, what was known of its booking and plan when it fell due, and its label.
 
     ``label`` is 1 when any payment reached the stage ``LATE_DAYS`` or more days
     after its due date, 0 otherwise, and NULL for stages with no dated payment.
+    Only payments received before a stage's due date feed its features, and none
+    of stages for which ``hidden``, a condition on ``schedule_id``, holds.
     """
     rows = booking_report_with_plan(schedule, allocations, receipts, as_of=as_of)
     per_stage = rows.where(F.col("allocation_id").isNotNull() & F.col("date_difference").isNotNull()).groupBy(
@@ -118,6 +153,7 @@ def stage_features(schedule: DataFrame, allocations: DataFrame, receipts: DataFr
     ).agg(
         F.max((F.col("date_difference") >= LATE_DAYS).cast("double")).alias("label"),
         F.log1p(F.max("date_difference").cast("double")).alias("_delay"),
+        F.max("received_date").alias("_known"),
     )
     stages = schedule.select(
         F.col("id").alias("schedule_id"),
@@ -129,31 +165,8 @@ def stage_features(schedule: DataFrame, allocations: DataFrame, receipts: DataFr
         F.log1p(F.greatest(F.coalesce(F.col("total_amount"), F.lit(0)), F.lit(0)).cast("double")).alias("log_amount"),
         F.coalesce(F.month("due_date"), F.lit(0)).cast("double").alias("due_month"),
         F.coalesce(F.year("due_date"), F.lit(0)).cast("double").alias("due_year"),
-    ).join(per_stage, "schedule_id", "left")
-    # Each stage sees the history of the other stages of its booking and plan
-    # (leave-one-out), so its own label never feeds its features.
-    own_late = F.coalesce(F.col("label"), F.lit(0.0))
-    own_delay = F.coalesce(F.col("_delay"), F.lit(0.0))
-    own_paid = F.col("label").isNotNull().cast("double")
-    out = stages
-    for key, prefix in [("booking_id", "booking"), ("plan", "plan")]:
-        history = stages.groupBy(key).agg(
-            F.sum(F.coalesce(F.col("label"), F.lit(0.0))).alias("_late"),
-            F.sum(F.coalesce(F.col("_delay"), F.lit(0.0))).alias("_delay_sum"),
-            F.count("label").alias("_paid"),
-        )
-        others = F.coalesce(F.col("_paid"), F.lit(0)) - own_paid
-        out = out.join(history, key, "left").select(
-            "*",
-            F.when(others > 0, (F.coalesce(F.col("_late"), F.lit(0.0)) - own_late) / others)
-            .otherwise(F.lit(0.5))
-            .alias(f"{prefix}_late_share"),
-            F.when(others > 0, (F.coalesce(F.col("_delay_sum"), F.lit(0.0)) - own_delay) / others)
-            .otherwise(F.lit(0.0))
-            .alias(f"{prefix}_mean_log_delay"),
-            others.alias(f"{prefix}_paid_stages"),
-        ).drop("_late", "_delay_sum", "_paid")
-    return out.drop("_delay")
+    ).join(per_stage, "schedule_id", "left").withColumn("_hidden", F.lit(False) if hidden is None else hidden)
+    return _known_before_due(_known_before_due(stages, "booking_id", "booking"), "plan", "plan").drop("_delay", "_known", "_hidden")
 
 
 def risk_pipeline() -> Pipeline:
@@ -196,10 +209,8 @@ def late_payment_risk(schedule: DataFrame, allocations: DataFrame, receipts: Dat
 
 
 def risk_auc(schedule: DataFrame, allocations: DataFrame, receipts: DataFrame, seed: int = 3) -> float:
-    """Held-out area under the ROC curve on a random 80/20 split of paid stages."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    paid = stage_features(schedule, allocations, receipts).where(F.col("label").isNotNull())
-    train, test = paid.randomSplit([0.8, 0.2], seed)
-    model = risk_pipeline().fit(train)
-    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
+    """Area under the ROC curve for a fifth of the stages, whose payments no feature and no fit has seen."""
+    held = F.pmod(F.xxhash64("schedule_id", F.lit(seed)), F.lit(5)) == 0
+    paid = stage_features(schedule, allocations, receipts, hidden=held).where(F.col("label").isNotNull())
+    model = risk_pipeline().fit(paid.where(~held))
+    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(paid.where(held)))
