@@ -42,9 +42,14 @@ STATEMENTS = (
 )
 
 
+_MARK = r"[^\p{L}\p{N}\s]"
+# White space with the marks around it, and marks at either end. No run of marks is scanned twice, however long.
+_GAP = rf"\s++{_MARK}*+|(?<!{_MARK}){_MARK}++(?:\s++{_MARK}*+|$)|^{_MARK}++"
+
+
 def words(text: Column) -> Column:
-    """Lower-case words without surrounding punctuation; empty for NULL."""
-    bare = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s]*(?:\s+[^\p{L}\p{N}\s]*|$)|^[^\p{L}\p{N}\s]+", " ")
+    """Lower-case words without surrounding punctuation; NULL for NULL."""
+    bare = F.regexp_replace(F.lower(text), _GAP, " ")
     return F.filter(F.split(F.trim(bare), " +"), lambda w: w != "")
 
 
