@@ -18,6 +18,7 @@ until one group holds what is left.
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from base64 import b64decode
 from bisect import bisect_left, insort
@@ -38,6 +39,7 @@ ISLANDS, EPOCHS, CROSSOVERS = 3, 3, 4
 END = 0  # id that closes each document
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")  # runs that could exhaust the splitting pattern's stack
 
 
 @cache
@@ -48,9 +50,22 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """A text's ids. Very long runs of white space are encoded apart, as the one piece the pattern makes of them."""
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        # The last character of a run belongs to the word after it.
+        last = run.end() == len(text) or text.startswith(_END_OF_TEXT, run.end())
+        end = run.end() if last else run.end() - 1
+        ids += encoding.encode(text[at : run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def pieces_of(text: str | None, encoding: tiktoken.Encoding, length: int = LENGTH) -> list[tuple[int, int, int, int]]:
     """(piece, start, length, ids_crc32) of a text's ids and the closing id; the first piece takes the remainder."""
-    ids = np.array([*encoding.encode(text or "", allowed_special="all"), END], "<u4")
+    ids = np.array([*token_ids(text or "", encoding), END], "<u4")
     first = len(ids) % length or length
     cuts = [0, *range(first, len(ids) + 1, length)]
     return [(i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]

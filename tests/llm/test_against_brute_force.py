@@ -141,6 +141,19 @@ def test_tokens_come_back_from_packed_sequences(spark):
     assert len(sequences) <= -(-sum(lengths.values()) // 256) + 1
 
 
+def test_tokens_of_white_space_of_any_length(monkeypatch):
+    encoding = packing.encoder(vocabulary())
+    reference = Tokenizer.from_file(vocabulary().replace(".tiktoken", ".json"))
+    texts = [" " * 1_100_000, "a\n" + "\n" * 1_100_000 + "b", "a" + "\u3000 " * 600_000 + "<|endoftext|> b"]
+    for text in texts:
+        assert packing.token_ids(text, encoding) == reference.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(packing, "_LONG_SPACE", re.compile(r"[^\S\x1c-\x1f]{3,}"))
+    chance = random.Random(8)
+    for _ in range(3000):
+        text = "".join(chance.choices([" ", "  ", "\n", "\t", "\x1c", "\u3000", "a", "B9", "'s", "!", "<|endoftext|>", "é"], k=chance.randrange(30)))
+        assert packing.token_ids(text, encoding) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_crossover_closes_sequences_that_best_fit_leaves_open():
     chance = random.Random(2)
     sizes = []
@@ -168,6 +181,13 @@ def test_license_containment(spark):
     }
 
 
+def test_words_lose_surrounding_marks_only(spark):
+    texts = ["--a-b.. c\n\n(d!) - - é's --", "... ", "x" + "-" * 300_000 + "y - z", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    found = {r[0]: r[1] for r in docs.select("id", licenses.words(F.col("text"))).collect()}
+    assert found == {0: ["a-b", "c", "d", "é's"], 1: [], 2: ["x" + "-" * 300_000 + "y", "z"], 3: None}
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text(alphabet="ab# \n\tÉ", max_size=60))
 def test_text_statistics(text):
