@@ -10,11 +10,13 @@ folder on every run, so a rerun replaces them and a stream continues.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.operators.dedup import distinct_allocations
 from arrears.operators.runtime import job_folder
-from arrears.plans import accounts, checks, ledger_views, links, models, statements, summaries
+from arrears.plans import accounts, checks, forecast, ledger_views, links, models, statements, summaries
 from arrears.plans import report as reports
 from arrears.sinks import ledger_tables, report_files
 from arrears.sinks.versioned import publish, read_current
@@ -29,6 +31,7 @@ from arrears.schemas import ALLOCATIONS_TABLE, RECEIPTS_TABLE
 
 
 DEFAULT_AGEING_DATE = "2024-12-31"
+FORECAST_CUT_OFF = dt.date(2023, 12, 31)
 
 
 def _as_of(spark: SparkSession):
@@ -327,6 +330,11 @@ def collections_vs_demand(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.collections_vs_demand(_load_schedule(spark, folder), _load_receipts(spark, folder))
 
 
+def collections_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer payments expected in each of the twelve months after the cut-off, beside what came in."""
+    return forecast.collections_forecast(*read_ledger(spark, folder), cut_off=FORECAST_CUT_OFF)
+
+
 def receipt_status_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Per booking and status, payments and interest resting on receipts not cleared."""
     schedule, allocations, receipts = read_ledger(spark, folder)
