@@ -3,15 +3,18 @@
 Documents are cut into words, lower-cased and without surrounding
 punctuation, and their five-word shingles are hashed. Shingles that no
 template has can't add to a match and are dropped where the text is read.
-The rest fall into windows twice the longest template's length that overlap
-by half, so every occurrence lies whole in one window. Templates that share a
-MinHash band with a window are its candidates, and the exact share of the
-template's shingles found in the window decides.
-
-Bands have one row each: a window that holds a share ``s`` of a template and
-little else of other templates meets it with probability 1 - (1 - s)**BANDS,
-over 0.9999999 for s = 0.8 and still 0.998 where its MinHash similarity is
-only 0.25 because several licences stand close together.
+
+Templates whose lengths have as many binary digits are of one kind. Each kind
+looks only at its own shingles, in windows twice its longest template's length
+that overlap by half, so every occurrence lies whole in one window and no much
+longer statement beside it can hide it. Templates that share a MinHash band
+with a window are its candidates, and the exact share of the template's
+shingles found in the window decides.
+
+Bands have one row each, so a window of similarity ``s`` to a template misses
+it with probability (1 - s)**bands. Each kind has as many bands as keep this
+under ``MISSED`` for the least similarity that its windows can have to a
+template they hold.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from arrears.llm.shared_tables import saved
 
 SHINGLE = 5
 CONTAINMENT = 0.8
-BANDS = 24
+MISSED = 1e-9  # bound on the probability that a window that holds a template shares no band with it
 MAX_SHINGLES = 100_000  # distinct template shingles that may be sent to every task
 
 # Statements by which texts declare common licences, as their authors publish them.
@@ -65,13 +68,20 @@ def shingles(tokens: Column) -> Column:
     return F.flatten(F.transform(F.array(tokens), hashed))
 
 
-def _bands(shingle: Column) -> list[Column]:
-    return [F.min(F.xxhash64(shingle, F.lit(b))).alias(f"band{b}") for b in range(BANDS)]
+def _bands_needed(fewest: Column, step: Column, containment: float) -> Column:
+    """Bands for windows of ``2 * step`` shingles and templates of at least ``fewest``."""
+    held = F.greatest(fewest * containment, F.lit(1.0))
+    return F.ceil(F.log(F.lit(MISSED)) / F.log1p(-held / (2 * step + fewest - held))).cast("int")
 
 
 def _band_rows(df: DataFrame, *keys: str) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(b).alias("band"), F.col(f"band{b}").alias("low")) for b in range(BANDS)])
-    return df.select(*keys, F.inline(pairs))
+    """A row for each of a set's ``bands``, with the lowest hash of its ``parts`` in that band."""
+
+    def lowest(band: Column) -> Column:
+        return F.array_min(F.transform("parts", lambda shingle: F.xxhash64(shingle, band)))
+
+    numbers = F.sequence(F.lit(0), F.col("bands") - 1)
+    return df.select(*keys, F.inline(F.transform(numbers, lambda b: F.struct(b.alias("band"), lowest(b).alias("low")))))
 
 
 def license_matches(
@@ -84,17 +94,20 @@ def license_matches(
     with the highest containment has its first shingle of the template. NULL
     and empty texts match nothing, and repeated rows give repeated matches.
     """
-    known = saved(
+    hashes = shingles(words(F.col("text")))
+    sized = (
         templates.distinct()
-        .select("license", F.col("text").alias("template"), F.array_distinct(shingles(words(F.col("text")))).alias("parts"))
-        .where(F.size("parts") > 0),
-        "license-templates",
+        .select("license", F.col("text").alias("template"), F.size(hashes).alias("length"), F.array_distinct(hashes).alias("parts"))
+        .where(F.col("length") > 0)
+        .select("*", F.size("parts").alias("n_parts"), F.length(F.bin("length")).alias("kind"))
     )
-    parts = known.select("license", "template", F.size("parts").alias("n_parts"), F.explode("parts").alias("shingle"))
+    kinds = sized.groupBy("kind").agg(F.max("length").alias("step"), F.min("n_parts").alias("fewest"))
+    kinds = kinds.select("kind", "step", _bands_needed(F.col("fewest"), F.col("step"), containment).alias("bands"))
+    known = saved(sized.join(kinds, "kind"), "license-templates")
+    parts = known.select("license", "template", "n_parts", "kind", "step", "bands", F.explode("parts").alias("shingle"))
     vocabulary = [r[0] for r in parts.select("shingle").distinct().limit(MAX_SHINGLES + 1).collect()]
     if len(vocabulary) > MAX_SHINGLES:
         raise ValueError(f"templates have more than {MAX_SHINGLES} distinct shingles; scan for them in several runs")
-    step = max((r[0] for r in known.agg(F.max(F.size("parts"))).collect() if r[0]), default=1)
 
     found = F.filter(
         F.transform(shingles(words(F.col(text_col))), lambda h, i: F.struct(i.alias("at"), h.alias("shingle"))),
@@ -104,16 +117,20 @@ def license_matches(
     # The outer form keeps Spark from hashing every text once more to filter empty arrays.
     rows = saved(held.select("row", "id", F.inline_outer("found")).where(F.col("shingle").isNotNull()), "license-shingles")
 
-    window = F.floor(F.col("at") / step)
-    windowed = rows.select("row", "id", "at", "shingle", F.explode(F.array(window, window - 1)).alias("window"))
-    signed = windowed.groupBy("row", "window").agg(*_bands(F.col("shingle")))
-    template_bands = _band_rows(parts.groupBy("license", "template").agg(*_bands(F.col("shingle"))), "license", "template")
+    window = F.floor(F.col("at") / F.col("step"))
+    of_kind = rows.join(F.broadcast(parts.select("kind", "step", "bands", "shingle").distinct()), "shingle")
+    windowed = of_kind.select("row", "id", "at", "shingle", "kind", "bands", F.explode(F.array(window, window - 1)).alias("window"))
+    held_parts = windowed.groupBy("row", "kind", "bands", "window").agg(F.collect_set("shingle").alias("parts"))
+    template_bands = _band_rows(known, "license", "template", "kind")
     candidates = (
-        _band_rows(signed, "row", "window").join(F.broadcast(template_bands), ["band", "low"]).select("row", "window", "license", "template").distinct()
+        _band_rows(held_parts, "row", "kind", "window")
+        .join(F.broadcast(template_bands), ["kind", "band", "low"])
+        .select("row", "kind", "window", "license", "template")
+        .distinct()
     )
     shared = (
-        windowed.join(candidates, ["row", "window"])
-        .join(F.broadcast(parts), ["license", "template", "shingle"])
+        windowed.join(candidates, ["row", "kind", "window"])
+        .join(F.broadcast(parts.select("license", "template", "n_parts", "shingle")), ["license", "template", "shingle"])
         .groupBy("row", "id", "license", "template", "n_parts", "window")
         .agg(F.countDistinct("shingle").alias("n"), F.min("at").alias("at"))
         .withColumn("containment", F.col("n") / F.col("n_parts"))

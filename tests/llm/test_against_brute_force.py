@@ -181,6 +181,19 @@ def test_license_containment(spark):
     }
 
 
+def test_short_statements_beside_long_ones(spark):
+    chance = random.Random(9)
+    short = [text for _, text in licenses.STATEMENTS if len(text.split()) <= 5]
+    long = [text for _, text in licenses.STATEMENTS if len(text.split()) >= 20]
+    # Every place that a pair can have in a window.
+    texts = [(f"{sentence(chance, at)} {a} {b}", {a, b}) for x in short for y in long for a, b in ((x, y), (y, x)) for at in range(1, 25)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, (t, _) in enumerate(texts)], SCHEMA)
+    found = defaultdict(set)
+    for r in licenses.license_matches(docs, licenses.statement_templates(docs)).collect():
+        found[r.doc_id].add(r.template)
+    assert [i for i, (_, held) in enumerate(texts) if found[i] != held] == []
+
+
 def test_words_lose_surrounding_marks_only(spark):
     texts = ["--a-b.. c\n\n(d!) - - é's --", "... ", "x" + "-" * 300_000 + "y - z", None]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
