@@ -1,10 +1,13 @@
 """Find licence statements in documents by MinHash bands over overlapping windows.
 
 Documents are cut into words, lower-cased and without surrounding
-punctuation, and their five-word shingles are hashed. Shingles that no
-template has can't add to a match and are dropped where the text is read.
+punctuation, and their five-word shingles are hashed. A template of fewer words
+is a single shingle, looked for among the documents' shingles of its own width.
+Shingles that no template has can't add to a match and are dropped where the
+text is read.
 
-Templates whose lengths have as many binary digits are of one kind. Each kind
+Templates of one shingle width whose lengths have as many binary digits are of
+one kind. Each kind
 looks only at its own shingles, in windows twice its longest template's length
 that overlap by half, so every occurrence lies whole in one window and no much
 longer statement beside it can hide it. Templates that share a MinHash band
@@ -42,6 +45,7 @@ STATEMENTS = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("proprietary", "All rights reserved."),
 )
 
 
@@ -56,16 +60,28 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.trim(bare), " +"), lambda w: w != "")
 
 
-def shingles(tokens: Column) -> Column:
-    """Hashes of all runs of ``SHINGLE`` words, in order; one for a shorter text, none for an empty one."""
+def _runs(ws: Column, width: int) -> Column:
+    """Hashes of all runs of ``width`` words, in order; none for a shorter text."""
+    starts = F.sequence(F.lit(0), F.size(ws) - width)
+    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(ws, i + j) for j in range(width)]))
+    return F.when(F.size(ws) >= width, hashes).otherwise(F.array().cast("array<bigint>"))
 
-    def hashed(ws: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(ws) - SHINGLE, F.lit(0)))
-        runs = F.transform(starts, lambda i: F.xxhash64(*[F.get(ws, i + j) for j in range(SHINGLE)]))
-        return F.when(F.size(ws) > 0, runs).otherwise(F.array().cast("array<bigint>"))
+
+def _template_shingles(ws: Column) -> Column:
+    """Hashes of all runs of ``SHINGLE`` words; one of all words for a shorter text, none for an empty one."""
+    whole = F.array(F.xxhash64(*[F.get(ws, F.lit(j)) for j in range(SHINGLE)]))  # NULLs don't change a hash
+    return F.when(F.size(ws).between(1, SHINGLE - 1), whole).otherwise(_runs(ws, SHINGLE))
+
+
+def _known_shingles(text: Column, vocabulary: dict[int, list[int]]) -> Column:
+    """(at, shingle) for each shingle of a text that ``vocabulary`` lists under its width."""
+
+    def known(ws: Column, width: int) -> Column:
+        placed = F.transform(_runs(ws, width), lambda h, i: F.struct(i.alias("at"), h.alias("shingle")))
+        return F.filter(placed, lambda p: p["shingle"].isin(vocabulary[width]))
 
     # Wrapped in an array so that the words are split once, not once for each shingle.
-    return F.flatten(F.transform(F.array(tokens), hashed))
+    return F.flatten(F.transform(F.array(words(text)), lambda ws: F.concat(*[known(ws, width) for width in vocabulary])))
 
 
 def _bands_needed(fewest: Column, step: Column, containment: float) -> Column:
@@ -94,25 +110,28 @@ def license_matches(
     with the highest containment has its first shingle of the template. NULL
     and empty texts match nothing, and repeated rows give repeated matches.
     """
-    hashes = shingles(words(F.col("text")))
+    ws = words(F.col("text"))
+    hashes = _template_shingles(ws)
     sized = (
         templates.distinct()
-        .select("license", F.col("text").alias("template"), F.size(hashes).alias("length"), F.array_distinct(hashes).alias("parts"))
-        .where(F.col("length") > 0)
-        .select("*", F.size("parts").alias("n_parts"), F.length(F.bin("length")).alias("kind"))
+        .select("license", F.col("text").alias("template"), F.least(F.size(ws), F.lit(SHINGLE)).alias("width"), hashes.alias("hashes"))
+        .where(F.size("hashes") > 0)
+        .select("license", "template", "width", F.size("hashes").alias("length"), F.array_distinct("hashes").alias("parts"))
+        .select("*", F.size("parts").alias("n_parts"), F.struct("width", F.length(F.bin("length"))).alias("kind"))
     )
     kinds = sized.groupBy("kind").agg(F.max("length").alias("step"), F.min("n_parts").alias("fewest"))
     kinds = kinds.select("kind", "step", _bands_needed(F.col("fewest"), F.col("step"), containment).alias("bands"))
     known = saved(sized.join(kinds, "kind"), "license-templates")
-    parts = known.select("license", "template", "n_parts", "kind", "step", "bands", F.explode("parts").alias("shingle"))
-    vocabulary = [r[0] for r in parts.select("shingle").distinct().limit(MAX_SHINGLES + 1).collect()]
-    if len(vocabulary) > MAX_SHINGLES:
+    parts = known.select("license", "template", "width", "n_parts", "kind", "step", "bands", F.explode("parts").alias("shingle"))
+    listed = parts.select("width", "shingle").distinct().limit(MAX_SHINGLES + 1).collect()
+    if len(listed) > MAX_SHINGLES:
         raise ValueError(f"templates have more than {MAX_SHINGLES} distinct shingles; scan for them in several runs")
 
-    found = F.filter(
-        F.transform(shingles(words(F.col(text_col))), lambda h, i: F.struct(i.alias("at"), h.alias("shingle"))),
-        lambda p: p["shingle"].isin(vocabulary),
-    )
+    vocabulary: dict[int, list[int]] = {SHINGLE: []}
+    for width, shingle in listed:
+        vocabulary.setdefault(width, []).append(shingle)
+
+    found = _known_shingles(F.col(text_col), vocabulary)
     held = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), found.alias("found"))
     # The outer form keeps Spark from hashing every text once more to filter empty arrays.
     rows = saved(held.select("row", "id", F.inline_outer("found")).where(F.col("shingle").isNotNull()), "license-shingles")

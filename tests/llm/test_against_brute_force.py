@@ -181,6 +181,20 @@ def test_license_containment(spark):
     }
 
 
+def test_statements_of_fewer_words_than_a_shingle(spark):
+    chance = random.Random(10)
+    texts = [f"{sentence(chance, 40)}.\nAll rights reserved.\n{sentence(chance, 40)}", "all rights reserved", "All rights are reserved.", "Draft", "A draft, all rights"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    templates = licenses.statement_templates(docs).unionAll(spark.createDataFrame([("none", "Draft")], "license string, text string"))
+    found = licenses.license_matches(docs, templates).collect()
+    assert {(r.doc_id, r.template, r.first_word, r.containment) for r in found} == {
+        (0, "All rights reserved.", 40, 1.0),
+        (1, "All rights reserved.", 0, 1.0),
+        (3, "Draft", 0, 1.0),
+        (4, "Draft", 1, 1.0),
+    }
+
+
 def test_short_statements_beside_long_ones(spark):
     chance = random.Random(9)
     short = [text for _, text in licenses.STATEMENTS if len(text.split()) <= 5]
