@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm import exact, packing, rule_classifier, simhash
-from arrears.llm.queries import SIMHASH, documents, mixed_sources, quality_model, vocabulary
+from arrears.llm.queries import MIX_EPOCHS, SIMHASH, documents, mixed_sources, quality_model, vocabulary
 from arrears.llm.shared_tables import saved
 
 REJECT_BELOW = 0.5  # quality score
@@ -33,8 +33,8 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents so that domains, languages and sources come near their weights, each at most once."""
-    return mixed_sources(docs, epochs=1).drop("mix_epoch")
+    """Choose documents so that domains, languages and sources come near their weights; scarce ones are repeated."""
+    return mixed_sources(docs, MIX_EPOCHS).drop("mix_epoch")
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

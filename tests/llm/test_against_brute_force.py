@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from arrears.llm import exact, language_id, licenses, mixing, outliers, packing, repeats, rule_classifier, sharding, simhash, text_stats
-from arrears.llm.queries import vocabulary
+from arrears.llm.queries import domain, vocabulary
 from tests.llm.corpora import SCHEMA, odd_docs, odd_rows, sentence
 
 LAST = 2**63 - 1
@@ -280,6 +281,17 @@ def test_shortages_go_to_siblings_before_ancestors():
     assert sum(mixing.leaf_budgets(5000, supply, {("b",): 3}).values()) == 1510
 
 
+def test_pipeline_mix_reaches_its_weights_beside_a_dominant_source(spark):
+    chance = random.Random(12)
+    sources = ["src0"] * 10 + [f"src{i}" for i in range(1, 20)]  # src0 holds a third of all words
+    docs = spark.createDataFrame([(i, sentence(chance, 10), "en", sources[i % 29], None) for i in range(5800)], SCHEMA)
+    mixed = corpus_pipeline.mixed_documents(spark, docs, "")
+    assert mixed.columns == docs.columns
+    words = {r[0]: r[1] for r in mixed.groupBy(domain(F.col("source"))).agg(F.sum(mixing.word_tokens(F.col("text")))).collect()}
+    shares = {name: round(n / sum(words.values()), 2) for name, n in words.items()}
+    assert shares == {"web": 0.3, "reference": 0.3, "books": 0.4}
+
+
 def test_leaves_meet_their_budgets(spark):
     chance = random.Random(7)
     rows = [(i, sentence(chance, 10), ["en", "fr"][i % 10 == 0], "src0", None) for i in range(2000)]
