@@ -8,21 +8,22 @@ calibrated on held-back texts by a temperature, and the confidence that all
 but ``MISSED`` of the right answers there reach becomes the bound below which
 an answer is rejected.
 
-The model is fitted on about ``PER_LANGUAGE`` texts of at most ``MAX_BYTES``
-bytes for each language; prediction reads every whole text.
+The model is fitted on up to ``PER_LANGUAGE`` texts of each language. Where
+there are so many languages that this would exceed ``MAX_ROWS``, all have an
+equal part of that bound. Training and prediction read whole texts.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PER_LANGUAGE = 500
-MAX_BYTES = 20_000
 MAX_ROWS, MAX_LANGUAGES = 20_000, 1_000
 BUCKETS, DIMENSIONS = 1 << 13, 16
 EPOCHS, BATCH, RATE = 12, 32, 2.0
@@ -65,18 +66,19 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
-    """Train on labelled texts, of which every fifth is held back for calibration.
+def fit(x: np.ndarray, labels: list[str], seed: int = 0) -> LanguageModel:
+    """Train on rows of subword shares, of which every fifth is held back for calibration.
 
-    Without any, the model knows no language and answers ``UNKNOWN``.
+    No language is held back whole. Without any row, the model knows no
+    language and answers ``UNKNOWN``.
     """
-    if not texts:
+    if not labels:
         return LanguageModel((UNKNOWN,), np.zeros((BUCKETS + 1, 1)), 1.0, 1.0)
     languages = tuple(sorted(set(labels)))
-    x = np.stack([subwords(t) for t in texts]).astype(np.float32)
     y = np.array([languages.index(label) for label in labels])
     chance = np.random.default_rng(seed)
     held = chance.permutation(len(y)) % 5 == 0 if len(y) >= 50 else np.zeros(len(y), bool)
+    held[np.unique(y, return_index=True)[1]] = False
     embed = chance.normal(0, 1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     out, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     weight = (len(y) / np.bincount(y, minlength=len(languages)) / len(languages)).astype(np.float32)
@@ -105,17 +107,36 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
     return LanguageModel(languages, scores, temperature, float(np.quantile(right, MISSED)) if len(right) else 0.0)
 
 
+def _packed_shares(text: Column) -> Column:
+    """Subword shares as compressed 32-bit floats, which are small for texts of any length."""
+
+    def pack(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: zlib.compress(subwords(t).astype(np.float32).tobytes(), 1))
+
+    return F.pandas_udf(pack, "binary")(text)
+
+
 def train(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> LanguageModel:
     """Fit on a hashed draw of rows whose label and text are not NULL, even over languages."""
-    usable = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull() & (F.octet_length(text_col) <= MAX_BYTES))
-    sizes = usable.groupBy(label_col).count().limit(MAX_LANGUAGES + 1).collect()
+    place = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) / 1_000_000
+    usable = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
+    usable = usable.select(F.col(label_col).alias("lang"), F.col(text_col).alias("text"), place.alias("place"))
+    sizes = usable.groupBy("lang").agg(F.count("*"), F.min("place")).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    share = F.create_map(*[F.lit(v) for name, n in sizes for v in (name, PER_LANGUAGE / n)]) if sizes else F.create_map()
-    place = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) / 1_000_000
-    drawn = usable.where(place < F.element_at(share, F.col(label_col))).limit(MAX_ROWS) if sizes else usable.limit(0)
-    rows = drawn.select(text_col, label_col).collect()
-    return fit([r[0] for r in rows], [r[1] for r in rows])
+    if not sizes:
+        return fit(np.zeros((0, BUCKETS), np.float32), [])
+    each = min(PER_LANGUAGE, MAX_ROWS // len(sizes))
+    # About twice the rows needed are ranked, and always a language's first, so none is left out.
+    bound = F.create_map(*[F.lit(v) for name, n, first in sizes for v in (name, max(2 * each / n, first))])
+    near = usable.where(F.col("place") <= F.element_at(bound, F.col("lang")))
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
+    rows = ranked.where(F.col("rank") <= each).select("lang", "rank", _packed_shares(F.col("text")).alias("shares")).collect()
+    rows.sort(key=lambda r: (r["lang"], r["rank"]))
+    x = np.empty((len(rows), BUCKETS), np.float32)
+    for i, r in enumerate(rows):
+        x[i] = np.frombuffer(zlib.decompress(r["shares"]), np.float32)
+    return fit(x, [r["lang"] for r in rows])
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:

@@ -273,6 +273,21 @@ def test_languages_by_their_letters(spark):
     assert np.mean([r.p.lang == r.lang for r in found if r.doc_id % 4 == 2]) > 0.97
 
 
+def test_no_language_is_left_out_of_training(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_ROWS", 120)
+    chance = random.Random(11)
+    alphabets = {"aa": "abcd", "bb": "efgh", "cc": "ijkl", "dd": "mnop", "ee": "qrst", "ff": "uvwx"}
+
+    def text(lang, n):
+        return " ".join("".join(chance.choices(alphabets[lang], k=5)) for _ in range(n))
+
+    # Ordered by language; the last one has long texts only.
+    rows = [(i, text(lang, 5000 if lang == "ff" else 30), lang, None, None) for i, lang in enumerate(sorted([*alphabets] * 60))]
+    model = language_id.train(spark.createDataFrame(rows, SCHEMA))
+    found = {lang: model.languages[model.confidence(language_id.subwords(text(lang, 30))[None])[0].argmax()] for lang in alphabets}
+    assert found == {lang: lang for lang in alphabets}
+
+
 def test_shortages_go_to_siblings_before_ancestors():
     supply = {("a", "x"): 10.0, ("a", "y"): 500.0, ("b", "x"): 1000.0}
     assert mixing.leaf_budgets(200, supply, {}) == {("a", "x"): 10, ("a", "y"): 90, ("b", "x"): 100}
