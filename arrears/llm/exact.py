@@ -5,7 +5,8 @@ leading key bits points at buckets. While some bucket holds more keys than its
 capacity, the directory doubles and overfull buckets split on the next bit, so
 buckets are contiguous key ranges of bounded load, however uneven the keys.
 
-Texts meet in the tasks that own their key. Copies are combined before the
+Texts are grouped by key and form; the directory only lays out the index
+files. Copies are combined before the
 shuffle, so a group holding a third of all rows arrives as one record per
 input task. Different texts under one key are chained: records are told apart
 by comparing the texts themselves, never by the key alone. The index is
