@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import exact, language_id, licenses, mixing, outliers, packing, repeats, rule_classifier, sharding, simhash
+from arrears.llm import decontamination, exact, language_id, licenses, mixing, outliers, packing, repeats, rule_classifier, sharding, simhash
 
 SHARDS = 40
 SIMHASH = {"shingle": 4, "max_bits": 4}
@@ -121,3 +121,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a training mix by domain, language and source, once for each epoch they are used in."""
     chosen = mixed_sources(documents(spark, folder), MIX_EPOCHS)
     return chosen.select("doc_id", "mix_epoch", domain(F.col("source")).alias("domain"), "lang", "source", mixing.word_tokens(F.col("text")).alias("words"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words that stand in benchmark items, and which items those are."""
+    leaks = decontamination.leaked_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return leaks.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
