@@ -12,7 +12,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import decontamination, exact, language_id, licenses, mixing, outliers, packing, repeats, rule_classifier, sharding, simhash
+from arrears.llm import (
+    decontamination,
+    exact,
+    language_id,
+    licenses,
+    mixing,
+    outliers,
+    packing,
+    repeats,
+    rule_classifier,
+    sharding,
+    simhash,
+    vectors,
+    whitening,
+)
+from arrears.llm import hard_negatives as hard_negative_mining
 
 SHARDS = 40
 SIMHASH = {"shingle": 4, "max_bits": 4}
@@ -134,3 +149,25 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding and its nearest of the same label, near ones of other labels.
+
+    Every seventh row carries the next label, as a share of wrong labels that
+    mining has to live with.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label")
+    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    rows = embeddings(spark, folder).select("vec_id", noisy.alias("label"), vectors.whole_numbers(F.col("embedding"), 256).alias("x"))
+    return hard_negative_mining.mine_hard_negatives(rows, vec_id % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates on the 32 strongest components, scaled to variance 1."""
+    x = vectors.whole_numbers(F.col("embedding"), 64, 1_000_000)
+    return whitening.whitened(embeddings(spark, folder).select("vec_id", x.alias("x")))
