@@ -72,19 +72,10 @@ def _fingerprints(ws: Column, length: int) -> Column:
     )
 
 
-def _window_key(ws: Column, start: Column, length: Column) -> Column:
-    return F.sha2(F.concat_ws(" ", F.slice(ws, start + 1, length)), 256)
-
-
-def _windows_near(ws: Column, hits: Column) -> Column:
-    """(start, length, key) of every window that can have given one of the fingerprints ``hits``."""
-
-    def starts(hit: Column) -> Column:
-        last = F.least(hit["at"] + _fits(hit["length"]) - 1, F.size(ws) - hit["length"])
-        return F.transform(F.sequence(hit["at"], last), lambda s: F.struct(s.alias("start"), hit["length"].alias("length")))
-
-    places = F.array_distinct(F.flatten(F.transform(hits, starts)))
-    return F.transform(places, lambda p: F.struct(p["start"], p["length"], _window_key(ws, p["start"], p["length"]).alias("key")))
+def _window_keys(ws: Column, length: Column) -> Column:
+    """A key of each window of ``length`` words, in order."""
+    starts = F.sequence(F.lit(0), F.size(ws) - length)
+    return F.transform(starts, lambda start: F.sha2(F.concat_ws(" ", F.slice(ws, start + 1, length)), 256))
 
 
 def _covered(spans: Column) -> Column:
@@ -122,32 +113,32 @@ def leaked_items(
     prints = saved(items.select(F.inline(F.coalesce(*own_prints, no_prints))).select("length", "print").distinct(), "benchmark-prints")
 
     # Windows of the same items share one set, so that a passage of many items is looked up once.
-    starts = F.sequence(F.lit(0), F.size("ws") - F.col("length"))
-    keys = items.select("item", F.explode(F.transform(starts, lambda s: _window_key(F.col("ws"), s, F.col("length")))).alias("key"))
+    keys = items.select("item", F.explode(_window_keys(F.col("ws"), F.col("length"))).alias("key"))
     holders = keys.groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("holders"))
     holders = saved(holders.withColumn("item_set", F.sha2(F.to_json("holders"), 256)), "benchmark-windows")
     members = saved(holders.select("item_set", F.explode("holders").alias("item")).distinct(), "benchmark-sets")
 
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    text_key = F.sha2(text, 256)
-    found = _with(words(text), lambda ws: F.concat(no_prints, *[_fingerprints(ws, n) for n in lengths]))
-    # The outer form keeps Spark from computing the fingerprints once more to filter empty arrays.
-    met = docs.select(text_key.alias("text_key"), F.inline_outer(found)).join(prints, ["length", "print"])
-    hits = saved(met.groupBy("text_key").agg(F.collect_set(F.struct("length", "at")).alias("hits")), "fingerprint-hits")
-
     def described(ws: Column) -> Column:
-        return F.struct(F.size(ws).cast("long").alias("n_words"), _windows_near(ws, F.col("hits")).alias("windows"))
+        # A first entry of its own, so that every document leaves a row.
+        own = F.array(F.struct(F.lit(0).alias("length"), F.lit(0).alias("at"), F.col("row").alias("print")))
+        return F.struct(ws.alias("ws"), F.concat(own, *[_fingerprints(ws, n) for n in lengths]).alias("prints"))
 
-    keyed = docs.select(F.col(id_col).alias("id"), text.alias("text"), text_key.alias("text_key"))
-    rows = keyed.join(hits, "text_key", "left").select("id", _with(words(F.col("text")), described).alias("d"))
-    rows = saved(rows.select(F.monotonically_increasing_id().alias("row"), "id", "d.n_words", "d.windows"), "document-windows")
-
-    leaks = saved(rows.select("row", F.inline("windows")).join(holders.select("key", "item_set"), "key"), "leaked-windows")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # The outer form keeps Spark from computing the fingerprints once more to filter empty arrays.
+    printed = numbered.select("row", "id", _with(words(F.col("text")), described).alias("d")).select("row", "id", "d.ws", F.inline_outer("d.prints"))
+    # Only these few words around a fingerprint are looked at again, never the text.
+    near = F.slice("ws", F.col("at") + 1, F.col("length") + _fits(F.col("length")) - 1)
+    placed = printed.select("row", "id", F.size("ws").cast("long").alias("n_words"), "length", "at", "print", F.concat_ws(" ", near).alias("near"))
+    met = placed.join(prints.withColumn("known", F.lit(True)), ["length", "print"], "left").where("known OR length = 0")
+    rows = saved(met.select("row", "id", "n_words", "length", "at", F.when(F.col("known"), F.col("near")).alias("near")), "fingerprint-hits")
+
+    keys = rows.where("length > 0").select("row", "length", "at", F.posexplode(_window_keys(F.split("near", " "), F.col("length"))).alias("i", "key"))
+    leaks = saved(keys.join(holders.select("key", "item_set"), "key").select("row", "length", (F.col("at") + F.col("i")).alias("start"), "item_set"), "leaked-windows")
     spans = leaks.groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("spans")
     )
     named = leaks.select("row", "item_set").distinct().join(members, "item_set").groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    result = rows.select("row", "id", "n_words").join(spans, "row", "left").join(named, "row", "left")
+    result = rows.where("length = 0").select("row", "id", "n_words").join(spans, "row", "left").join(named, "row", "left")
     spans_or_none = F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>"))
     return result.select(F.col("id").alias(id_col), "n_words", spans_or_none.alias("spans"), F.coalesce("items", F.array().cast("array<string>")).alias("items")).select(
         id_col, "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", "items"
