@@ -114,6 +114,18 @@ def interest_amounts(
     return tuple(_rounded(*parts[d], sign, k, d) for k, d in ks)
 
 
+def interest_at_rates(amount: Column, rate_days: Column, gst: Decimal | str = DEFAULT_GST) -> tuple[Column, Column, Column]:
+    """The three amounts of ``interest_amounts`` for a delay whose rate changed.
+
+    ``rate_days`` sums the basis points in force on each day of the delay.
+    """
+    g = basis_points(gst, "gst")
+    x = amount.cast(WHOLE) * rate_days.cast(WHOLE)
+    d = 100 * 36500
+    ks = [(1, d), (g, d * 10_000), (10_000 + g, d * 10_000)]
+    return tuple(round_ratio(x * F.lit(k).cast(WHOLE), d) for k, d in ks)
+
+
 def rate_literal(rate: Decimal | str = DEFAULT_RATE) -> Column:
     """The constant rate column of the report, as decimal(10,2)."""
     basis_points(rate, "rate")

@@ -15,12 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.operators.dedup import distinct_allocations
-from arrears.operators.runtime import job_folder
-from arrears.plans import accounts, checks, forecast, ledger_views, links, models, statements, summaries
+from arrears.operators.runtime import job_folder, materialize
+from arrears.plans import accounts, bank, behaviour, charges, checks, forecast, ledger_views, links, models, review, statements, summaries
 from arrears.plans import report as reports
 from arrears.sinks import ledger_tables, report_files
 from arrears.sinks.versioned import publish, read_current
 from arrears.sources import (
+    load_bank_statement,
     load_customer_receipts as _load_receipts,
     load_payment_schedule as _load_schedule,
     load_receipt_allocations as _load_allocations,
@@ -365,6 +366,67 @@ def report_as_of_history(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.report_as_of_history(_booking_report(spark, folder))
 
 
+# Interest under other terms
+
+
+def interest_with_rate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Interest on each payment at the annual rates in force during its delay, beside the report's."""
+    return charges.interest_with_rate_history(*read_ledger(spark, folder))
+
+
+def late_fee_waivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings that would owe nothing if payments up to a few days late were forgiven, and what that costs."""
+    return charges.late_fee_waivers(*read_ledger(spark, folder))
+
+
+def interest_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """One interest invoice per booking and month of payment, numbered within each financial year."""
+    return charges.interest_invoices(*read_ledger(spark, folder))
+
+
+def interest_on_open_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Interest that has built up on overdue money nobody has paid yet."""
+    as_of = _as_of(spark) or DEFAULT_AGEING_DATE
+    return charges.interest_on_open_stages(_load_schedule(spark, folder), _load_allocations(spark, folder), as_of)
+
+
+# Receipts and the bank; entries to review
+
+
+def reconcile_bank_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """What the bank statement says became of each receipt, and credits that nobody entered."""
+    return bank.reconcile_bank_statement(_load_receipts(spark, folder), load_bank_statement(spark, folder))
+
+
+def interest_by_clearing_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per booking, interest if payments count on the day their money reached the bank."""
+    return bank.interest_by_clearing_date(*read_ledger(spark, folder), load_bank_statement(spark, folder))
+
+
+def mistyped_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Money far above what its payment plan and stage code normally bill."""
+    return review.mistyped_amounts(_load_schedule(spark, folder), _load_allocations(spark, folder))
+
+
+# How customers pay
+
+
+def time_to_payment_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment plan, the share of stages still unpaid so many days after they fell due."""
+    return behaviour.time_to_payment_curves(*read_ledger(spark, folder), _as_of(spark) or DEFAULT_AGEING_DATE)
+
+
+def payment_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Per booking, the periods of regular payment and the gaps between them."""
+    return behaviour.payment_spells(_load_receipts(spark, folder))
+
+
+def payment_behaviour_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings in four groups by how late and how much of their bills they pay."""
+    features = behaviour.payment_features(*read_ledger(spark, folder), _as_of(spark) or DEFAULT_AGEING_DATE)
+    return behaviour.payment_behaviour_segments(materialize(features))
+
+
 # Streaming
 
 

@@ -64,6 +64,17 @@ RECEIPTS = T.StructType(
     ]
 )
 
+# One line of the company's bank statements.
+BANK_STATEMENT = T.StructType(
+    [
+        T.StructField("line_id", L, False),
+        T.StructField("bank_details_id", L),
+        T.StructField("value_date", D),
+        T.StructField("amount", L),
+        T.StructField("narrative", S),
+    ]
+)
+
 # Source spellings accepted for a declared column, besides its own name.
 SOURCE_ALIASES = {
     "received_date": ("recieved_date",),
@@ -74,6 +85,7 @@ SOURCE_ALIASES = {
 SCHEDULE_TABLE = "payment_schedule"
 ALLOCATIONS_TABLE = "receipt_allocations"
 RECEIPTS_TABLE = "customer_receipts"
+BANK_STATEMENT_TABLE = "bank_statement"
 
 MONEY = T.DecimalType(10, 2)
 

@@ -2,6 +2,7 @@
 
 from arrears.sources.tables import (
     conform,
+    load_bank_statement,
     load_customer_receipts,
     load_payment_schedule,
     load_receipt_allocations,
@@ -13,6 +14,7 @@ from arrears.sources.tables import (
 
 __all__ = [
     "conform",
+    "load_bank_statement",
     "load_customer_receipts",
     "load_payment_schedule",
     "load_receipt_allocations",

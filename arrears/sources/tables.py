@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from arrears.schemas import (
     ALLOCATIONS,
     ALLOCATIONS_TABLE,
+    BANK_STATEMENT,
+    BANK_STATEMENT_TABLE,
     RECEIPTS,
     RECEIPTS_TABLE,
     SCHEDULE,
@@ -106,6 +108,11 @@ def load_customer_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return scan_receipts(_parquet(spark, folder, RECEIPTS_TABLE))
 
 
+def load_bank_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the company's bank statements; credits are positive, returned payments negative."""
+    return conform(_parquet(spark, folder, BANK_STATEMENT_TABLE), BANK_STATEMENT, BANK_STATEMENT_TABLE)
+
+
 def read_ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three ledger tables of a folder of Parquet files: (schedule, allocations, receipts)."""
     return (
