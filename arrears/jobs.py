@@ -5,7 +5,8 @@ customer_receipts) and returns its result as a DataFrame.
 Report jobs use the report date in the session setting ``arrears.as_of``
 (yyyy-mm-dd), or today. Jobs that write tables keep them in
 ``arrears.operators.runtime.job_folder(spark, <job name>, folder)``, the same
-folder on every run, so a rerun replaces them and a stream continues.
+folder on every run, so a rerun replaces them. A stream continues where it
+stopped, or starts anew when files it has already used have changed.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from arrears.sources import (
     load_receipt_allocations as _load_allocations,
     read_ledger,
 )
+from arrears.schemas import ALLOCATIONS_TABLE, RECEIPTS_TABLE, SCHEDULE_TABLE
 from arrears.streaming import feeds
-from arrears.schemas import ALLOCATIONS_TABLE, RECEIPTS_TABLE
+from arrears.streaming.progress import run_folder
 
 
 DEFAULT_AGEING_DATE = "2024-12-31"
@@ -430,26 +432,29 @@ def payment_behaviour_segments(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming
 
 
+def _stream(spark: SparkSession, job: str, folder: str, stream: str, *lookups: str) -> tuple[str, str]:
+    """Path of the streamed table, and the folder where the job's current run keeps its progress and results."""
+    path, *others = [f"{folder.rstrip('/')}/{table}.parquet" for table in (stream, *lookups)]
+    return path, run_folder(spark, job_folder(spark, job, folder), path, *others)
+
+
 def streaming_allocation_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver each allocation once from a file stream into an append-only table."""
-    out = job_folder(spark, "streaming_allocation_dedup", folder)
-    path = f"{folder.rstrip('/')}/{ALLOCATIONS_TABLE}.parquet"
+    path, out = _stream(spark, "streaming_allocation_dedup", folder, ALLOCATIONS_TABLE)
     feeds.dedup_allocations_stream(feeds.allocation_stream(spark, path), f"{out}/table", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table")
 
 
 def streaming_daily_collections(spark: SparkSession, folder: str) -> DataFrame:
     """Daily receipt counts and amounts kept current from a file stream, late rows included."""
-    out = job_folder(spark, "streaming_daily_collections", folder)
-    path = f"{folder.rstrip('/')}/{RECEIPTS_TABLE}.parquet"
+    path, out = _stream(spark, "streaming_daily_collections", folder, RECEIPTS_TABLE)
     feeds.daily_collections_stream(feeds.receipt_stream(spark, path), f"{out}/table", f"{out}/checkpoint")
     return read_current(spark, f"{out}/table")
 
 
 def streaming_late_payment_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert once per allocation paid 30 or more days late, as allocations stream in."""
-    out = job_folder(spark, "streaming_late_payment_alerts", folder)
-    path = f"{folder.rstrip('/')}/{ALLOCATIONS_TABLE}.parquet"
+    path, out = _stream(spark, "streaming_late_payment_alerts", folder, ALLOCATIONS_TABLE, SCHEDULE_TABLE, RECEIPTS_TABLE)
     feeds.late_payment_alerts_stream(
         feeds.allocation_stream(spark, path),
         _load_schedule(spark, folder),
@@ -460,10 +465,16 @@ def streaming_late_payment_alerts(spark: SparkSession, folder: str) -> DataFrame
     return spark.read.parquet(f"{out}/table").drop("batch")
 
 
+def dormant_booking_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings from which no payment has come for 90 days, kept current as receipts stream in."""
+    path, out = _stream(spark, "dormant_booking_alerts", folder, RECEIPTS_TABLE)
+    feeds.payment_days_stream(feeds.receipt_stream(spark, path), f"{out}/table", f"{out}/checkpoint")
+    return feeds.dormant_bookings(spark.read.parquet(f"{out}/table"), _as_of(spark) or DEFAULT_AGEING_DATE)
+
+
 def streaming_interest_by_booking(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the per-booking report current while allocations stream in; returns the final report."""
-    out = job_folder(spark, "streaming_interest_by_booking", folder)
-    path = f"{folder.rstrip('/')}/{ALLOCATIONS_TABLE}.parquet"
+    path, out = _stream(spark, "streaming_interest_by_booking", folder, ALLOCATIONS_TABLE, SCHEDULE_TABLE, RECEIPTS_TABLE)
     feeds.booking_report_stream(
         feeds.allocation_stream(spark, path),
         _load_schedule(spark, folder),

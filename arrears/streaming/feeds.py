@@ -8,12 +8,15 @@ any time; the queries keep that state in RocksDB, on disk, not in memory.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from arrears.functions.interest import interest_amounts
 from arrears.operators.dedup import DEDUPLICATE_ALLOCATIONS_SQL, distinct_allocations
+from arrears.plans.accounts import is_void
 from arrears.plans.report import INTEREST_REPORT_BY_BOOKING_SQL, interest_sql
 from arrears.schemas import ALLOCATIONS
 from arrears.sinks.ledger_tables import StoredReport, refresh_booking_report, store_booking_report
@@ -22,6 +25,8 @@ from arrears.sources.tables import scan_allocations, scan_receipts
 
 # Days after the due date from which a payment raises an alert.
 ALERT_DAYS = 30
+# Days without a payment after which a booking is dormant.
+DORMANT_DAYS = 90
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -148,6 +153,38 @@ def late_payment_alerts_stream(
     return _run(q, schedule.sparkSession, available_now)
 
 
+def payment_days_stream(receipts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Note on which days each booking paid, as receipts stream in.
+
+    Each batch adds its counts in a folder of its own (``batch=<number>``),
+    which a replay after a stop writes again. Counts add up in any order, so
+    it doesn't matter how late a receipt is entered.
+    """
+    paid = receipts.where(F.col("booking_id").isNotNull() & F.col("received_date").isNotNull() & ~is_void(F.col("status")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("booking_id", "received_date").agg(F.count(F.lit(1)).alias("receipts"))
+        days.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    q = paid.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _run(q, receipts.sparkSession, available_now)
+
+
+def dormant_bookings(payment_days: DataFrame, as_of: dt.date | str, days: int = DORMANT_DAYS) -> DataFrame:
+    """Alerts that stand on ``as_of``: bookings without a payment for ``days`` days or more.
+
+    An alert appears once the days have passed and is gone as soon as a
+    receipt that fills the gap has streamed in. Payments dated after
+    ``as_of`` don't count yet.
+    """
+    day = F.lit(str(as_of)).cast("date")
+    last = payment_days.where(F.col("received_date") <= day).groupBy("booking_id").agg(
+        F.max("received_date").alias("last_received"), F.sum("receipts").cast("long").alias("receipts")
+    )
+    alert = F.date_add("last_received", days)
+    return last.where(alert <= day).select("booking_id", "last_received", alert.alias("alert_date"), "receipts")
+
+
 def booking_report_stream(
     allocations: DataFrame,
     schedule: DataFrame,
@@ -200,3 +237,10 @@ JOIN payment_schedule s ON s.id = a.object_id
 JOIN customer_receipts r ON r.id = a.receipt_id
 WHERE r.recieved_date IS NOT NULL AND r.recieved_date - s.due_date >= {ALERT_DAYS}
 """
+
+DORMANT_BOOKINGS_SQL = f"""
+SELECT booking_id, max(recieved_date) AS last_received, CAST(max(recieved_date) + {DORMANT_DAYS} AS DATE) AS alert_date, count(*) AS receipts
+FROM customer_receipts
+WHERE booking_id IS NOT NULL AND recieved_date <= DATE '2024-12-31' AND coalesce(lower(trim(status)), '') NOT IN ('bounced', 'cancelled')
+GROUP BY booking_id HAVING max(recieved_date) + {DORMANT_DAYS} <= DATE '2024-12-31'
+"""
