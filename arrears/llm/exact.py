@@ -5,13 +5,16 @@ leading key bits points at buckets. While some bucket holds more keys than its
 capacity, the directory doubles and overfull buckets split on the next bit, so
 buckets are contiguous key ranges of bounded load, however uneven the keys.
 
-Texts are grouped by key and form; the directory only lays out the index
-files. Copies are combined before the
-shuffle, so a group holding a third of all rows arrives as one record per
-input task. Different texts under one key are chained: records are told apart
-by comparing the texts themselves, never by the key alone. The index is
-written in key order with each record's bucket, so that a later lookup opens
-only the files of the buckets it needs.
+Every bucket has one owner task, which holds all records of its key range. It
+merges the records of equal texts, chains different texts that share a key and
+names the row of each text that stays. Texts are told apart by all bytes of
+their SHA-256 digest, never by the key alone, so that the texts themselves
+stay where they are.
+
+Before records travel to their owners, each input task merges its own copies:
+a text that a third of all rows repeat arrives as one record per input task.
+The index is written bucket by bucket in key order, so that a later lookup
+opens only the files of the buckets it needs.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ _LAST_ID = 2**63 - 1
 
 @dataclass(frozen=True)
 class Index:
-    """``entries``: id, key and digest per document; ``records``: one row per distinct text."""
+    """``entries``: id, key and digest per document; ``records``: one row per distinct text, with its place in its key's chain."""
 
     entries: DataFrame
     records: DataFrame
@@ -90,25 +93,26 @@ def build_index(
     text = F.col(text_col)
     norm = normalised(text)
     key = F.shiftleft(F.xxhash64(norm), 64 - key_bits)
-    entries = saved(docs.select(F.col(id_col).alias("id"), key.alias("key"), F.sha2(norm, 256).alias("digest")), "exact-entries")
-    directory, depth = bucket_directory(entries.select("key").distinct(), capacity, max_depth)
-
-    # One number orders the rows of a group, so that copies combine before the shuffle.
-    ids = F.lit(str(2**64)).cast("decimal(20,0)")
-    last = F.lit(_LAST_ID).cast("decimal(19,0)")
+    # One number orders the rows of a group, so that merging needs no sort.
+    last, ids = F.lit(_LAST_ID).cast("decimal(19,0)"), F.lit(str(2**64)).cast("decimal(20,0)")
     place = last - F.coalesce(F.col(id_col), F.lit(_LAST_ID)).cast("decimal(19,0)")
     rank = (F.coalesce(F.length(text), F.lit(0)).cast("decimal(10,0)") * ids + place).cast("decimal(38,0)")
-    chained = (
-        docs.select(key.alias("key"), norm.alias("norm"), rank.alias("rank"))
-        .groupBy("key", "norm")
-        .agg(F.count(F.lit(1)).alias("group_size"), F.max("rank").alias("rank"))
+    entries = saved(
+        docs.select(F.col(id_col).alias("id"), key.alias("key"), F.unhex(F.sha2(norm, 256)).alias("digest"), rank.alias("rank")), "exact-entries"
     )
+    directory, depth = bucket_directory(entries.select("key").distinct(), capacity, max_depth)
+
+    merged = [F.sum("n").alias("n"), F.max("rank").alias("rank")]
+    text_keys = ["bucket", "key", "digest"]
+    slots = entries.select("key", "digest", "rank", F.lit(1).cast("long").alias("n"), slot(F.col("key"), depth).alias("slot"), F.spark_partition_id().alias("task"))
+    located = slots.join(F.broadcast(directory), "slot")  # at most 2**max_depth slots
+    sent = located.groupBy(*text_keys, "task").agg(*merged)
+    # From here on a bucket's records are in one task: merging and chaining move nothing.
+    owned = sent.repartition("bucket").groupBy(*text_keys).agg(*merged)
+    chained = owned.withColumn("link", F.row_number().over(Window.partitionBy("bucket", "key").orderBy("digest")))
     keep_id = F.nullif((last - F.col("rank") % ids).cast("long"), F.lit(_LAST_ID))
-    records = chained.select(
-        "key", slot(F.col("key"), depth).alias("slot"), F.sha2("norm", 256).alias("digest"), "group_size", keep_id.alias("keep_id")
-    )
-    located = records.join(F.broadcast(directory), "slot").drop("slot")  # at most 2**max_depth slots
-    return Index(entries, saved(located.repartitionByRange("key").sortWithinPartitions("key"), "exact-index"))
+    records = chained.select(*text_keys, "link", F.col("n").alias("group_size"), keep_id.alias("keep_id"))
+    return Index(entries, saved(records, "exact-index"))
 
 
 def exact_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **index: int) -> DataFrame:
@@ -124,14 +128,14 @@ def exact_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         "keep_id",
         "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.col("digest").alias("text_sha256"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def without_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **index: int) -> DataFrame:
     """``docs`` with exactly one row of each group of equal texts, all columns unchanged."""
     records = build_index(docs, id_col=id_col, text_col=text_col, **index).records
-    keepers = records.select(F.col("keep_id").alias("_keep"), F.col("digest").alias("_digest"))
-    marked = docs.withColumn("_own", F.sha2(normalised(F.col(text_col)), 256))
-    held = marked.join(keepers, F.col(id_col).eqNullSafe(F.col("_keep")) & (F.col("_own") == F.col("_digest")), "left_semi")
-    return held.dropDuplicates([id_col, "_own"]).drop("_own")
+    keys = ["_place", "_digest"]
+    keepers = records.select(F.coalesce("keep_id", F.lit(_LAST_ID)).alias("_place"), F.col("digest").alias("_digest"))
+    own = {"_place": F.coalesce(F.col(id_col), F.lit(_LAST_ID)).cast("long"), "_digest": F.unhex(F.sha2(normalised(F.col(text_col)), 256))}
+    return docs.withColumns(own).join(keepers, keys, "left_semi").dropDuplicates(keys).drop(*keys)

@@ -35,16 +35,14 @@ def word_tokens(text: Column) -> Column:
 
 def share_out(budget: float, supply: Mapping[str | None, float], weight: Mapping[str | None, float]) -> dict[str | None, float]:
     """Split ``budget`` by weight; what one can't supply goes to the others by weight."""
-    given: dict[str | None, float] = {}
-    open_names = {n for n in supply if weight[n] > 0}
-    while open_names:
-        unit = max(budget - sum(given.values()), 0.0) / sum(weight[n] for n in open_names)
-        short = {n for n in open_names if supply[n] <= unit * weight[n]}
-        if not short:
-            return {n: 0.0 for n in supply} | given | {n: unit * weight[n] for n in open_names}
-        given |= {n: float(supply[n]) for n in short}
-        open_names -= short
-    return {n: 0.0 for n in supply} | given
+    given = dict.fromkeys(supply, 0.0)
+    scarce_first = sorted((n for n in supply if weight[n] > 0), key=lambda n: supply[n] / weight[n])
+    open_weight = sum(weight[n] for n in scarce_first)
+    for name in scarce_first:
+        given[name] = min(float(supply[name]), max(budget, 0.0) * weight[name] / open_weight)
+        budget -= given[name]
+        open_weight -= weight[name]
+    return given
 
 
 def leaf_budgets(budget: float, supply: Mapping[Path, float], weights: Mapping[Path, float]) -> dict[Path, float]:
@@ -57,18 +55,18 @@ def leaf_budgets(budget: float, supply: Mapping[Path, float], weights: Mapping[P
     def usable(path: Path) -> bool:
         return all(weights.get(path[: i + 1], 1.0) > 0 for i in range(len(path)))
 
-    def descend(prefix: Path, amount: float) -> dict[Path, float]:
+    def descend(prefix: Path, below: Mapping[Path, float], amount: float) -> dict[Path, float]:
         depth = len(prefix)
-        below = {p: s for p, s in supply.items() if p[:depth] == prefix}
         if prefix in below:
             return {prefix: amount}
-        held: dict[str | None, float] = {}
+        branches: dict[str | None, dict[Path, float]] = {}
         for path, tokens in below.items():
-            held[path[depth]] = held.get(path[depth], 0.0) + (tokens if usable(path) else 0.0)
+            branches.setdefault(path[depth], {})[path] = tokens
+        held = {name: sum(t for p, t in leaves.items() if usable(p)) for name, leaves in branches.items()}
         shares = share_out(amount, held, {n: weights.get((*prefix, n), 1.0) for n in held})
-        return {leaf: b for name, share in shares.items() for leaf, b in descend((*prefix, name), share).items()}
+        return {leaf: b for name, share in shares.items() for leaf, b in descend((*prefix, name), branches[name], share).items()}
 
-    return descend((), budget) if supply else {}
+    return descend((), supply, budget) if supply else {}
 
 
 def mix_to_weights(

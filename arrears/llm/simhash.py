@@ -139,8 +139,10 @@ def near_duplicate_groups(docs: DataFrame, *, shingle: int, max_bits: int, id_co
     links = fingerprint_links(distinct.select("fp"), max_bits)
     labels = component_labels(links).select(F.col("node").alias("fp"), "component")
     members = distinct.join(labels, "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
-    named = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = members.join(named, "component").select("fp", "component_id")
+    # Joined from tables, a group or a text that many rows share can be split over tasks.
+    members = saved(members, "simhash-members")
+    named = saved(members.groupBy("component").agg(F.min("first").alias("component_id")), "simhash-groups")
+    groups = saved(members.join(named, "component").select("fp", "component_id"), "simhash-names")
     return prints.join(groups, "fp").select(id_col, "fp", "component_id")
 
 

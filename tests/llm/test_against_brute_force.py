@@ -53,6 +53,15 @@ def test_exact_groups_with_and_without_colliding_keys(spark):
         assert exact.without_copies(odd_docs(spark), **index).count() == n_texts
 
 
+def test_each_bucket_has_one_owner_and_chains_its_keys(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id % 700) AS text").repartition(5)
+    records = exact.build_index(docs, key_bits=6, capacity=4, max_depth=5).records
+    owners = records.select("bucket", "key", "link", F.input_file_name().alias("file")).toPandas()
+    assert len(owners) == 700 and owners.bucket.nunique() > 10
+    assert (owners.groupby("bucket").file.nunique() == 1).all()
+    assert all(sorted(links) == list(range(1, len(links) + 1)) for _, links in owners.groupby("key").link)
+
+
 def test_buckets_split_until_they_fit(spark):
     keys = spark.range(4000).select(F.xxhash64("id").alias("key"))
     directory, depth = exact.bucket_directory(keys, capacity=300, max_depth=10)
@@ -296,6 +305,17 @@ def test_shortages_go_to_siblings_before_ancestors():
     assert sum(mixing.leaf_budgets(5000, supply, {("b",): 3}).values()) == 1510
 
 
+def test_budgets_of_many_leaves():
+    """A hundred thousand leaves are settled at once; every one gets the same share or all it has."""
+    supply = {(f"d{i % 10}", f"l{i % 70}", f"s{i}"): float(i % 1000 + 1) for i in range(100_000)}
+    budgets = mixing.leaf_budgets(0.5 * sum(supply.values()), supply, {})
+    assert abs(sum(budgets.values()) / sum(supply.values()) - 0.5) < 1e-9
+    for branch in (("d3", "l3"), ("d9", "l69")):
+        own = {p: b for p, b in budgets.items() if p[:2] == branch}
+        most = max(own.values())
+        assert all(abs(b - min(most, supply[p])) < 1e-6 for p, b in own.items())
+
+
 def test_pipeline_mix_reaches_its_weights_beside_a_dominant_source(spark):
     chance = random.Random(12)
     sources = ["src0"] * 10 + [f"src{i}" for i in range(1, 20)]  # src0 holds a third of all words
