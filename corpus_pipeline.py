@@ -1,17 +1,20 @@
 """From raw documents to packed training sequences, one stage after another.
 
-Each stage reads what the one before it wrote, so a failed run can start
-again at the stage that failed.
+Each stage reads what the one before it wrote. A run with a name can be
+started again after a failure and continues at the stage that failed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm import exact, packing, rule_classifier, simhash
 from arrears.llm.queries import MIX_EPOCHS, SIMHASH, documents, mixed_sources, quality_model, vocabulary
-from arrears.llm.shared_tables import saved
+from arrears.operators.runtime import output_root
+from arrears.sinks.versioned import current_version, publish, read_current
 
 REJECT_BELOW = 0.5  # quality score
 
@@ -51,9 +54,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is written and read again."""
+def run(spark: SparkSession, sf_dir: str, run_name: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents; each result is written and read again.
+
+    With a ``run_name``, stages that an earlier run of that name has finished
+    are read instead of repeated. That needs the setting ``arrears.output.dir``,
+    so that both runs look in the same folder.
+    """
+    folder = f"{output_root(spark)}/corpus-{run_name or uuid.uuid4().hex}"
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        table = f"{folder}/{name.replace(' ', '-')}"
+        if current_version(spark, table) is None:
+            publish(stage(spark, docs, sf_dir), table)
+        docs = read_current(spark, table)
     return docs

@@ -83,3 +83,24 @@ def test_pipeline_runs_through(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").isEmpty()
     assert not packed.isEmpty()
+
+
+def test_pipeline_continues_at_the_stage_that_failed(spark, monkeypatch):
+    docs = odd_docs(spark).where("doc_id < 5")
+    ran = []
+
+    def stage(name):
+        def run(spark, docs, folder):
+            ran.append(name)
+            if len(ran) == 2:
+                raise OSError("lost connection")
+            return docs.where(F.col("doc_id") != int(name))
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "documents", lambda spark, folder: docs)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("1"), stage("2"), stage("3")])
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, "", run_name="nightly")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, "", run_name="nightly").collect()} == {0, 4}
+    assert ran == ["1", "2", "2", "3"]
