@@ -7,8 +7,9 @@ three quarters of its documents, so that junk can't widen the bounds it is
 judged by. Documents beyond the 99 % point of the Mahalanobis distance are
 rejected, as are those that fail two plain rules.
 
-The estimate reads every document. One concentration step measures distances
-from the last estimate and adds up moments by group and distance class, so
+The estimate starts from each group's quartiles and medians, and the start that
+ends with the smallest determinant counts. It reads every document. One
+concentration step measures distances from the last estimate and adds up moments by group and distance class, so
 groups of any size are combined before the shuffle and only a few hundred
 rows a group reach the task that forms the next estimate.
 """
@@ -29,7 +30,9 @@ CORE = 0.75  # share of a group that the estimate rests on
 CONSISTENCY = 1.36  # makes the core's covariance that of a whole normal sample, for 6 measures
 LIMIT = 16.81  # 99 % point of chi-square with 6 degrees of freedom
 STEPS = 6
+STARTS = (0.5, 0.25, 0.75)  # quantiles of the measures from which an estimate starts
 MIN_WORDS, MAX_REPEATED = 50, 50
+_ESTIMATE = "grp string, start int, centre array<double>, inverse array<double>, determinant double"
 _PAIRS = [(i, j) for i in range(len(MEASURES)) for j in range(i + 1)]
 
 
@@ -68,7 +71,16 @@ def core_estimate(classes: pd.DataFrame) -> pd.DataFrame:
         cov[i, j] += spread
         cov[j, i] = cov[i, j]
     inverse = np.linalg.inv(cov)
-    return pd.DataFrame({"grp": [classes["grp"].iloc[0]], "centre": [centre], "inverse": [np.array([inverse[p] for p in _PAIRS])]})
+    own = classes.iloc[0]
+    return pd.DataFrame(
+        {
+            "grp": [own["grp"]],
+            "start": [own["start"]],
+            "centre": [centre],
+            "inverse": [np.array([inverse[p] for p in _PAIRS])],
+            "determinant": [np.linalg.det(cov)],
+        }
+    )
 
 
 def _next_estimate(rows: DataFrame, estimate: DataFrame) -> DataFrame:
@@ -76,20 +88,19 @@ def _next_estimate(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     x = [F.get("x", F.lit(i)) for i in range(len(MEASURES))]
     classes = (
         rows.join(estimate, "grp")
-        .groupBy("grp", nearest_first.alias("class"))
+        .groupBy("grp", "start", nearest_first.alias("class"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             *[F.sum(v).alias(f"s{i}") for i, v in enumerate(x)],
             *[F.sum(x[i] * x[j]).alias(f"p{n}") for n, (i, j) in enumerate(_PAIRS)],
         )
         .select(
-            "grp", "class", "n",
+            "grp", "start", "class", "n",
             F.array(*[f"s{i}" for i in range(len(x))]).alias("sums"),
             F.array(*[f"p{n}" for n in range(len(_PAIRS))]).alias("products"),
         )
     )
-    found = classes.groupBy("grp").applyInPandas(core_estimate, "grp string, centre array<double>, inverse array<double>")
-    return saved(found, "outlier-estimate")
+    return saved(classes.groupBy("grp", "start").applyInPandas(core_estimate, _ESTIMATE), "outlier-estimate")
 
 
 def quality_rules(
@@ -109,17 +120,20 @@ def quality_rules(
     stats = saved(stats.withColumn("base_failed", failed), "outlier-stats")
 
     judged = stats.where(~F.col("base_failed")).select("grp", "n_words", *[c.alias(n) for n, c in _measured().items()])
-    middles = judged.groupBy("grp").agg(F.array(*[F.percentile_approx(m, 0.5, 1000) for m in MEASURES]).alias("middle"))
-    start = [1 / MEASURES[m] ** 2 if i == j else 0.0 for i, j in _PAIRS for m in [list(MEASURES)[i]]]
-    estimate = saved(middles.select("grp", "middle", F.col("middle").alias("centre"), F.array(*map(F.lit, start)).alias("inverse")), "outlier-start")
+    quantiles = judged.groupBy("grp").agg(*[F.percentile_approx(m, list(STARTS), 1000).alias(m) for m in MEASURES])
+    centres = F.array(*[F.array(*[F.get(m, F.lit(i)) for m in MEASURES]) for i in range(len(STARTS))])
+    loose = [1 / MEASURES[m] ** 2 if i == j else 0.0 for i, j in _PAIRS for m in [list(MEASURES)[i]]]
+    started = saved(quantiles.select("grp", centres.alias("centres")), "outlier-start")
+    estimate = started.select("grp", F.posexplode("centres").alias("start", "centre"), F.array(*map(F.lit, loose)).alias("inverse"))
 
     # Statistics of short texts scatter more; drawing them in by their length evens that out.
     steady = F.sqrt(F.col("n_words") / (F.col("n_words") + 100))
     vectors = F.array(*[F.get("middle", F.lit(i)) + (c - F.get("middle", F.lit(i))) * steady for i, c in enumerate(_measured().values())])
-    rows = stats.join(estimate.select("grp", "middle"), "grp", "left").withColumn("x", vectors).drop("middle")
-    estimate = estimate.drop("middle")
+    middles = started.select("grp", F.get("centres", F.lit(0)).alias("middle"))
+    rows = stats.join(middles, "grp", "left").withColumn("x", vectors).drop("middle")
     for _ in range(STEPS):
         estimate = _next_estimate(rows.where(~F.col("base_failed")).select("grp", "x"), estimate)
-    measured = rows.join(estimate, "grp", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+    tightest = estimate.groupBy("grp").agg(F.min_by(F.struct("centre", "inverse"), F.struct("determinant", "start")).alias("best"))
+    measured = rows.join(tightest.select("grp", "best.*"), "grp", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= LIMIT)
     return measured.withColumn("kept", kept).drop("grp", "x", "centre", "inverse")

@@ -6,6 +6,7 @@ import re
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 from hypothesis import given, settings
@@ -258,6 +259,19 @@ def test_outliers_are_junk_and_clean_text_stays(spark):
     assert all(kept[i] == (i % 5 != 0) for i in kept)
 
 
+def test_core_is_the_tightest_of_all_subsets(spark):
+    """The nine of twelve texts with the smallest determinant, found by trying all subsets, are kept."""
+    chance = random.Random(14)
+    texts = [sentence(chance, 200) for _ in range(12)]
+    texts[:3] = [t.upper().replace(" ", " ## ", 60 + 20 * i) for i, t in enumerate(texts[:3])]
+    judged = outliers.quality_rules(spark.createDataFrame([(i, t, "en", "src0", None) for i, t in enumerate(texts)], SCHEMA))
+    stats = {r.doc_id: r for r in judged.collect()}
+    x = np.array([[s.word_chars / s.n_words, s.n_symbols / s.word_chars, s.n_capitals / s.word_chars] for _, s in sorted(stats.items())])
+    floor = np.diag([0.2, 0.02, 0.02]) ** 2
+    best = min(combinations(range(12), 9), key=lambda chosen: np.linalg.det(np.cov(x[list(chosen)].T, bias=True) + floor))
+    assert {i for i, s in stats.items() if s.kept} == set(best) == set(range(3, 12))
+
+
 def test_rules_learn_quality(spark):
     docs = spark.createDataFrame(mixed_quality(), SCHEMA)
     labels = docs.select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
