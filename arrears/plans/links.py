@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arrears.operators.components import component_labels
 from arrears.operators.dedup import distinct_allocations
+from arrears.operators.runtime import materialize
 
 
 def payment_link_components(schedule: DataFrame, allocations: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -36,7 +37,9 @@ def payment_link_components(schedule: DataFrame, allocations: DataFrame, receipt
     labelled = nodes.join(labels, "node", "left").select(
         F.col("node").alias("booking_id"), F.coalesce("component", "node").alias("component")
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    # Joined from saved rows, a component that holds many bookings can be split over tasks.
+    labelled = materialize(labelled)
+    sizes = materialize(labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size")))
     return labelled.join(sizes, "component").select("booking_id", "component", "size")
 
 
