@@ -134,6 +134,8 @@ def quality_rules(
     for _ in range(STEPS):
         estimate = _next_estimate(rows.where(~F.col("base_failed")).select("grp", "x"), estimate)
     tightest = estimate.groupBy("grp").agg(F.min_by(F.struct("centre", "inverse"), F.struct("determinant", "start")).alias("best"))
-    measured = rows.join(tightest.select("grp", "best.*"), "grp", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+    # A table of one row per group is sent to the documents; those of a large group stay where they are.
+    tightest = saved(tightest.select("grp", "best.*"), "outlier-bounds")
+    measured = rows.join(tightest, "grp", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= LIMIT)
     return measured.withColumn("kept", kept).drop("grp", "x", "centre", "inverse")
