@@ -1,19 +1,23 @@
 """Remove passages that already occur earlier in the corpus.
 
-A passage is a window of ``WINDOW`` words. Documents are parsed relative to
-everything before them, in the manner of Lempel-Ziv factoring: the longest
-runs of windows found earlier are factors, and their words are removed.
-
-Comparing all windows would shuffle the corpus many times over, so the parse
-goes through an index of reference blocks. Each window's block is the run of
-``BLOCK`` words with the smallest hash in it. Equal windows have equal blocks
-in equal places, and about one word in eight starts a block. Only windows
-whose block occurs twice can be part of a factor. Those, and so the places
-where factors begin and end, are checked by 96-bit hashes of all their words
-against the earliest document that has them.
-
-Whole copies are settled by a 128-bit digest first, so a text that a third of
-all rows repeat is parsed once.
+A passage is a window of ``WINDOW`` words. Documents are factored against all
+earlier text, as in relative Lempel-Ziv parsing, and what the factors cover is
+removed.
+
+- Texts are cut into phrases where their own words say so: each window picks
+  the run of ``BLOCK`` words with the smallest hash in it, and the neighbouring
+  windows that pick the same block form a phrase. Equal passages are therefore
+  cut alike, wherever they stand.
+- All phrases of the corpus, indexed by block, are the reference. A phrase
+  that stands earlier belongs to a factor as a whole, and a factor grows over
+  as many such phrases as follow each other.
+- Where a factor begins or ends, the passage goes on into a phrase that is new
+  only in part. Such a phrase shares its block with different phrases, and
+  its windows are compared one by one.
+
+So most of a repeated passage takes one comparison for about eight words, and
+still no window is missed. Whole copies are settled by a 128-bit digest first,
+and only the first text of a group of copies is cut into phrases.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
@@ -35,35 +39,50 @@ WINDOW = 20
 BLOCK = 6
 _EMPTY_SHA = hashlib.sha256(b"").hexdigest()
 _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_NO_POSITIONS = np.empty(0, np.int64)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
-def run_hashes(hashes: np.ndarray, width: int, odd: np.uint64) -> np.ndarray:
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` words, from the words' hashes."""
     n = len(hashes) - width + 1
-    total = np.zeros(max(n, 0), np.uint64)
-    for i in range(width if n > 0 else 0):
-        total = total * odd + hashes[i : i + n]
+    total = np.zeros(n, np.uint64)
+    for i in range(width):
+        total = total * _ODD[0] + hashes[i : i + n]
     return total ^ (total >> np.uint64(29))
 
 
-def window_blocks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every run of ``BLOCK`` words, first word of each window's block)."""
-    blocks = run_hashes(hashes, BLOCK, _ODD[0])
-    if len(hashes) < WINDOW:
-        return blocks, _NO_POSITIONS
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, odd: np.uint64) -> np.ndarray:
+    """Hash of the words from each start up to its end, wherever they stand in the text."""
+    powers = np.full(len(hashes) + 1, odd)
+    powers[0] = 1
+    powers = np.cumprod(powers, dtype=np.uint64)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[:-1], dtype=np.uint64, out=sums[1:])
+    # Multiplying by the power that is left up to the text's end would depend on its length; the inverse doesn't.
+    inverse = np.full(len(hashes) + 1, np.uint64(pow(int(odd), -1, 2**64)))
+    inverse[0] = 1
+    total = (sums[ends] - sums[starts]) * np.cumprod(inverse, dtype=np.uint64)[starts]
+    return total ^ (total >> np.uint64(29))
+
+
+def phrases(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(block, hash of all words, first window, number of windows) of each phrase of a text with a window."""
+    blocks = run_hashes(hashes, BLOCK)
     inside = sliding_window_view(blocks, WINDOW - BLOCK + 1)
-    return blocks, inside.argmin(axis=1) + np.arange(len(inside))
+    chosen = inside.argmin(axis=1) + np.arange(len(inside))
+    starts = np.flatnonzero(np.diff(chosen, prepend=-1))
+    sizes = np.diff(starts, append=len(chosen))
+    return blocks[chosen[starts]], span_hashes(hashes, starts, starts + sizes + WINDOW - 1, _ODD[1]), starts, sizes
 
 
-def window_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """96-bit key of every window as a 64-bit and a 32-bit part."""
+def window_keys(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """96-bit keys of the windows that start at the given words, as a 64-bit and a 32-bit part."""
     mixed = (hashes ^ (hashes >> np.uint64(31))) * _ODD[1]
-    first, second = run_hashes(hashes, WINDOW, _ODD[0]), run_hashes(mixed ^ (mixed >> np.uint64(30)), WINDOW, _ODD[1])
+    first = span_hashes(hashes, at, at + WINDOW, _ODD[0])
+    second = span_hashes(mixed ^ (mixed >> np.uint64(30)), at, at + WINDOW, _ODD[1])
     return first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
@@ -74,76 +93,95 @@ def seen_before(keys: np.ndarray) -> np.ndarray:
     return seen
 
 
-def kept_words(words: list[bytes], windows: np.ndarray) -> list[bytes]:
-    """The words that none of the given windows covers."""
+def kept_words(words: list[bytes], starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The words outside all factors, each given by its first window and number of windows."""
     edges = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edges, windows, 1)
-    np.add.at(edges, windows + WINDOW, -1)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + sizes + WINDOW - 1, -1)
     return [w for w, covered in zip(words, np.cumsum(edges)[:-1]) if not covered]
 
 
-def _sha(words: list[bytes]) -> str:
-    return hashlib.sha256(b" ".join(words)).hexdigest()
+_TEXT = "content binary, n_words long, sha256 string, packed binary"
+_PHRASES = "blocks array<long>, phrases array<long>, starts array<int>, sizes array<int>, again array<boolean>"
+_ENDS = "row long, first long, packed binary, starts array<int>, sizes array<int>, keys array<long>, more array<int>, at array<int>"
 
 
-_BLOCKS = "content binary, n_words long, sha256 string, blocks array<long>, places array<int>, again array<boolean>"
-
-
-def _blocks(texts: pd.Series) -> pd.DataFrame:
+def _texts(texts: pd.Series) -> pd.DataFrame:
+    pack = zstandard.ZstdCompressor(level=3).compress
     rows = []
     for text in texts:
         words = (text or b"").split()
-        blocks, chosen = window_blocks(word_hashes(words)) if len(words) >= WINDOW else (_NO_POSITIONS, _NO_POSITIONS)
-        places = np.unique(chosen)
-        found = blocks[places].view(np.int64)
         joined = b" ".join(words)
-        twice = np.isin(found, found[seen_before(found)])
-        rows.append((xxh3_128_digest(joined), len(words), hashlib.sha256(joined).hexdigest(), found, places.astype(np.int32), twice))
-    return pd.DataFrame(rows, columns=["content", "n_words", "sha256", "blocks", "places", "again"])
-
-
-def _packed(texts: pd.Series) -> pd.Series:
-    pack = zstandard.ZstdCompressor(level=3).compress
-    return texts.map(lambda t: pack(t or b""))
+        rows.append((xxh3_128_digest(joined), len(words), hashlib.sha256(joined).hexdigest(), pack(joined) if len(words) >= WINDOW else None))
+    return pd.DataFrame(rows, columns=["content", "n_words", "sha256", "packed"])
 
 
 def _unpacked(text: bytes) -> list[bytes]:
     return zstandard.ZstdDecompressor().decompress(text).split()
 
 
-def _candidate_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Windows whose block occurs twice: where each first stands in its document, and where it is repeated there.
+def _phrases(texts: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text in texts:
+        blocks, found, starts, sizes = phrases(word_hashes(_unpacked(text)))
+        rows.append((blocks.view(np.int64), found.view(np.int64), starts.astype(np.int32), sizes.astype(np.int32), seen_before(found)))
+    return pd.DataFrame(rows, columns=["blocks", "phrases", "starts", "sizes", "again"])
 
-    Only for the text that the blocks came from, should several share an id.
-    """
+
+def _factor_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keys of all windows in phrases at factor ends. Those that repeat in their own document join its factors."""
     for batch in batches:
         rows = []
-        for content, first, packed, places in zip(batch["content"], batch["first"], batch["packed"], batch["places"]):
-            words = _unpacked(packed)
-            if xxh3_128_digest(b" ".join(words)) != content:
-                continue
-            hashes = word_hashes(words)
-            keys, more = window_keys(hashes)
-            at = np.flatnonzero(np.isin(window_blocks(hashes)[1], places))
-            seen = seen_before(keys[at])
-            new = at[~seen]
-            rows.append((content, first, packed, keys[new], more[new], new.astype(np.int32), at[seen].astype(np.int32)))
-        yield pd.DataFrame(rows, columns=["content", "first", "packed", "keys", "more", "at", "repeated"])
-
-
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Remove the factors of each document: windows found in earlier ones or earlier in itself."""
+        for row, first, packed, spans in zip(batch["row"], batch["first"], batch["packed"], batch["spans"]):
+            starts, sizes, known = (np.array([s[name] for s in spans], np.int64) for name in ("starts", "sizes", "known"))
+            known = known.astype(bool)
+            order = np.argsort(starts[~known])
+            open_starts, open_sizes = starts[~known][order], sizes[~known][order]
+            passed = np.cumsum(open_sizes) - open_sizes
+            at = np.repeat(open_starts - passed, open_sizes) + np.arange(open_sizes.sum())
+            keys, more = window_keys(word_hashes(_unpacked(packed)), at) if len(at) else (at, at)
+            seen = seen_before(keys)
+            starts = np.concatenate([starts[known], at[seen]])
+            sizes = np.concatenate([sizes[known], np.ones(seen.sum(), np.int64)])
+            found = (starts, sizes, keys[~seen], more[~seen], at[~seen])
+            rows.append((row, first, packed, *found))
+        yield pd.DataFrame(rows, columns=["row", "first", "packed", "starts", "sizes", "keys", "more", "at"])
+
+
+def _without_factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for content, packed, repeated, earlier in zip(batch["content"], batch["packed"], batch["repeated"], batch["earlier"]):
+        for row, packed, starts, sizes, earlier in zip(*(batch[c] for c in ("row", "packed", "starts", "sizes", "earlier"))):
             words = _unpacked(packed)
-            kept = kept_words(words, repeated if earlier is None else np.concatenate([repeated, earlier]))
-            rows.append((content, len(words) - len(kept), _sha(kept)))
-        yield pd.DataFrame(rows, columns=["content", "n_removed", "kept_sha256"])
-
+            if earlier is not None:
+                starts, sizes = np.concatenate([starts, earlier]), np.concatenate([sizes, np.ones(len(earlier), np.int64)])
+            kept = kept_words(words, starts, sizes)
+            rows.append((row, len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
+        yield pd.DataFrame(rows, columns=["row", "n_removed", "kept_sha256"])
+
+
+def _factor_spans(texts: DataFrame) -> DataFrame:
+    """Per text the phrases that stand earlier (``known``) and those at factor ends, from its phrases."""
+    phrase = texts.select("row", "first", F.inline(F.arrays_zip("blocks", "phrases", "starts", "sizes", "again")))
+    shared = phrase.groupBy("blocks").agg(
+        F.min("first").alias("earliest"),
+        F.max("first").alias("latest"),
+        (F.min("phrases") != F.max("phrases")).alias("differs"),
+        F.max("again").alias("repeats"),
+    )
+    shared = shared.where((F.col("earliest") < F.col("latest")) | F.col("differs") | F.col("repeats"))
+    # Joined from tables, a very common block or phrase can be split over tasks.
+    shared = saved(shared.select("blocks", "earliest", "differs"), "repeats-blocks")
+    known = F.col("again") | (~F.col("differs") & (F.col("earliest") < F.col("first")))
+    met = phrase.join(shared, "blocks").withColumn("known", known).where(F.col("known") | F.col("differs"))
+    met = saved(met.select("row", "first", "blocks", "phrases", "starts", "sizes", "known"), "repeats-phrases")
 
-def _exploded(parsed: DataFrame, *columns: str) -> DataFrame:
-    return parsed.select("content", F.inline(F.arrays_zip(*columns)))
+    unsure = met.where(~F.col("known"))
+    places = unsure.groupBy("blocks", "phrases").agg(F.min("first").alias("origin"), F.max("first").alias("latest"))
+    places = saved(places.where(F.col("origin") < F.col("latest")).drop("latest"), "repeats-origins")
+    decided = unsure.join(places, ["blocks", "phrases"], "left").withColumn("known", F.coalesce(F.col("origin") < F.col("first"), F.lit(False)))
+    spans = met.where("known").unionByName(decided.drop("origin"))
+    return spans.groupBy("row", "first").agg(F.collect_list(F.struct("starts", "sizes", "known")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,44 +193,29 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     and short texts lose nothing.
     """
     order = F.coalesce(F.col(id_col), F.lit(2**63 - 1))
-    text = F.col(text_col).cast("binary")
-    parsed = docs.select(F.col(id_col), order.alias("place"), F.pandas_udf(_blocks, _BLOCKS)(text).alias("b")).select(id_col, "place", "b.*")
-    parsed = saved(parsed, "repeats-blocks")
-
-    firsts = parsed.where(F.col("n_words") >= WINDOW).groupBy("content").agg(F.min("place").alias("first"))
-    block = _exploded(parsed, "blocks", "places", "again")
-    whose = F.xxhash64("content")
-    twice = (
-        block.groupBy("blocks")
-        .agg(F.min(whose).alias("a"), F.max(whose).alias("b"), F.max("again").alias("again"))
-        .where((F.col("a") != F.col("b")) | F.col("again"))
-        .select("blocks")
-    )
-    twice = saved(twice, "repeats-twice")  # joined from a table, a very common block can be split over tasks
-    marked = block.select("content", "blocks", "places").join(twice, "blocks").groupBy("content").agg(F.collect_set("places").alias("places"))
-
-    # Each marked text is fetched once, from the first document that has it.
-    texts = docs.select(order.alias("first"), F.pandas_udf(_packed, "binary")(text).alias("packed"))
-    fetched = marked.join(firsts, "content").join(texts, "first").select("content", "first", "packed", "places")
-    windows = fetched.mapInPandas(
-        _candidate_windows, "content binary, first long, packed binary, keys array<long>, more array<int>, at array<int>, repeated array<int>"
-    )
-    windows = saved(windows, "repeats-windows")
-
-    window = windows.select("content", "first", F.inline(F.arrays_zip("keys", "more", "at")))
+    text = F.pandas_udf(_texts, _TEXT)(F.col(text_col).cast("binary"))
+    read = docs.select(F.col(id_col), order.alias("place"), F.monotonically_increasing_id().alias("row"), text.alias("t"))
+    texts = saved(read.select(id_col, "place", "row", "t.*"), "repeats-texts")
+
+    origin = F.min(F.struct(F.col("place").alias("first"), "row")).alias("origin")
+    originals = saved(texts.where("packed IS NOT NULL").groupBy("content").agg(origin).select("content", "origin.*"), "repeats-originals")
+    packed = texts.select("row", "packed")
+    cut = originals.select("row", "first").join(packed, "row").select("row", "first", F.pandas_udf(_phrases, _PHRASES)("packed").alias("p"))
+    spans = _factor_spans(saved(cut.select("row", "first", "p.*"), "repeats-cut"))
+
+    ends = saved(spans.join(packed, "row").select("row", "first", "packed", "spans").mapInPandas(_factor_ends, _ENDS), "repeats-ends")
+    window = ends.select("row", "first", F.inline(F.arrays_zip("keys", "more", "at")))
     earliest = window.groupBy("keys", "more").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
-    earliest = earliest.where(F.col("earliest") < F.col("latest")).select("keys", "more", "earliest")
-    factors = window.join(earliest, ["keys", "more"]).where(F.col("earliest") < F.col("first"))
-    factors = factors.groupBy("content").agg(F.collect_list("at").alias("earlier"))
-    found = windows.select("content", "packed", "repeated").join(factors, "content", "left")
-    found = found.where(F.col("earlier").isNotNull() | (F.size("repeated") > 0))
-    cut = found.mapInPandas(
-        _parse, "content binary, n_removed long, kept_sha256 string"
-    )
-
-    known = firsts.join(cut.dropDuplicates(["content"]), "content", "left")
+    earliest = saved(earliest.where(F.col("earliest") < F.col("latest")).drop("latest"), "repeats-windows")
+    earlier = window.join(earliest, ["keys", "more"]).where(F.col("earliest") < F.col("first"))
+    earlier = earlier.groupBy("row").agg(F.collect_list("at").alias("earlier"))
+    factored = ends.select("row", "packed", "starts", "sizes").join(earlier, "row", "left")
+    factored = factored.where(F.col("earlier").isNotNull() | (F.size("starts") > 0))
+    left = factored.mapInPandas(_without_factors, "row long, n_removed long, kept_sha256 string")
+
+    known = saved(originals.join(left, "row", "left").drop("row"), "repeats-left")
     whole_copy = F.col("place") > F.col("first")
-    return parsed.select(id_col, "place", "content", "n_words", "sha256").join(known, "content", "left").select(
+    return texts.select(id_col, "place", "content", "n_words", "sha256").join(known, "content", "left").select(
         id_col,
         "n_words",
         F.when(whole_copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),

@@ -117,8 +117,9 @@ def test_crowded_blocks_lose_no_link(spark):
     assert sets[0] == sets[1]
 
 
-def test_repeated_passages(spark):
-    rows = [(named(i), (t or "").encode().split()) for i, t, *_ in odd_rows()]
+def without_repeats(rows: list[tuple]) -> Counter:
+    """What is left of (id, text) rows when every window of 20 words is compared with all earlier ones."""
+    rows = [(named(i), (t or "").encode().split()) for i, t in rows]
     first = {}
     for i, words in rows:
         for at in range(len(words) - 19):
@@ -129,8 +130,29 @@ def test_repeated_passages(spark):
         gone = {at + j for at in range(len(words) - 19) if first[tuple(words[at : at + 20])] < (i, at) for j in range(20)}
         kept = b" ".join(w for j, w in enumerate(words) if j not in gone)
         expected[i, len(words), len(gone), hashlib.sha256(kept).hexdigest()] += 1
+    return expected
+
+
+def test_repeated_passages(spark):
     found = repeats.remove_repeats(odd_docs(spark)).collect()
-    assert Counter((named(r.doc_id), r.n_words, r.n_removed, r.kept_sha256) for r in found) == expected
+    assert Counter((named(r.doc_id), r.n_words, r.n_removed, r.kept_sha256) for r in found) == without_repeats([r[:2] for r in odd_rows()])
+
+
+def test_passages_cut_and_joined_anywhere(spark):
+    """Pieces of a few sources in any order and length, with changed words, and texts that repeat a short cycle."""
+    chance = random.Random(8)
+    sources = [sentence(chance, 200).split() for _ in range(4)] + [(sentence(chance, n).split() * 200)[:200] for n in (1, 2, 7, 19, 23)]
+    rows = []
+    for i in range(150):
+        words = []
+        for _ in range(chance.randrange(1, 5)):
+            source, at = chance.choice(sources), chance.randrange(190)
+            words += source[at : at + chance.randrange(5, 90)]
+        for _ in range(chance.randrange(3)):
+            words[chance.randrange(len(words))] = f"changed{chance.randrange(5)}"
+        rows.append((chance.choice([i, i, i, i // 2, None]), " ".join(words)))
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((named(r.doc_id), r.n_words, r.n_removed, r.kept_sha256) for r in found) == without_repeats(rows)
 
 
 def test_tokens_come_back_from_packed_sequences(spark):
