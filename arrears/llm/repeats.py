@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -39,10 +40,39 @@ WINDOW = 20
 BLOCK = 6
 _EMPTY_SHA = hashlib.sha256(b"").hexdigest()
 _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_BYTES = np.array([xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+_SLICE = 1 << 20
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+@cache
+def _powers(odd: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    up, down = np.full(size, odd, np.uint64), np.full(size, pow(odd, -1, 2**64), np.uint64)
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, odd: np.uint64) -> np.ndarray:
+    """Hash of the values from each start up to its end; equal spans have equal hashes wherever they stand."""
+    up, down = _powers(int(odd), 1 << len(values).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[: len(values)], out=sums[1:])
+    total = (sums[ends] - sums[starts]) * down[starts]
+    total = (total ^ (total >> np.uint64(32))) * _ODD[0]
+    return total ^ (total >> np.uint64(29))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """Hash of each word of a text whose words are joined by one space; about ``_SLICE`` bytes are worked on at once."""
+    found, at = [], 0
+    while at < len(text):
+        end = text.find(b" ", at + _SLICE)
+        end = len(text) if end < 0 else end
+        part = np.frombuffer(text, np.uint8, end - at, at)
+        gaps = np.flatnonzero(part == ord(" "))
+        found.append(span_hashes(_BYTES[part], np.append(0, gaps + 1), np.append(gaps, len(part)), _ODD[1]))
+        at = end + 1
+    return np.concatenate(found)
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -54,27 +84,13 @@ def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
-def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, odd: np.uint64) -> np.ndarray:
-    """Hash of the words from each start up to its end, wherever they stand in the text."""
-    powers = np.full(len(hashes) + 1, odd)
-    powers[0] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * powers[:-1], dtype=np.uint64, out=sums[1:])
-    # Multiplying by the power that is left up to the text's end would depend on its length; the inverse doesn't.
-    inverse = np.full(len(hashes) + 1, np.uint64(pow(int(odd), -1, 2**64)))
-    inverse[0] = 1
-    total = (sums[ends] - sums[starts]) * np.cumprod(inverse, dtype=np.uint64)[starts]
-    return total ^ (total >> np.uint64(29))
-
-
 def phrases(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(block, hash of all words, first window, number of windows) of each phrase of a text with a window."""
     blocks = run_hashes(hashes, BLOCK)
     inside = sliding_window_view(blocks, WINDOW - BLOCK + 1)
     chosen = inside.argmin(axis=1) + np.arange(len(inside))
-    starts = np.flatnonzero(np.diff(chosen, prepend=-1))
-    sizes = np.diff(starts, append=len(chosen))
+    edges = np.concatenate([[0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [len(chosen)]])
+    starts, sizes = edges[:-1], edges[1:] - edges[:-1]
     return blocks[chosen[starts]], span_hashes(hashes, starts, starts + sizes + WINDOW - 1, _ODD[1]), starts, sizes
 
 
@@ -116,30 +132,26 @@ def _texts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["content", "n_words", "sha256", "packed"])
 
 
-def _unpacked(text: bytes) -> list[bytes]:
-    return zstandard.ZstdDecompressor().decompress(text).split()
-
-
 def _phrases(texts: pd.Series) -> pd.DataFrame:
-    rows = []
+    rows, unpack = [], zstandard.ZstdDecompressor().decompress
     for text in texts:
-        blocks, found, starts, sizes = phrases(word_hashes(_unpacked(text)))
+        blocks, found, starts, sizes = phrases(word_hashes(unpack(text)))
         rows.append((blocks.view(np.int64), found.view(np.int64), starts.astype(np.int32), sizes.astype(np.int32), seen_before(found)))
     return pd.DataFrame(rows, columns=["blocks", "phrases", "starts", "sizes", "again"])
 
 
 def _factor_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keys of all windows in phrases at factor ends. Those that repeat in their own document join its factors."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
-        for row, first, packed, spans in zip(batch["row"], batch["first"], batch["packed"], batch["spans"]):
-            starts, sizes, known = (np.array([s[name] for s in spans], np.int64) for name in ("starts", "sizes", "known"))
+        for row, first, packed, starts, sizes, known in zip(*(batch[c] for c in ("row", "first", "packed", "starts", "sizes", "known"))):
             known = known.astype(bool)
             order = np.argsort(starts[~known])
             open_starts, open_sizes = starts[~known][order], sizes[~known][order]
             passed = np.cumsum(open_sizes) - open_sizes
             at = np.repeat(open_starts - passed, open_sizes) + np.arange(open_sizes.sum())
-            keys, more = window_keys(word_hashes(_unpacked(packed)), at) if len(at) else (at, at)
+            keys, more = window_keys(word_hashes(unpack(packed)), at) if len(at) else (at, at)
             seen = seen_before(keys)
             starts = np.concatenate([starts[known], at[seen]])
             sizes = np.concatenate([sizes[known], np.ones(seen.sum(), np.int64)])
@@ -149,10 +161,11 @@ def _factor_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _without_factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
         for row, packed, starts, sizes, earlier in zip(*(batch[c] for c in ("row", "packed", "starts", "sizes", "earlier"))):
-            words = _unpacked(packed)
+            words = unpack(packed).split(b" ")
             if earlier is not None:
                 starts, sizes = np.concatenate([starts, earlier]), np.concatenate([sizes, np.ones(len(earlier), np.int64)])
             kept = kept_words(words, starts, sizes)
@@ -181,7 +194,8 @@ def _factor_spans(texts: DataFrame) -> DataFrame:
     places = saved(places.where(F.col("origin") < F.col("latest")).drop("latest"), "repeats-origins")
     decided = unsure.join(places, ["blocks", "phrases"], "left").withColumn("known", F.coalesce(F.col("origin") < F.col("first"), F.lit(False)))
     spans = met.where("known").unionByName(decided.drop("origin"))
-    return spans.groupBy("row", "first").agg(F.collect_list(F.struct("starts", "sizes", "known")).alias("spans"))
+    spans = spans.groupBy("row", "first").agg(F.collect_list(F.struct("starts", "sizes", "known")).alias("s"))
+    return spans.select("row", "first", "s.starts", "s.sizes", "s.known")
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,7 +217,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     cut = originals.select("row", "first").join(packed, "row").select("row", "first", F.pandas_udf(_phrases, _PHRASES)("packed").alias("p"))
     spans = _factor_spans(saved(cut.select("row", "first", "p.*"), "repeats-cut"))
 
-    ends = saved(spans.join(packed, "row").select("row", "first", "packed", "spans").mapInPandas(_factor_ends, _ENDS), "repeats-ends")
+    ends = saved(spans.join(packed, "row").select("row", "first", "packed", "starts", "sizes", "known").mapInPandas(_factor_ends, _ENDS), "repeats-ends")
     window = ends.select("row", "first", F.inline(F.arrays_zip("keys", "more", "at")))
     earliest = window.groupBy("keys", "more").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
     earliest = saved(earliest.where(F.col("earliest") < F.col("latest")).drop("latest"), "repeats-windows")
