@@ -6,20 +6,14 @@ new version atomically, so a rerun or a restart after a stop leaves exactly
 the same tables.
 
 ``refresh_booking_report`` folds a batch of new or changed allocations into
-a stored per-booking report. Both the stored allocations and the report are
-cut into buckets of bookings. A refresh recomputes the bookings that the
-batch touches, writes only their buckets anew, and switches both tables with
-one pointer.
+a stored per-booking report. It recomputes only the bookings that the batch
+touches and copies the stored rows of all others. The allocations and the
+report are written as one new version, so they change together or not at all.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections import defaultdict
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.interest import default_received_date
@@ -27,22 +21,11 @@ from arrears.operators.dedup import distinct_allocations
 from arrears.operators.ledger import ADVANCE
 from arrears.operators.runtime import materialize
 from arrears.plans.report import as_of_column, interest_report_by_booking
-from arrears.sinks.versioned import current_version, point_to, publish, read_current, remove_own
+from arrears.sinks.versioned import publish, publish_together, read_current
 
 LEDGER_TABLES = ["stages", "allocations", "receipts"]
 REPORT_TABLE = "booking_report"
 ALLOCATION_TABLE = "allocations"
-BUCKETS = 64
-
-STORED_SCHEMAS = {
-    ALLOCATION_TABLE: "id long, against string, amount long, object_id long, content_type_id long, receipt_id long, "
-    "booking_id long, bucket int",
-    REPORT_TABLE: "stage_name string, due_date date, initial_amount long, received_date date, received_amount long, "
-    "customer_receipt_type string, date_difference long, interest_per decimal(10,2), interest_percentage long, "
-    "calculated_interest_18_percent long, calculated_interest_gst long, booking_id long, schedule_id long, "
-    "allocation_id long, receipt_id long, bucket int",
-}
-_written: set[str] = set()  # folders that this process wrote and may remove again
 
 
 def publish_ledger(schedule: DataFrame, allocations: DataFrame, receipts: DataFrame, root: str) -> DataFrame:
@@ -62,58 +45,6 @@ def publish_ledger(schedule: DataFrame, allocations: DataFrame, receipts: DataFr
     return out
 
 
-@dataclass(frozen=True)
-class StoredReport:
-    """State of a stored report: which folder holds each booking bucket of its two tables.
-
-    One pointer file under ``root`` names the whole state, so allocations and
-    report rows change together or not at all.
-    """
-
-    spark: SparkSession
-    root: str
-    buckets: int
-    folders: dict[str, dict[str, str]]  # table, then bucket, to folder
-
-    @classmethod
-    def current(cls, spark: SparkSession, root: str) -> StoredReport | None:
-        text = current_version(spark, root)
-        return cls(spark, root, **json.loads(text)) if text else None
-
-    def read(self, table: str, only: list[int] | None = None) -> DataFrame:
-        """Rows of ``table``, from the buckets in ``only`` or from all."""
-        held = defaultdict(list)
-        for bucket, folder in self.folders[table].items():
-            if only is None or int(bucket) in only:
-                held[folder].append(int(bucket))
-        rows = self.spark.createDataFrame([], STORED_SCHEMAS[table])
-        for folder, buckets in held.items():
-            part = self.spark.read.schema(STORED_SCHEMAS[table]).parquet(f"{self.root}/{folder}")
-            rows = rows.unionByName(part.where(F.col("bucket").isin(buckets)))
-        return rows.drop("bucket")
-
-    def switch(self, tables: dict[str, DataFrame], touched: list[int]) -> None:
-        """Write the ``touched`` buckets of both tables anew and make them current in one step."""
-        folders = {}
-        for table, rows in tables.items():
-            folder = f"{table}-{uuid.uuid4().hex}"
-            # Rebalancing keeps files few but splits the bucket of a very busy booking.
-            spread = rows.withColumn("bucket", booking_bucket(self.buckets)).hint("rebalance", "bucket")
-            spread.write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
-            _written.add(f"{self.root}/{folder}")
-            folders[table] = self.folders.get(table, {}) | {str(b): folder for b in touched}
-        point_to(self.spark, self.root, json.dumps({"buckets": self.buckets, "folders": folders}))
-        # The state before this one stays for those who are still reading it.
-        used = {f"{self.root}/{f}" for state in (self.folders, folders) for parts in state.values() for f in parts.values()}
-        for stale in [f for f in _written if f.startswith(f"{self.root}/") and f not in used]:
-            remove_own(self.spark, stale)
-            _written.discard(stale)
-
-
-def booking_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("booking_id"), F.lit(buckets)).cast("int")
-
-
 def with_booking(allocations: DataFrame, schedule: DataFrame, receipts: DataFrame) -> DataFrame:
     """Add the booking whose report an allocation counts in: its stage's, or its receipt's for an advance."""
     stages = schedule.select(F.col("id").alias("object_id"), F.col("booking_id").alias("_stage_booking"))
@@ -131,23 +62,17 @@ def _undated_report(schedule: DataFrame, allocations: DataFrame, receipts: DataF
     )
 
 
-def store_booking_report(
-    schedule: DataFrame, allocations: DataFrame, receipts: DataFrame, root: str, *, buckets: int = BUCKETS, **kw
-) -> None:
+def store_booking_report(schedule: DataFrame, allocations: DataFrame, receipts: DataFrame, root: str, **kw) -> None:
     """Store the allocations (one row per id) and the per-booking report they give."""
     placed = with_booking(distinct_allocations(allocations), schedule, receipts)
-    start = StoredReport(schedule.sparkSession, root, buckets, {})
-    tables = {ALLOCATION_TABLE: placed, REPORT_TABLE: _undated_report(schedule, allocations, receipts, **kw)}
-    start.switch(tables, list(range(buckets)))
+    report = _undated_report(schedule, allocations, receipts, **kw)
+    publish_together({ALLOCATION_TABLE: placed, REPORT_TABLE: report}, root)
 
 
 def stored_booking_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The stored report as of a date; rows without a received date show that date."""
-    state = StoredReport.current(spark, root)
-    if state is None:
-        raise FileNotFoundError(f"no stored report under {root}")
     shown = default_received_date(F.col("received_date"), as_of_column(as_of))
-    return state.read(REPORT_TABLE).withColumn("received_date", shown)
+    return read_current(spark, root, REPORT_TABLE).withColumn("received_date", shown)
 
 
 def _within(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -161,21 +86,20 @@ def refresh_booking_report(
     """Merge ``batch`` into the stored allocations by id and replace the touched bookings' rows.
 
     Touched are the bookings that the batch's allocations count in now or
-    counted in before. Only their buckets are written again. Rerunning the
-    same batch, also after a stop at any point, gives the same rows.
+    counted in before. Rerunning the same batch, also after a stop at any
+    point, gives the same rows.
     """
-    state = StoredReport.current(schedule.sparkSession, root)
+    spark = schedule.sparkSession
+    stored = read_current(spark, root, ALLOCATION_TABLE)
     new = materialize(with_booking(distinct_allocations(batch), schedule, receipts))
     ids = new.select("id")
-    old = state.read(ALLOCATION_TABLE).join(ids, "id", "left_semi")
+    old = stored.join(ids, "id", "left_semi")
     touched = materialize(old.select("booking_id").unionByName(new.select("booking_id")).distinct())
-    hit = [r[0] for r in touched.select(booking_bucket(state.buckets)).distinct().collect()]
-    if hit:
-        merged = state.read(ALLOCATION_TABLE, hit).join(ids, "id", "left_anti").unionByName(new)
-        fresh = _undated_report(_within(schedule, touched, "left_semi"), _within(merged, touched, "left_semi"), receipts, **kw)
-        kept = _within(state.read(REPORT_TABLE, hit), touched, "left_anti")
-        state.switch({ALLOCATION_TABLE: merged, REPORT_TABLE: kept.unionByName(fresh)}, hit)
-    return stored_booking_report(schedule.sparkSession, root, as_of)
+    merged = stored.join(ids, "id", "left_anti").unionByName(new)
+    fresh = _undated_report(_within(schedule, touched, "left_semi"), _within(merged, touched, "left_semi"), receipts, **kw)
+    kept = _within(read_current(spark, root, REPORT_TABLE), touched, "left_anti")
+    publish_together({ALLOCATION_TABLE: merged, REPORT_TABLE: kept.unionByName(fresh)}, root)
+    return stored_booking_report(spark, root, as_of)
 
 
 # Reference SQL (DuckDB): row counts of the three published tables.

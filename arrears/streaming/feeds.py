@@ -19,8 +19,8 @@ from arrears.operators.dedup import DEDUPLICATE_ALLOCATIONS_SQL, distinct_alloca
 from arrears.plans.accounts import is_void
 from arrears.plans.report import INTEREST_REPORT_BY_BOOKING_SQL, interest_sql
 from arrears.schemas import ALLOCATIONS
-from arrears.sinks.ledger_tables import StoredReport, refresh_booking_report, store_booking_report
-from arrears.sinks.versioned import publish
+from arrears.sinks.ledger_tables import refresh_booking_report, store_booking_report
+from arrears.sinks.versioned import current_version, publish
 from arrears.sources.tables import scan_allocations, scan_receipts
 
 # Days after the due date from which a payment raises an alert.
@@ -201,7 +201,7 @@ def booking_report_stream(
     gives the same tables, so a restart neither loses nor double counts rows.
     """
     spark = schedule.sparkSession
-    if StoredReport.current(spark, root) is None:
+    if current_version(spark, root) is None:
         empty = spark.createDataFrame([], ALLOCATIONS)
         store_booking_report(schedule, empty, receipts.limit(0), root, **report_kw)
 

@@ -2,9 +2,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from arrears.plans.report import REPORT_COLUMNS, interest_report, interest_report_by_booking
-from arrears.sinks import ledger_tables, report_files
+from arrears.sinks import ledger_tables, report_files, versioned
 from arrears.sinks.versioned import current_version, publish, read_current
 from tests.ledgers import AS_OF, golden, ledger
 from tests.random_ledgers import random_ledger
@@ -90,8 +92,6 @@ def test_incremental_refresh_equals_full_report(spark, tmp_path):
 
 
 def test_failed_publish_keeps_the_previous_version(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     root = str(tmp_path / "t")
     publish(spark.range(3), root)
     before = current_version(spark, root)
@@ -127,14 +127,22 @@ def moved_ledger(spark):
     return before, ledger(spark, s, [(10, "Invoice", 400, 2, 5)], r)[1]
 
 
-class StopAtFirst(set):
-    """Stands in for the list of written folders; fails when the first table has been written."""
+whole_report = ledger_tables._undated_report
+
+
+def failing_report(*args, **kw):
+    """The report with a row that can't be written, so that a refresh stops after writing the allocations."""
+    return whole_report(*args, **kw).withColumn("due_date", F.raise_error(F.lit("stop")).cast("date"))
 
-    def add(self, folder):
-        raise ZeroDivisionError
 
+STOPS = {
+    "never": None,
+    "between tables": (ledger_tables, "_undated_report", failing_report),
+    "before the switch": (versioned, "point_to", lambda *_: 1 / 0),
+}
 
-@pytest.mark.parametrize("stop", [None, ("_written", StopAtFirst()), ("point_to", lambda *_: 1 / 0)], ids=["whole", "between tables", "before the switch"])
+
+@pytest.mark.parametrize("stop", STOPS.values(), ids=STOPS)
 def test_a_stopped_refresh_never_counts_a_moved_payment_twice(spark, tmp_path, monkeypatch, stop):
     (s, a, r), batch = moved_ledger(spark)
     root = str(tmp_path / "state")
@@ -146,8 +154,8 @@ def test_a_stopped_refresh_never_counts_a_moved_payment_twice(spark, tmp_path, m
 
     if stop:
         with monkeypatch.context() as stopped:
-            stopped.setattr(ledger_tables, *stop)
-            with pytest.raises(ZeroDivisionError):
+            stopped.setattr(*stop)
+            with pytest.raises((ZeroDivisionError, SparkRuntimeException)):
                 ledger_tables.refresh_booking_report(root, batch, s, r)
         assert paid() == [(7, 400)]
     for _ in range(2):
@@ -155,16 +163,23 @@ def test_a_stopped_refresh_never_counts_a_moved_payment_twice(spark, tmp_path, m
         assert paid() == [(8, 400)]
 
 
-def test_refresh_keeps_untouched_files_and_stored_rows_do_not_age(spark, tmp_path):
+def test_untouched_bookings_keep_their_rows_and_stored_rows_do_not_age(spark, tmp_path):
     (s, a, r), batch = moved_ledger(spark)
     root = str(tmp_path / "state")
     ledger_tables.store_booking_report(s, a, r, root)
-    before = ledger_tables.StoredReport.current(spark, root)
-    fresh = ledger_tables.refresh_booking_report(root, batch, s, r, as_of="2024-12-31")
-    after = ledger_tables.StoredReport.current(spark, root)
-    changed = [b for b in before.folders["allocations"] if before.folders["allocations"][b] != after.folders["allocations"][b]]
-    assert 1 <= len(changed) <= 2
+    later_due = s.withColumn("due_date", F.date_add("due_date", 1))
+    fresh = ledger_tables.refresh_booking_report(root, batch, later_due, r, as_of="2024-12-31")
+    assert {(x.booking_id, x.due_date.day) for x in fresh.collect()} == {(7, 2), (8, 2), (9, 1)}
     unpaid = fresh.where("allocation_id IS NULL").collect()
     assert [(x.booking_id, str(x.received_date)) for x in unpaid] == [(7, "2024-12-31")]
     later = ledger_tables.stored_booking_report(spark, root, "2025-01-01").where("allocation_id IS NULL").collect()
     assert [str(x.received_date) for x in later] == ["2025-01-01"]
+
+
+def test_reruns_leave_two_versions(spark, tmp_path):
+    (tmp_path / "t" / "v-other").mkdir(parents=True)  # stands for another process's version, which stays
+    for n in range(5):
+        publish(spark.range(n), str(tmp_path / "t"))
+    versions = {p.name for p in (tmp_path / "t").glob("v-*")}
+    assert len(versions) == 3 and "v-other" in versions
+    assert read_current(spark, str(tmp_path / "t")).count() == 4
