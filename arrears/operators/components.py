@@ -6,6 +6,10 @@ group-by and a join, until the edge set stops changing; every node then
 points at the smallest node of its component. Each round's edges are
 checkpointed so lineage stays short. Rounds grow with the logarithm of the
 component size, not its diameter.
+
+The smallest neighbours are saved before they are joined back. Spark can then
+split the edges of a node with very many neighbours over tasks, which it can't
+where one side of a join is still being grouped by the join's key.
 """
 
 from __future__ import annotations
@@ -22,13 +26,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     sym = _both_ways(edges)
-    low = sym.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    low = materialize(sym.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
     return sym.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
+    low = materialize(down.groupBy("u").agg(F.min("v").alias("m")))
     linked = down.join(low, "u")
     spokes = linked.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     hub = low.select("u", F.col("m").alias("v"))

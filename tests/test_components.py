@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from arrears.operators import components
 from arrears.operators.components import component_labels
 
 
@@ -40,6 +41,28 @@ def test_components_match_union_find(spark):
     assert got == _brute(edges)
 
 
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    # Node 0 has a third of the edges; the others pair up.
+    edges = spark.range(1, 90_000).selectExpr("if(id % 3 = 0, 0, id) AS u", "id + 100000 AS v").repartition(8)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        stars = components._large_star(edges)
+        stars.collect()
+        plan = stars._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
+    assert "skew=true" in plan
+
+
 def test_links_give_every_booking_a_component(spark):
     from arrears.plans.links import payment_link_components
     from tests.ledgers import golden
