@@ -2,16 +2,18 @@
 
 Documents are tokenised where they are read and become pieces of at most one
 sequence; only the pieces' lengths travel. Full pieces are sequences of their
-own. The others are dealt at random into groups of bounded size, and each
-group is packed by a grouping genetic algorithm that runs on several islands:
+own. The others are dealt at random into groups of bounded size and packed by
+best-fit. Where that needs more sequences than a group's tokens fill, a
+grouping genetic algorithm goes on, on several islands that are tasks of their
+own:
 
-- a solution starts from best-fit over shuffled pieces;
+- an island starts from that packing and from best-fit over shuffled pieces;
 - crossover injects the well-filled sequences of one parent into the other,
   removes sequences that hold a piece twice, and best-fits displaced pieces;
-- after each epoch every island receives its neighbour's best solution.
+- after each epoch the islands' solutions are saved, and every island receives
+  its neighbour's best.
 
-A group stops as soon as it needs no more sequences than its tokens fill. The
-sequences a group leaves open are packed once more, in ever fewer groups,
+The sequences a group leaves open are packed once more, in ever fewer groups,
 until one group holds what is left.
 """
 
@@ -22,13 +24,15 @@ import re
 import zlib
 from base64 import b64decode
 from bisect import bisect_left, insort
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.shared_tables import saved
@@ -36,6 +40,7 @@ from arrears.llm.shared_tables import saved
 LENGTH = 2048
 GROUP = 4096  # pieces that one group packs together
 ISLANDS, EPOCHS, CROSSOVERS = 3, 3, 4
+POPULATION = 3  # solutions that an island keeps
 END = 0  # id that closes each document
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
@@ -91,12 +96,33 @@ class Packing:
         self.room: list[tuple[int, int]] = []
         self.next = 0
 
+    @classmethod
+    def of(cls, sizes: list[int], length: int, bins: Iterable[int]) -> Packing:
+        """The packing that puts each piece into the sequence given for it."""
+        packing, members = cls(sizes, length), defaultdict(list)
+        for piece, b in enumerate(bins):
+            members[b].append(piece)
+        for pieces in members.values():
+            packing.add_bin(pieces)
+        return packing
+
+    def bin_of_pieces(self) -> list[int]:
+        found = [0] * len(self.sizes)
+        for b, pieces in self.bins.items():
+            for piece in pieces:
+                found[piece] = b
+        return found
+
+    def excess(self) -> int:
+        """Sequences beyond those that the tokens fill."""
+        return len(self.bins) + sum(self.sizes) // -self.length
+
     def add_bin(self, pieces: list[int]) -> None:
         self.bins[self.next] = pieces
         insort(self.room, (self.length - sum(self.sizes[p] for p in pieces), self.next))
         self.next += 1
 
-    def best_fit(self, pieces: list[int]) -> None:
+    def best_fit(self, pieces: Iterable[int]) -> None:
         """Put each piece, longest first, where it leaves the least room."""
         for piece in sorted(pieces, key=self.sizes.__getitem__, reverse=True):
             at = bisect_left(self.room, (self.sizes[piece], -1))
@@ -131,59 +157,96 @@ class Packing:
         return child
 
 
-def pack_group(sizes: list[int], length: int, seed: int) -> list[list[int]]:
-    """Pack pieces of the given sizes; returns sequences of piece numbers."""
-    least = -(-sum(sizes) // length)
+def _best_fit(length: int):
+    def run(pieces: pa.Table) -> pa.Table:
+        sizes = pieces.sort_by("row")["length"].to_pylist()
+        packing = Packing(sizes, length)
+        packing.best_fit(range(len(sizes)))
+        placed = pieces.sort_by("row").append_column("bin", pa.array(packing.bin_of_pieces(), pa.int32()))
+        return placed.append_column("excess", pa.array([packing.excess()] * len(sizes), pa.int32()))
 
-    def start(chance: random.Random) -> Packing:
-        # Longest first is the strongest start; the others shuffle a share of the pieces for variety.
-        packing, order = Packing(sizes, length), list(range(len(sizes)))
-        chance.shuffle(order)
-        cut = 0 if chance.random() < 0.5 else len(order) // 8
-        packing.best_fit(order[cut:])
-        packing.best_fit(order[:cut])
-        return packing
+    return run
 
-    chances = [random.Random(seed * ISLANDS + i) for i in range(ISLANDS)]
-    islands: list[list[Packing]] = []
-    for chance in chances:
-        islands.append([start(chance), start(chance)])
-        best = max(islands[-1], key=Packing.fill)
-        if len(best.bins) == least:
-            return list(best.bins.values())
-    for _ in range(EPOCHS):
-        for i, chance in enumerate(chances):
-            for _ in range(CROSSOVERS):
-                a, b = chance.sample(islands[i], 2)
-                islands[i] = sorted([*islands[i], a.crossover(b, chance)], key=Packing.fill)[-3:]
-                if len(islands[i][-1].bins) == least:
-                    return list(islands[i][-1].bins.values())
-        elite = [island[-1] for island in islands]
-        for i, island in enumerate(islands):
-            island[0] = elite[i - 1]
-    return list(max((island[-1] for island in islands), key=Packing.fill).bins.values())
-
-
-def _pack_table(length: int):
-    def run(pieces: pa.Table) -> pa.Table:
-        pieces = pieces.sort_by("row")
-        sizes, rows = pieces["length"].to_pylist(), pieces["row"].to_pylist()
-        sequences = pack_group(sizes, length, seed=rows[0])
-        emptiest = min(range(len(sequences)), key=lambda i: sum(sizes[p] for p in sequences[i]))
-        named, offsets, is_open = [0] * len(rows), [0] * len(rows), [False] * len(rows)
-        for i, sequence in enumerate(sequences):
-            at, name = 0, rows[min(sequence)]
-            for piece in sequence:
-                named[piece], offsets[piece], is_open[piece] = name, at, i == emptiest
-                at += sizes[piece]
-        placed = {"sequence_id": pa.array(named, pa.int64()), "offset": pa.array(offsets, pa.int64()), "open": pa.array(is_open)}
-        for name, column in placed.items():
-            pieces = pieces.append_column(name, column)
-        return pieces.drop_columns(["group"])
+
+def _shuffled_start(sizes: list[int], length: int, chance: random.Random) -> Packing:
+    """Best-fit in which a random eighth of the pieces comes last."""
+    packing, order = Packing(sizes, length), list(range(len(sizes)))
+    chance.shuffle(order)
+    packing.best_fit(order[len(order) // 8 :])
+    packing.best_fit(order[: len(order) // 8])
+    return packing
+
+
+def _island_epoch(length: int, epoch: int):
+    """One island's crossovers; its solutions stand in ``bins``, best last, beside the ``guest`` of its neighbour."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("row")
+        own, guest = rows[~rows["guest"]], rows[rows["guest"]]
+        sizes = own["length"].tolist()
+        chance = random.Random(f"{own['row'].iloc[0]} {own['island'].iloc[0]} {epoch}")
+        solutions = [Packing.of(sizes, length, bins) for bins in zip(*own["bins"])]
+        while len(solutions) < POPULATION:
+            solutions.append(_shuffled_start(sizes, length, chance))
+        if len(guest):
+            solutions[0] = Packing.of(sizes, length, [bins[-1] for bins in guest["bins"]])
+        solutions.sort(key=Packing.fill)
+        for _ in range(CROSSOVERS):
+            if solutions[-1].excess() == 0:
+                break
+            a, b = chance.sample(solutions, 2)
+            solutions = sorted([*solutions, a.crossover(b, chance)], key=Packing.fill)[-POPULATION:]
+        bins = list(map(list, zip(*[s.bin_of_pieces() for s in solutions])))
+        n, unevenness = solutions[-1].fill()
+        return own.assign(bins=bins, sequences=-n, unevenness=float(unevenness))
 
     return run
 
 
+def _evolved(pieces: DataFrame, length: int) -> DataFrame:
+    """(row, bin) of each group's best solution after all epochs; ``pieces`` has group, row, length and a first ``bin``."""
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "group long, row long, length long, island int, bins array<int>, guest boolean, sequences int, unevenness double"
+    islands = F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island")
+    state = pieces.select("group", "row", "length", islands, F.array("bin").alias("bins"), F.lit(False).alias("guest"))
+    for epoch in range(EPOCHS):
+        # A fixed number of partitions keeps small islands from being merged into one task.
+        spread = state.repartition(tasks, "group", "island").groupBy("group", "island")
+        done = saved(spread.applyInPandas(_island_epoch(length, epoch), schema), "packing-islands")
+        solutions = done.drop("sequences", "unevenness")
+        guests = solutions.withColumns({"island": (F.col("island") + 1) % ISLANDS, "guest": F.lit(True), "bins": F.slice("bins", -1, 1)})
+        state = solutions.unionByName(guests)
+    merit = F.struct("sequences", -F.col("unevenness"), "island")
+    best = done.groupBy("group").agg(F.min_by("island", merit).alias("island"))
+    return done.join(best, ["group", "island"]).select("row", F.element_at("bins", -1).alias("bin"))
+
+
+def packed_groups(pieces: DataFrame, length: int) -> DataFrame:
+    """Add ``bin`` to pieces with ``group``, ``row`` and ``length``: their sequence within the group."""
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    fitted = saved(pieces.groupBy("group").applyInArrow(_best_fit(length), f"{fields}, bin int, excess int"), "packing-fitted")
+    hard = fitted.where("excess > 0").drop("excess")
+    fitted = fitted.where("excess = 0").drop("excess")
+    if hard.isEmpty():
+        return fitted
+    better = _evolved(hard.select("group", "row", "length", "bin"), length)
+    return fitted.unionByName(hard.drop("bin").join(better, "row"))
+
+
+def _placed(packed: DataFrame) -> DataFrame:
+    """Name each sequence by its first row, give pieces their offsets and mark each group's emptiest sequence as open."""
+    sequence = Window.partitionBy("group", "bin")
+    upto = sequence.orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    named = packed.select(
+        "*",
+        F.min("row").over(sequence).alias("sequence_id"),
+        (F.sum("length").over(upto) - F.col("length")).alias("offset"),
+        F.sum("length").over(sequence).alias("fill"),
+    )
+    fill = F.struct("fill", "sequence_id")
+    return named.withColumn("open", fill == F.min(fill).over(Window.partitionBy("group"))).drop("group", "bin", "fill")
+
+
 def pack_sequences(
     docs: DataFrame, ranks_file: str, *, length: int = LENGTH, group: int = GROUP, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -202,11 +265,10 @@ def pack_sequences(
     whole = pieces.where(F.col("length") == length).select("*", F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
     result, waiting = [whole], pieces.where(F.col("length") < length)
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long, open boolean"
     while True:
         groups = -(-waiting.count() // group)
         dealt = waiting.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(max(groups, 1))))
-        packed = saved(dealt.groupBy("group").applyInArrow(_pack_table(length), schema), "packing-placed")
+        packed = saved(_placed(packed_groups(dealt, length)), "packing-placed")
         if groups <= 1:
             result.append(packed.drop("open"))
             break

@@ -187,16 +187,23 @@ def test_tokens_of_white_space_of_any_length(monkeypatch):
         assert packing.token_ids(text, encoding) == reference.encode(text, add_special_tokens=False).ids
 
 
-def test_crossover_closes_sequences_that_best_fit_leaves_open():
+def test_islands_close_sequences_that_best_fit_leaves_open(spark):
     chance = random.Random(2)
     sizes = []
     for _ in range(40):  # forty full sequences, each cut into four pieces
         cuts = sorted(chance.sample(range(1, 1000), 3))
         sizes += [b - a for a, b in zip([0, *cuts], [*cuts, 1000])]
-    packed = packing.pack_group(sizes, 1000, seed=1)
-    assert sorted(p for s in packed for p in s) == list(range(len(sizes)))
-    assert max(sum(sizes[p] for p in s) for s in packed) <= 1000
-    assert len(packed) <= 41
+    best_fit = packing.Packing(sizes, 1000)
+    best_fit.best_fit(range(len(sizes)))
+    assert best_fit.excess() > 0
+    pieces = spark.createDataFrame([(g, g * 1000 + i, n) for g in range(2) for i, n in enumerate(sizes)], "group long, row long, length long")
+    packed = packing.packed_groups(pieces, 1000).collect()
+    assert sorted((p.row, p.length) for p in packed) == [(g * 1000 + i, n) for g in range(2) for i, n in enumerate(sizes)]
+    filled = Counter()
+    for p in packed:
+        filled[p.group, p.bin] += p.length
+    assert max(filled.values()) <= 1000
+    assert len(filled) <= 2 * 41
 
 
 def test_license_containment(spark):
