@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from arrears.operators import advances
-from arrears.plans.ledger_views import stage_running_balance
+from arrears.plans.ledger_views import ledger_order, stage_running_balance
 from arrears.plans.report import REPORT_COLUMNS, interest_report
 from tests.ledgers import ledger
 from tests.model import model_report
@@ -28,17 +28,18 @@ def test_rows_made_by_many_tasks_follow_the_report(spark, monkeypatch, item_rows
     assert [x.row_number for x in got] == list(range(1, len(expected) + 1))
 
 
-def test_pairs_of_stages_and_advances_are_not_stored(spark):
+@pytest.mark.parametrize("job", [stage_running_balance, ledger_order])
+def test_pairs_of_stages_and_advances_are_not_stored(spark, job):
     day = dt.date(2024, 1, 1)
     s = [(i, f"Stage {i % 7}", day, 1000, 1) for i in range(600)]
     a = [(i, "Advance", 5, None, 1) for i in range(200)]
     r = [(1, day, "TDS", 1)]
-    stage_running_balance(*ledger(spark, s, a, r))  # makes the folder
+    spark.range(1).checkpoint()  # makes the folder
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
 
     def stored():
         return sum(f.stat().st_size for f in folder.rglob("part-*"))
 
     before = stored()
-    assert stage_running_balance(*ledger(spark, s, a, r)).count() == 600 * 200
+    assert job(*ledger(spark, s, a, r)).count() == 600 * 200
     assert stored() - before < 600 * 200 * 8  # less than one number for each pair
