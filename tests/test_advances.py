@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from arrears.operators import advances
-from arrears.plans.ledger_views import ledger_order, stage_running_balance
+from arrears.plans.ledger_views import ledger_order, previous_payment, stage_running_balance
 from arrears.plans.report import REPORT_COLUMNS, interest_report
 from tests.ledgers import ledger
 from tests.model import model_report
@@ -28,7 +28,7 @@ def test_rows_made_by_many_tasks_follow_the_report(spark, monkeypatch, item_rows
     assert [x.row_number for x in got] == list(range(1, len(expected) + 1))
 
 
-@pytest.mark.parametrize("job", [stage_running_balance, ledger_order])
+@pytest.mark.parametrize("job", [stage_running_balance, ledger_order, previous_payment])
 def test_pairs_of_stages_and_advances_are_not_stored(spark, job):
     day = dt.date(2024, 1, 1)
     s = [(i, f"Stage {i % 7}", day, 1000, 1) for i in range(600)]
