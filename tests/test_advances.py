@@ -9,7 +9,7 @@ import pytest
 from arrears.operators import advances
 from arrears.plans.ledger_views import ledger_order, previous_payment, stage_running_balance
 from arrears.plans.report import REPORT_COLUMNS, interest_report
-from arrears.plans.statements import pdf_rows
+from arrears.plans.statements import html_rows, pdf_rows
 from tests.ledgers import ledger
 from tests.model import model_report
 from tests.random_ledgers import random_ledger
@@ -33,7 +33,11 @@ def _pages(*tables):
     return pdf_rows(interest_report(*tables, numbered=True))
 
 
-@pytest.mark.parametrize("job", [stage_running_balance, ledger_order, previous_payment, _pages])
+def _html(*tables):
+    return html_rows(interest_report(*tables, numbered=True))
+
+
+@pytest.mark.parametrize("job", [stage_running_balance, ledger_order, previous_payment, _pages, _html])
 def test_pairs_of_stages_and_advances_are_not_stored(spark, job):
     day = dt.date(2024, 1, 1)
     s = [(i, f"Stage {i % 7}", day, 1000, 1) for i in range(600)]
