@@ -183,3 +183,19 @@ def test_reruns_leave_two_versions(spark, tmp_path):
     versions = {p.name for p in (tmp_path / "t").glob("v-*")}
     assert len(versions) == 3 and "v-other" in versions
     assert read_current(spark, str(tmp_path / "t")).count() == 4
+
+
+def test_one_large_file_reads_back_in_order_in_pieces(spark, tmp_path):
+    names = ["plain", 'with "quotes"', "a,b", "", None, " padded "]
+    rows = spark.range(0, 3000, 1, 5).select(F.element_at(F.array(*[F.lit(n) for n in names]), (F.col("id") % 6 + 1).cast("int")).alias("name"), "id")
+    out = str(tmp_path / "export")
+    report_files.export_rows(rows, out, single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        back = report_files.read_rows(spark, out, "name string, id bigint", line_breaks=False)
+        assert back.rdd.getNumPartitions() > 1
+        got = sorted(tuple(r) for r in back.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i + 1, names[i % 6], i) for i in range(3000)]
