@@ -19,12 +19,19 @@ _PARTS = 3
 _SHIFTS = {0: (-1, 0, 1), 1: (-1, 0), 2: (-2, -1, 0)}
 
 
-def _part(digits: Column, length: Column, part: int, shift: int = 0) -> Column:
-    """(length, part, piece): one third of a text of ``length`` digits, looked for ``shift`` places on."""
-    start, end = F.floor(length * part / _PARTS), F.floor(length * (part + 1) / _PARTS)
-    piece = F.substring(digits, (start + shift + 1).cast("int"), (end - start).cast("int"))
-    inside = (start + shift >= 0) & (end + shift <= F.length(digits))
-    return F.when(inside, F.struct(length.cast("int").alias("length"), F.lit(part).alias("part"), piece.alias("piece")))
+def _parts(entries: DataFrame, moves: list[tuple[int, int]]) -> DataFrame:
+    """Each entry with a ``key`` for every third of its digits, cut as in a text ``more`` digits longer and ``shift`` places on.
+
+    Entries of one booking, amount and period have the same key where such parts are equal.
+    """
+    choices = [F.struct(F.lit(more).alias("more"), F.lit(shift).alias("shift"), F.lit(part).alias("part")) for more, shift in moves for part in range(_PARTS)]
+    cut = entries.select("*", F.inline(F.array(*choices)))
+    length = F.length("digits") + F.col("more")
+    start, end = F.floor(length * F.col("part") / _PARTS), F.floor(length * (F.col("part") + 1) / _PARTS)
+    piece = F.substring("digits", (start + F.col("shift") + 1).cast("int"), (end - start).cast("int"))
+    inside = (start + F.col("shift") >= 0) & (end + F.col("shift") <= F.length("digits"))
+    key = F.xxhash64("booking_id", "amount", "period", length, "part", piece)
+    return cut.where(inside).select("id", "booking_id", "amount", "received_date", "text", key.alias("key"))
 
 
 def receipt_duplicate_candidates(receipts: DataFrame, most_days: int = MOST_DAYS_APART) -> DataFrame:
@@ -38,21 +45,20 @@ def receipt_duplicate_candidates(receipts: DataFrame, most_days: int = MOST_DAYS
     """
     text = F.translate("transaction_details", _CAPITALS, _SMALL)
     entries = receipts.select("id", "booking_id", "amount", "received_date", text.alias("text")).dropna()
+    entries = entries.withColumn("digits", F.regexp_replace("text", "[^0-9]", ""))
     # Most receipts have no other of the same amount near them and go no further.
     near = Window.partitionBy("booking_id", "amount").orderBy("received_date", "id")
     before, after = (F.datediff("received_date", F.lag("received_date").over(near)), F.datediff(F.lead("received_date").over(near), "received_date"))
     entries = entries.withColumns({"before": before, "after": after}).where((F.col("before") <= most_days) | (F.col("after") <= most_days))
-    digits, period = F.regexp_replace("text", "[^0-9]", ""), F.floor(F.datediff("received_date", F.lit("1970-01-01").cast("date")) / (most_days + 1))
-    entries = entries.select("id", "booking_id", "amount", "received_date", "text", digits.alias("digits"), period.alias("period"))
+    period = F.floor(F.datediff("received_date", F.lit("1970-01-01").cast("date")) / (most_days + 1))
+    entries = entries.select("id", "booking_id", "amount", "received_date", "text", "digits", period.alias("period"))
 
-    size, piece = F.length("digits"), ("length", "part", "piece")
-    own = F.array(*[_part(F.col("digits"), size, part) for part in range(_PARTS)])
-    moved = [_part(F.col("digits"), size + more, part, shift) for more, shifts in _SHIFTS.items() for part in range(_PARTS) for shift in shifts]
+    longer = _parts(entries, [(0, 0)]).select("key", *[F.col(c).alias(f"_{c}") for c in ("id", "booking_id", "amount", "received_date", "text")])
     periods = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
-    longer = entries.select("booking_id", "amount", "period", *[F.col(c).alias(f"_{c}") for c in ("id", "received_date", "text")], F.inline(own).alias(*piece))
-    shorter = entries.select("id", "booking_id", "amount", "received_date", "text", periods, F.array_compact(F.array(*moved)).alias("parts"))
-    shorter = shorter.select("id", "booking_id", "amount", "received_date", "text", "period", F.inline("parts").alias(*piece))
-    met = shorter.join(longer, ["booking_id", "amount", "period", *piece]).where(F.col("id") != F.col("_id"))
+    around = entries.select(*[c for c in entries.columns if c != "period"], periods)
+    shorter = _parts(around, [(more, shift) for more, shifts in _SHIFTS.items() for shift in shifts])
+    same = (F.col("booking_id") == F.col("_booking_id")) & (F.col("amount") == F.col("_amount")) & (F.col("id") != F.col("_id"))
+    met = shorter.join(longer, "key").where(same)
     apart = F.abs(F.datediff("received_date", "_received_date")).cast("long")
     edits = F.levenshtein("text", "_text", 2).cast("long")  # -1 beyond the limit
     pairs = met.where(apart <= most_days).select(

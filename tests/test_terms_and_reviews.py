@@ -142,6 +142,14 @@ def test_every_retyped_receipt_is_found(spark):
     assert found == expected and len(found) > 100
 
 
+def test_digits_are_taken_from_a_receipt_once(spark):
+    """Not again for each of the many parts that are compared."""
+    row = (1, 1, 500, D(2024, 1, 1), "CHQ NO 12")  # invented
+    receipts = scan_receipts(spark.createDataFrame([row], "id long, booking_id long, amount long, received_date date, transaction_details string"))
+    plan = review.receipt_duplicate_candidates(receipts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 2  # once on each side of the join
+
+
 def test_snapshot_changes(spark):
     stages = [(1, "A", D(2024, 1, 1), 0, 7)]
     before = [(10, "Invoice", 365000, 1, 20), (11, "Invoice", 100, 1, 20), (12, "Invoice", 365000, 1, 21), (13, "Invoice", 1, 1, 20), (13, "Invoice", 1, 1, 20)]
