@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from arrears.operators import running
 from arrears.operators.running import running_balance
 
 
@@ -60,3 +61,15 @@ def test_collated_groups_across_blocks(spark, blocks):
     result = {r.rid: (r.position, r.previous_amount, r.balance) for r in got.collect()}
     folded = [(rid, g.lower() if g is not None else None, k, o, a) for rid, g, k, o, a in rows]
     assert result == _walk(folded)
+
+
+@pytest.mark.parametrize("group_rows", [20, 10_000])
+def test_large_groups_are_walked_in_blocks_and_small_ones_whole(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(running, "GROUP_ROWS", group_rows)
+    rows = [(rid, "hot" if rid % 2 else f"g{rid % 60}", rid * 7 % 31, rid, None if rid == 77 else rid % 9) for rid in range(400)]
+    df = spark.createDataFrame(rows, "rid long, g string, k long, opening long, amount long")
+    got = running_balance(df, [F.col("g")], ["k", "rid"], opening="opening", amount="amount")
+    assert {r.rid: (r.position, r.previous_amount, r.balance) for r in got.collect()} == _walk(rows)
+    # Small groups need one shuffle, and no carries from other blocks.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Join" in plan) == (group_rows == 20)
