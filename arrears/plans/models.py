@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrears.operators.runtime import stored
 from arrears.plans.summaries import booking_report_with_plan
 
 TEXT_FEATURES = 1 << 14
@@ -197,7 +198,7 @@ def risk_pipeline() -> Pipeline:
 
 def late_payment_risk(schedule: DataFrame, allocations: DataFrame, receipts: DataFrame, as_of=None) -> DataFrame:
     """(schedule_id, booking_id, due_date, late_probability) for every stage with no dated payment yet."""
-    feats = stage_features(schedule, allocations, receipts, as_of)
+    feats = stored(stage_features(schedule, allocations, receipts, as_of))  # each pass of the fit reads them
     model = risk_pipeline().fit(feats.where(F.col("label").isNotNull()))
     open_stages = feats.where(F.col("label").isNull())
     return model.transform(open_stages).select(

@@ -46,3 +46,10 @@ def test_risk_scores_cover_open_stages(spark, data_dir):
     feats = models.stage_features(*tables)
     assert scores.count() == feats.where("label IS NULL").count()
     assert scores.where("late_probability < 0 OR late_probability > 1").count() == 0
+
+
+def test_the_fit_reads_finished_features(spark, data_dir):
+    """Fitting passes over the features many times; they aren't put together anew each time."""
+    scored = models.late_payment_risk(*read_ledger(spark, os.path.join(data_dir, "sf0.001")))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
