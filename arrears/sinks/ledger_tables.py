@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from arrears.functions.interest import default_received_date
 from arrears.operators.dedup import distinct_allocations
 from arrears.operators.ledger import ADVANCE
-from arrears.operators.runtime import materialize
+from arrears.operators.runtime import stored as saved
 from arrears.plans.report import as_of_column, interest_report_by_booking
 from arrears.sinks.versioned import publish, publish_together, read_current
 
@@ -91,10 +91,10 @@ def refresh_booking_report(
     """
     spark = schedule.sparkSession
     stored = read_current(spark, root, ALLOCATION_TABLE)
-    new = materialize(with_booking(distinct_allocations(batch), schedule, receipts))
+    new = saved(with_booking(distinct_allocations(batch), schedule, receipts))
     ids = new.select("id")
     old = stored.join(ids, "id", "left_semi")
-    touched = materialize(old.select("booking_id").unionByName(new.select("booking_id")).distinct())
+    touched = saved(old.select("booking_id").unionByName(new.select("booking_id")).distinct())
     merged = stored.join(ids, "id", "left_anti").unionByName(new)
     fresh = _undated_report(_within(schedule, touched, "left_semi"), _within(merged, touched, "left_semi"), receipts, **kw)
     kept = _within(read_current(spark, root, REPORT_TABLE), touched, "left_anti")
