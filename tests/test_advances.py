@@ -52,3 +52,24 @@ def test_pairs_of_stages_and_advances_are_not_stored(spark, job):
     before = stored()
     assert job(*ledger(spark, s, a, r)).count() == 600 * 200
     assert stored() - before < 600 * 200 * 8  # less than one number for each pair
+
+
+@pytest.mark.parametrize("item_rows, task_rows, seed", [(1, 4, 5), (20, 40, 6)])
+def test_rows_in_no_order_are_the_same(spark, monkeypatch, item_rows, task_rows, seed):
+    monkeypatch.setattr(advances, "ITEM_ROWS", item_rows)
+    monkeypatch.setattr(advances, "TASK_ROWS", task_rows)
+    s, a, r = random_ledger(seed, stages=15, allocations=60, hot=True)
+    as_of = dt.date(2023, 3, 1)
+    got = interest_report(*ledger(spark, s, a, r), as_of=as_of, ordered=False).collect()
+    expected = model_report(s, a, r, as_of)
+    assert sorted((tuple(x[c] for c in COLS) for x in got), key=repr) == sorted((tuple(x[c] for c in COLS) for x in expected), key=repr)
+
+
+@pytest.mark.parametrize("job", [stage_running_balance])
+def test_only_columns_in_use_are_shuffled(spark, job):
+    day = dt.date(2024, 1, 1)
+    s = [(i, "Roof", day, 1000, 1) for i in range(5)]
+    a = [(1, "Advance", 5, None, 1), (2, "Invoice", 5, 3, 1)]
+    plan = job(*ledger(spark, s, a, [(1, day, "TDS", 1)]))._jdf.queryExecution().executedPlan().toString()
+    assert "schedule_id" in plan
+    assert "customer_receipt_type" not in plan and "payment_schedule_id" not in plan

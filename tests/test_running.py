@@ -1,12 +1,14 @@
 """The blocked running operator equals a sequential walk, whatever the block count."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from arrears.operators import running
 from arrears.operators.running import running_balance
+from arrears.operators.runtime import stored
 
 
 def _walk(rows):
@@ -73,3 +75,18 @@ def test_large_groups_are_walked_in_blocks_and_small_ones_whole(spark, monkeypat
     # Small groups need one shuffle, and no carries from other blocks.
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert ("Join" in plan) == (group_rows == 20)
+
+
+def test_storing_rows_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        return set(disk.getAllFiles().mkString("\n").split("\n"))
+
+    before = files()
+    rows = stored(spark.range(1000).groupBy((F.col("id") % 10).alias("g")).count())
+    deadline = time.time() + 20
+    while (left := {f for f in files() - before if "shuffle_" in f}) and time.time() < deadline:
+        time.sleep(0.1)
+    assert not left
+    assert rows.count() == 10
