@@ -1,6 +1,6 @@
 import datetime as dt
 
-from arrears.plans.report import DEFAULT_COLLATION, interest_report
+from arrears.plans.report import DEFAULT_COLLATION, interest_report, numbered_names
 from tests.ledgers import AS_OF, ledger
 
 D = dt.date
@@ -39,3 +39,20 @@ def test_renaming_within_a_group_changes_only_the_name(spark):
         a, b = base[k].asDict(), other[k].asDict()
         a.pop("stage_name"), b.pop("stage_name")
         assert a == b
+
+
+def test_numbers_stand_for_names_in_order(spark):
+    names = ["Roof", "ROOF", None, "cafe", "Café", "CAFE ", "roof", "Attic", None]
+    rows = numbered_names(spark.createDataFrame(list(enumerate(names)), "schedule_id long, stage_name string"), DEFAULT_COLLATION)
+    number = {r.schedule_id: r.name_number for r in rows.collect()}
+    assert len(number) == len(names)
+    groups = [{2, 8}, {7}, {3, 4}, {5}, {0, 1, 6}]  # in order, NULL first
+    found = [{number[i] for i in g} for g in groups]
+    assert all(len(f) == 1 for f in found)
+    assert sorted(f.pop() for f in [set(f) for f in found]) == [min(f) for f in found]
+
+
+def test_balances_do_not_compare_names_under_the_collation(spark):
+    tables = ledger(spark, SCHEDULE, ALLOCS, RECEIPTS)
+    report = interest_report(*tables, as_of=AS_OF, collation=DEFAULT_COLLATION, ordered=False)
+    assert "collat" not in report._jdf.queryExecution().optimizedPlan().toString().lower()
