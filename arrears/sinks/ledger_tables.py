@@ -49,9 +49,13 @@ def with_booking(allocations: DataFrame, schedule: DataFrame, receipts: DataFram
     """Add the booking whose report an allocation counts in: its stage's, or its receipt's for an advance."""
     stages = schedule.select(F.col("id").alias("object_id"), F.col("booking_id").alias("_stage_booking"))
     paid = receipts.select(F.col("id").alias("receipt_id"), F.col("booking_id").alias("_receipt_booking"))
-    booking = F.when(F.col("object_id").isNotNull(), F.col("_stage_booking")).when(F.col("against") == ADVANCE, F.col("_receipt_booking"))
-    joined = allocations.join(stages, "object_id", "left").join(paid, "receipt_id", "left")
-    return joined.select(*allocations.columns, booking.alias("booking_id"))
+    # Few allocations have no stage, and only those are looked up by their receipt.
+    applied = allocations.where(F.col("object_id").isNotNull()).join(stages, "object_id", "left")
+    others = allocations.where(F.col("object_id").isNull()).join(paid, "receipt_id", "left")
+    of_receipt = F.when(F.col("against") == ADVANCE, F.col("_receipt_booking"))
+    return applied.select(*allocations.columns, F.col("_stage_booking").alias("booking_id")).unionByName(
+        others.select(*allocations.columns, of_receipt.alias("booking_id"))
+    )
 
 
 def _undated_report(schedule: DataFrame, allocations: DataFrame, receipts: DataFrame, **kw) -> DataFrame:

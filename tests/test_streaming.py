@@ -52,6 +52,25 @@ def test_booking_report_stream_equals_batch_report(spark, tmp_path):
     assert _rows(got, cols) == _rows(interest_report_by_booking(sch, al, rc, as_of=AS_OF), cols)
 
 
+def test_first_payments_give_the_report_in_one_version(spark, tmp_path):
+    s, a, r = random_ledger(32, stages=9, allocations=20, bookings=3)
+    sch, al, rc = ledger(spark, s, a, r)
+    src, root = str(tmp_path / "src"), tmp_path / "state"
+    _write_in_batches(spark, a, ALLOC_DDL, src, 1)
+    feeds.booking_report_stream(feeds.allocation_stream(spark, os.path.join(src, "*")), sch, rc, str(root), str(tmp_path / "ckpt"))
+    assert len(list(root.glob("v-*"))) == 1
+    cols = ["booking_id", "schedule_id", "allocation_id"] + REPORT_COLUMNS
+    assert _rows(stored_booking_report(spark, str(root), AS_OF), cols) == _rows(interest_report_by_booking(sch, al, rc, as_of=AS_OF), cols)
+
+
+def test_stages_are_reported_before_any_payment(spark, tmp_path):
+    sch, _, rc = ledger(spark, [(1, "Roof", AS_OF, 1000, 7)], [], [])
+    src, root = str(tmp_path / "src"), str(tmp_path / "state")
+    spark.createDataFrame([], ALLOC_DDL).write.parquet(os.path.join(src, "b1"))
+    feeds.booking_report_stream(feeds.allocation_stream(spark, os.path.join(src, "*")), sch, rc, root, str(tmp_path / "ckpt"))
+    assert [(x.schedule_id, x.allocation_id) for x in stored_booking_report(spark, root).collect()] == [(1, None)]
+
+
 def test_daily_collections_count_late_rows_in_their_day(spark, tmp_path):
     _, _, r = random_ledger(9)
     ddl = "id long, recieved_date date, customer_receipt_tpye string, booking_id long"
