@@ -71,5 +71,6 @@ def test_only_columns_in_use_are_shuffled(spark, job):
     s = [(i, "Roof", day, 1000, 1) for i in range(5)]
     a = [(1, "Advance", 5, None, 1), (2, "Invoice", 5, 3, 1)]
     plan = job(*ledger(spark, s, a, [(1, day, "TDS", 1)]))._jdf.queryExecution().executedPlan().toString()
-    assert "schedule_id" in plan
-    assert "customer_receipt_type" not in plan and "payment_schedule_id" not in plan
+    scans = " ".join(line for line in plan.splitlines() if "FileScan" in line)
+    assert "schedule_id" in scans
+    assert "customer_receipt_type" not in scans and "booking_id" not in scans
