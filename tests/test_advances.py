@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from arrears.operators import advances
 from arrears.plans.ledger_views import ledger_order, previous_payment, stage_running_balance
@@ -74,3 +75,14 @@ def test_only_columns_in_use_are_shuffled(spark, job):
     scans = " ".join(line for line in plan.splitlines() if "FileScan" in line)
     assert "schedule_id" in scans
     assert "customer_receipt_type" not in scans and "booking_id" not in scans
+
+
+def test_payments_are_read_once_to_count_the_advances_before_them(spark):
+    day = dt.date(2024, 1, 1)
+    dates = spark.createDataFrame([(day,), (day + dt.timedelta(2),)], "received_date date")
+    ranked = spark.createDataFrame([(day, 4), (day, 6), (day + dt.timedelta(1), 1)], "received_date date, allocation_id long")
+    received = F.when(F.col("id") < 9, F.date_add(F.lit(day), (F.col("id") % 2 * 2).cast("int")))
+    paid = spark.range(4, 10).select(F.col("id").alias("allocation_id"), received.alias("received_date"))
+    counted = advances._count_advances_before(paid, dates, ranked, F.col("received_date"), "slot")
+    assert {r.allocation_id: r.slot for r in counted.collect()} == {4: 0, 5: 3, 6: 1, 7: 3, 8: 2, 9: 0}
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("Range (4, 10") == 1
