@@ -86,3 +86,19 @@ def test_payments_are_read_once_to_count_the_advances_before_them(spark):
     counted = advances._count_advances_before(paid, dates, ranked, F.col("received_date"), "slot")
     assert {r.allocation_id: r.slot for r in counted.collect()} == {4: 0, 5: 3, 6: 1, 7: 3, 8: 2, 9: 0}
     assert counted._jdf.queryExecution().optimizedPlan().toString().count("Range (4, 10") == 1
+
+
+@pytest.mark.parametrize("kind", ["Advance", "Invoice"])
+@pytest.mark.parametrize("job", [stage_running_balance, ledger_order, previous_payment])
+def test_unused_columns_are_not_stored(spark, job, kind):
+    day = dt.date(2024, 1, 1)
+    spark.range(1).checkpoint()  # makes the folder
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rows-*"))
+    tables = ledger(spark, [(3, "Roof", day, 1000, 77)], [(1, kind, 5, None, 1), (2, "Invoice", 5, 3, 1)], [(1, day, "TDS", 77)])
+    assert job(*tables).count() == (2 if kind == "Advance" else 1)
+    steps = [spark.read.parquet(str(f)) for f in set(folder.glob("rows-*")) - before]
+    assert any("schedule_id" in step.columns for step in steps)
+    for step in steps:
+        for column in {"booking_id", "receipt_id", "customer_receipt_type"} & set(step.columns):
+            assert step.where(F.col(column).isNotNull()).isEmpty()
