@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.interest import default_received_date
 from arrears.operators.dedup import distinct_allocations
-from arrears.operators.ledger import ADVANCE
+from arrears.operators.ledger import ADVANCE, STAGE_COLUMNS
 from arrears.operators.runtime import stored as saved
 from arrears.plans.report import as_of_column, interest_report_by_booking
 from arrears.sinks.versioned import publish, publish_together, read_current
@@ -99,8 +99,11 @@ def refresh_booking_report(
     ids = new.select("id")
     old = stored.join(ids, "id", "left_semi")
     touched = saved(old.select("booking_id").unionByName(new.select("booking_id")).distinct())
-    merged = stored.join(ids, "id", "left_anti").unionByName(new)
-    fresh = _undated_report(_within(schedule, touched, "left_semi"), _within(merged, touched, "left_semi"), receipts, **kw)
+    # The report reads the touched bookings' stages and allocations several times, so they are picked out once.
+    stages = saved(_within(schedule.select("id", *STAGE_COLUMNS), touched, "left_semi"))
+    theirs = saved(_within(stored, touched, "left_semi").join(ids, "id", "left_anti").unionByName(new))
+    fresh = _undated_report(stages, theirs, receipts, **kw)
+    merged = _within(stored, touched, "left_anti").unionByName(theirs)
     kept = _within(read_current(spark, root, REPORT_TABLE), touched, "left_anti")
     publish_together({ALLOCATION_TABLE: merged, REPORT_TABLE: kept.unionByName(fresh)}, root)
     return stored_booking_report(spark, root, as_of)

@@ -3,10 +3,14 @@
 import io
 from contextlib import redirect_stdout
 
-from arrears.operators.ledger import unapplied_advances
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from arrears.operators.ledger import ledger_rows, unapplied_advances
 from arrears.plans import statements
 from arrears.plans.report import interest_report, interest_report_by_booking
-from tests.ledgers import AS_OF, golden
+from tests.ledgers import AS_OF, golden, ledger
 
 
 def _plan(df, mode="formatted"):
@@ -32,6 +36,18 @@ def test_per_booking_report_has_no_nested_loop(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_advances_are_looked_for_and_dated_once(spark):
+    """Not again wherever the per-booking ledger uses them."""
+    day = dt.date(2024, 1, 1)
+    s, _, r = ledger(spark, [(1, "Roof", day, 9, 7), (2, "Roof", day, 9, 8)], [], [(5, day, "Loan", 7)])
+    paid = F.when(F.col("id") == 3, 1).cast("long").alias("object_id")
+    a = spark.range(3, 5).select("id", F.lit("Advance").alias("against"), F.lit(6).cast("long").alias("amount"), paid, F.lit(5).cast("long").alias("receipt_id"))
+    rows = ledger_rows(s, a, r, by_booking=True)
+    assert sorted((x.schedule_id, x.allocation_id or 0) for x in rows.collect()) == [(1, 3), (1, 4), (2, 0)]
+    # Once for the payments of stages and once for the stages without any.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Range (3, 5") == 2
+
+
 def test_advance_filter_reaches_the_scan(spark, data_dir):
     from arrears.sources import load_receipt_allocations
 

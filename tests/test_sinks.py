@@ -176,6 +176,40 @@ def test_untouched_bookings_keep_their_rows_and_stored_rows_do_not_age(spark, tm
     assert [str(x.received_date) for x in later] == ["2025-01-01"]
 
 
+def test_a_refresh_with_missing_bookings_and_repeats_equals_the_full_report(spark, tmp_path):
+    """Stages and receipts without a booking, a payment that moves between stages, and rows that come twice."""
+    day = dt.date(2024, 1, 1)
+    s = [(1, "Roof", day, 900, None), (2, None, None, None, 7), (3, "Roof", day, 500, 8), (4, "Roof", day, 100, None)]
+    r = [(5, day, "Loan", None), (6, None, None, 7), (7, dt.date(2024, 3, 1), "Loan", 8)]
+    first = [(10, "Invoice", 400, 1, 5), (11, "Advance", 50, None, 6), (12, None, None, 3, 99), (13, "Invoice", 5, 3, 7), (13, "Invoice", 5, 3, 7)]
+    batch = [(10, "Invoice", 400, 2, 5), (14, "Advance", 60, None, 5), (15, None, 1, None, None), (15, None, 1, None, None), (16, "Advance", 7, None, 7)]
+    root = str(tmp_path / "state")
+    sch, al, rc = ledger(spark, s, first, r)
+    ledger_tables.store_booking_report(sch, al, rc, root)
+    cols = ["booking_id", "schedule_id", "allocation_id"] + REPORT_COLUMNS
+    full = _rows(interest_report_by_booking(*ledger(spark, s, first[1:] + batch, r), as_of=AS_OF), cols)
+    for _ in range(2):
+        refreshed = ledger_tables.refresh_booking_report(root, ledger(spark, s, batch, r)[1], sch, rc, as_of=AS_OF)
+        assert _rows(refreshed, cols) == full
+        assert sorted(x.id for x in read_current(spark, root, "allocations").collect()) == [10, 11, 12, 13, 14, 15, 16]
+
+
+def test_a_refresh_picks_out_the_touched_bookings_once(spark, tmp_path, monkeypatch):
+    """The report reads its stages and allocations several times; each time they would be joined again."""
+    (s, a, r), batch = moved_ledger(spark)
+    root = str(tmp_path / "state")
+    ledger_tables.store_booking_report(s, a, r, root)
+    plans = []
+
+    def report(stages, allocations, receipts, **kw):
+        plans.extend(x._jdf.queryExecution().optimizedPlan().toString() for x in (stages, allocations))
+        return whole_report(stages, allocations, receipts, **kw)
+
+    monkeypatch.setattr(ledger_tables, "_undated_report", report)
+    ledger_tables.refresh_booking_report(root, batch, s, r)
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
 def test_reruns_leave_two_versions(spark, tmp_path):
     (tmp_path / "t" / "v-other").mkdir(parents=True)  # stands for another process's version, which stays
     for n in range(5):
