@@ -63,6 +63,19 @@ def test_first_payments_give_the_report_in_one_version(spark, tmp_path):
     assert _rows(stored_booking_report(spark, str(root), AS_OF), cols) == _rows(interest_report_by_booking(sch, al, rc, as_of=AS_OF), cols)
 
 
+def test_repeats_and_missing_keys_in_a_stream_give_the_full_report(spark, tmp_path):
+    """Rows repeat within a batch and in a later one; stages, receipts and payments lack keys."""
+    s = [(1, "Roof", AS_OF, 1000, 7), (2, None, None, None, None)]
+    a = [(10, "Invoice", 400, 1, 5), (11, "Advance", 50, None, 5), (12, None, None, 2, None), (13, None, 1, None, None)]
+    sch, al, rc = ledger(spark, s, a, [(5, AS_OF, "Loan", 7)])
+    src, root, checkpoint = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for n, rows in enumerate([a[:2] * 3, a[1:] * 2]):
+        spark.createDataFrame(rows, ALLOC_DDL).write.parquet(os.path.join(src, f"b{n}"))
+        feeds.booking_report_stream(feeds.allocation_stream(spark, os.path.join(src, "*")), sch, rc, root, checkpoint)
+    cols = ["booking_id", "schedule_id", "allocation_id"] + REPORT_COLUMNS
+    assert _rows(stored_booking_report(spark, root, AS_OF), cols) == _rows(interest_report_by_booking(sch, al, rc, as_of=AS_OF), cols)
+
+
 def test_stages_are_reported_before_any_payment(spark, tmp_path):
     sch, _, rc = ledger(spark, [(1, "Roof", AS_OF, 1000, 7)], [], [])
     src, root = str(tmp_path / "src"), str(tmp_path / "state")
