@@ -165,6 +165,19 @@ def test_snapshot_changes(spark):
     ]
 
 
+def test_snapshot_changes_read_allocations_twice_each(spark):
+    """Once to compare them and once to charge them; advances are looked for beforehand."""
+    stages, _, receipts = ledger(spark, [(1, "A", D(2024, 1, 1), 0, 7)], [], [(20, D(2024, 1, 3), None, 7)])
+
+    def snapshot(amount):
+        values = "id", "'Advance' AS against", f"CAST({amount} AS long) AS amount", "CAST(IF(id = 3, 1, NULL) AS long) AS object_id", "CAST(20 AS long) AS receipt_id"
+        return stages, spark.range(3, 5).selectExpr(*values), receipts
+
+    changes = review.ledger_snapshot_changes(snapshot(365000), snapshot(730000))
+    assert sorted(map(tuple, changes.collect())) == [(i, "changed", 365000, 730000, 242, 484) for i in (3, 4)]
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Range (3, 5") == 4
+
+
 TEXTS = ["", None, " ", "\\", "\\E", "\\N", 'a "quoted", text', '"', "two\nlines", "cr\r\nlf", " outer ", "é – ²", "NULL", "\\0", ","]
 
 
